@@ -29,23 +29,18 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def sql_frame(tables: str, sql: str) -> pd.DataFrame:
-    return duck(tables).execute(sql).df()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None if False else float("nan")
-    return v
+def sql_frame(tables: str, sql: str) -> list[tuple]:
+    """Rows of a DuckDB query as tuples (NULL stays None, NaN stays NaN)."""
+    return duck(tables).execute(sql).fetchall()
 
 
 def _sort_key(row):
     out = []
     for v in row:
-        if v is None or (isinstance(v, float) and math.isnan(v)):
+        if v is None:
             out.append((0, 0))
+        elif isinstance(v, float) and math.isnan(v):
+            out.append((0, 1))
         elif isinstance(v, (int, float)):
             out.append((1, float(v)))
         else:
@@ -54,7 +49,9 @@ def _sort_key(row):
 
 
 def rows_of(frame) -> list[tuple]:
-    """Rows of a Spark DataFrame or pandas frame as tuples of Python values."""
+    """Rows of a Spark DataFrame, pandas frame or row list as tuples of Python values."""
+    if isinstance(frame, list):
+        return [tuple(_py(v) for v in r) for r in frame]
     if isinstance(frame, pd.DataFrame):
         recs = frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None)
         rows = []
