@@ -279,6 +279,7 @@ def cluster_grid_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL: brute-force k-means unrolled round by round.
+# Every round compares every point with every centroid of its group.
 
 TOWER_POINTS_SQL = """SELECT CAST(lon AS DOUBLE) AS x, CAST(lat AS DOUBLE) AS y
   FROM cell_towers WHERE radio IS NOT NULL AND radio <> 'LTE'"""
@@ -287,31 +288,116 @@ TOWER_SEEDS_SQL = """SELECT cell AS id, CAST(lon AS DOUBLE) AS x, CAST(lat AS DO
   FROM cell_towers WHERE radio = 'LTE' AND lon IS NOT NULL AND lat IS NOT NULL"""
 
 
-def unrolled_kmeans_sql(points_sql: str, seeds_sql: str, rounds: int, output: str = "labels") -> str:
-    """Brute-force k-means in DuckDB: every round compares every point with
-    every centroid. ``output`` is 'labels' (centroid, x, y per point) or
-    'centroids' (id, x, y after the last round)."""
-    def assign(i: int, c: str) -> str:
-        return f"""a{i} AS (
-  SELECT pid, first(id ORDER BY d, id) AS id FROM (
+def _assign_sql(name: str, pts: str, cents: str, grouped: bool) -> str:
+    on = "p.g = c.g" if grouped else "TRUE"
+    return f"""{name} AS MATERIALIZED (
+  SELECT pid, first(id ORDER BY d, id) AS id, min(d) AS d FROM (
     SELECT p.pid, c.id, sqrt((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS d
-    FROM p, {c} c WHERE isfinite(p.x) AND isfinite(p.y))
+    FROM {pts} p JOIN {cents} c ON {on} WHERE isfinite(p.x) AND isfinite(p.y))
   WHERE isfinite(d) GROUP BY pid)"""
 
-    ctes = [f"p AS MATERIALIZED (SELECT row_number() OVER () AS pid, x, y FROM ({points_sql}))",
-            f"c0 AS MATERIALIZED ({seeds_sql})"]
+
+def kmeans_ctes(points_sql: str, seeds_sql: str, rounds: int, grouped: bool = False,
+                final_points_sql: str | None = None) -> list[str]:
+    """CTEs p (points with pid), c0..cR (centroids with n), a1..aR (labels with
+    distance) and f (the final labels of ``final_points_sql`` or of p, in q)."""
+    g = "p.g, " if grouped else ""
+    ctes = [f"p AS MATERIALIZED (SELECT row_number() OVER () AS pid, * FROM ({points_sql}))",
+            f"c0 AS MATERIALIZED (SELECT *, CAST(NULL AS BIGINT) AS n FROM ({seeds_sql}))"]
     for r in range(1, rounds + 1):
-        ctes.append(assign(r, f"c{r - 1}"))
+        ctes.append(_assign_sql(f"a{r}", "p", f"c{r - 1}", grouped))
         ctes.append(f"""c{r} AS MATERIALIZED (
-  SELECT a.id, sum(p.x) / count(*) AS x, sum(p.y) / count(*) AS y
-  FROM a{r} a JOIN p USING (pid) GROUP BY a.id)""")
+  SELECT {g}a.id, sum(p.x) / count(*) AS x, sum(p.y) / count(*) AS y, count(*) AS n
+  FROM a{r} a JOIN p USING (pid) GROUP BY {g}a.id)""")
+    if final_points_sql is None:
+        ctes.append("q AS (SELECT * FROM p)")
+    else:
+        ctes.append(f"q AS MATERIALIZED (SELECT row_number() OVER () AS pid, * FROM ({final_points_sql}))")
+    ctes.append(_assign_sql("f", "q", f"c{rounds}", grouped))
+    return ctes
+
+
+def kmeans_sql(points_sql: str, seeds_sql: str, rounds: int, select: str, grouped: bool = False,
+               final_points_sql: str | None = None) -> str:
+    return "WITH " + ",\n".join(kmeans_ctes(points_sql, seeds_sql, rounds, grouped, final_points_sql)) + "\n" + select
+
+
+def labels_select(columns: str = "q.x AS lon, q.y AS lat") -> str:
+    return f"SELECT CAST(coalesce(f.id, -1) AS BIGINT) AS centroid, {columns} FROM q LEFT JOIN f USING (pid)"
+
+
+def unrolled_kmeans_sql(points_sql: str, seeds_sql: str, rounds: int, output: str = "labels",
+                        names: tuple[str, str] = ("lon", "lat")) -> str:
+    """Labels (centroid and the point's coordinates) or final centroids (id, x, y)."""
     if output == "centroids":
-        return "WITH " + ",\n".join(ctes) + f"\nSELECT id, x, y FROM c{rounds}"
-    ctes.append(assign(rounds + 1, f"c{rounds}"))
-    return ("WITH " + ",\n".join(ctes)
-            + f"\nSELECT CAST(coalesce(a.id, -1) AS BIGINT) AS centroid, p.x AS lon, p.y AS lat"
-            + f"\nFROM p LEFT JOIN a{rounds + 1} a USING (pid)")
+        return kmeans_sql(points_sql, seeds_sql, rounds, f"SELECT id, x, y FROM c{rounds}")
+    return kmeans_sql(points_sql, seeds_sql, rounds,
+                      labels_select(f"q.x AS {names[0]}, q.y AS {names[1]}"))
+
+
+def _network_filtered(sql: str, condition: str) -> str:
+    return sql.replace("FROM cell_towers WHERE", f"FROM cell_towers WHERE {condition} AND")
+
 
+_EXACT = "net IN (1, 6, 78)"
+_SUBSTRING_12 = "net IS NOT NULL AND contains('12', CAST(net AS VARCHAR))"
 
 CLUSTER_TOWERS_SQL = unrolled_kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10)
 KMEANS_CENTROIDS_SQL = unrolled_kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, output="centroids")
+KMEANS_RESUME_SQL = KMEANS_CENTROIDS_SQL
+CLUSTER_TOWERS_EXACT_NETWORK_SQL = unrolled_kmeans_sql(
+    _network_filtered(TOWER_POINTS_SQL, _EXACT), _network_filtered(TOWER_SEEDS_SQL, _EXACT), 10)
+CLUSTER_TOWERS_NETWORK_SUBSTRING_SQL = unrolled_kmeans_sql(
+    _network_filtered(TOWER_POINTS_SQL, _SUBSTRING_12), _network_filtered(TOWER_SEEDS_SQL, _SUBSTRING_12), 10)
+CLUSTER_TOWERS_K500_SQL = unrolled_kmeans_sql(
+    TOWER_POINTS_SQL, TOWER_SEEDS_SQL + " ORDER BY id, x, y LIMIT 500", 10)
+
+ASSIGN_POINTS_SQL = kmeans_sql(
+    TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, labels_select(),
+    final_points_sql=TOWER_POINTS_SQL.replace("cell_towers", "tower_diffs"))
+
+ASSIGN_TO_SEEDS_SQL = kmeans_sql(
+    TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 0,
+    "SELECT CAST(coalesce(f.id, -1) AS BIGINT) AS centroid, q.x AS lon, q.y AS lat, f.d AS distance "
+    "FROM q LEFT JOIN f USING (pid)")
+
+KMEANS_SSE_SQL = kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, """SELECT
+  (SELECT count(*) FROM c10) AS clusters, count(f.id) AS assigned, count(*) - count(f.id) AS unassigned,
+  coalesce(sum(f.d * f.d), 0.0) AS sse
+FROM q LEFT JOIN f USING (pid)""")
+
+CLUSTER_SUMMARY_SQL = kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, """SELECT c.id AS centroid,
+  coalesce(s.n, 0) AS n, c.x, c.y, s.min_lon, s.max_lon, s.min_lat, s.max_lat, coalesce(s.sse, 0.0) AS sse
+FROM c10 c LEFT JOIN (
+  SELECT f.id, count(*) AS n, min(q.x) AS min_lon, max(q.x) AS max_lon, min(q.y) AS min_lat,
+         max(q.y) AS max_lat, sum(f.d * f.d) AS sse
+  FROM f JOIN q USING (pid) GROUP BY f.id) s ON s.id = c.id""")
+
+CLUSTER_MEMBERS_SQL = kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, """SELECT centroid, count(*) AS n,
+  list({'lon': lon, 'lat': lat} ORDER BY lon NULLS FIRST, lat NULLS FIRST) AS members
+FROM (""" + labels_select() + ") GROUP BY centroid")
+
+KMEANS_ROUND_TRACE_SQL = kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, "\nUNION ALL\n".join(
+    f"SELECT CAST({r} AS BIGINT) AS round, id, n, x, y FROM c{r}" for r in range(1, 11)))
+
+_NETWORK_POINTS_SQL = """SELECT mcc * 1000000 + net AS g, mcc, net, CAST(lon AS DOUBLE) AS x,
+  CAST(lat AS DOUBLE) AS y FROM cell_towers WHERE net IS NOT NULL AND radio IS NOT NULL AND radio <> 'LTE'"""
+_NETWORK_SEEDS_SQL = """SELECT mcc * 1000000 + net AS g, cell AS id, CAST(lon AS DOUBLE) AS x,
+  CAST(lat AS DOUBLE) AS y FROM cell_towers
+  WHERE net IS NOT NULL AND radio = 'LTE' AND lon IS NOT NULL AND lat IS NOT NULL"""
+CLUSTER_TOWERS_PER_NETWORK_SQL = kmeans_sql(
+    _NETWORK_POINTS_SQL, _NETWORK_SEEDS_SQL, 10,
+    "SELECT q.mcc, q.net, CAST(coalesce(f.id, -1) AS BIGINT) AS centroid, q.x AS lon, q.y AS lat "
+    "FROM q LEFT JOIN f USING (pid)", grouped=True)
+
+_SQUARE = """CASE WHEN isfinite(lon) AND isfinite(lat) THEN CAST(floor(CAST(lon AS DOUBLE)) AS BIGINT) END AS gx,
+  CASE WHEN isfinite(lon) AND isfinite(lat) THEN CAST(floor(CAST(lat AS DOUBLE)) AS BIGINT) END AS gy"""
+_GRID_POINTS_SQL = f"""SELECT gx * 100000 + gy AS g, * FROM (SELECT {_SQUARE}, CAST(lon AS DOUBLE) AS x,
+  CAST(lat AS DOUBLE) AS y FROM cell_towers WHERE radio IS NOT NULL AND radio <> 'LTE')"""
+_GRID_SEEDS_SQL = f"""SELECT gx * 100000 + gy AS g, id, x, y FROM (SELECT {_SQUARE}, cell AS id,
+  CAST(lon AS DOUBLE) AS x, CAST(lat AS DOUBLE) AS y FROM cell_towers
+  WHERE radio = 'LTE' AND lon IS NOT NULL AND lat IS NOT NULL)"""
+CLUSTER_GRID_PARTITIONED_SQL = kmeans_sql(
+    _GRID_POINTS_SQL, _GRID_SEEDS_SQL, 10,
+    "SELECT q.gx, q.gy, CAST(coalesce(f.id, -1) AS BIGINT) AS centroid, q.x AS lon, q.y AS lat "
+    "FROM q LEFT JOIN f USING (pid)", grouped=True)

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators import kmeans as KM
-from geotally.sources.points import scan_centroids, scan_points
+from geotally.plans.clustering import kmeans_sql
+from geotally.session import job_folder
+from geotally.sources.points import scan_centroids, scan_points, write_centroids, write_points
+from geotally.sources.synthetic import DEFAULT_SEED, generate_centers, generate_points
 from geotally.sources.tables import read_table
 
 
@@ -76,6 +79,36 @@ def cluster_points_sse(spark: SparkSession, tables_dir: str, iterations: int = 1
     return spark.createDataFrame(rows, "round long, clusters long, sse double")
 
 
+def written_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines of a points/centers folder pair: file ('points' or 'centers'), line."""
+    return (spark.read.text(f"{output}/points").select(F.lit("points").alias("file"), F.col("value").alias("line"))
+            .unionByName(spark.read.text(f"{output}/centers").select(
+                F.lit("centers").alias("file"), F.col("value").alias("line"))))
+
+
+def write_points_centers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the points table as 'x y' and the centers table as 'id x y' files
+    (two decimals, no header) under ``output``/points and ``output``/centers,
+    replacing what they held; returns the written lines."""
+    output = output or job_folder(spark, "point-files")
+    write_points(read_table(spark, tables_dir, "points"), f"{output}/points")
+    write_centroids(read_table(spark, tables_dir, "centers"), f"{output}/centers")
+    return written_lines(spark, output)
+
+
+def generate_and_cluster(spark: SparkSession, tables_dir: str, output: str | None = None,
+                         seed: int = DEFAULT_SEED, iterations: int = 10) -> DataFrame:
+    """Benchmark workload: generate as many points and centres as the points
+    and centers tables hold, write them as point files, read them back and
+    cluster them. Returns centroid, x, y per generated point."""
+    n = read_table(spark, tables_dir, "points").count()
+    k = read_table(spark, tables_dir, "centers").count()
+    output = output or job_folder(spark, "generated")
+    write_points(generate_points(spark, n, k, seed=seed), f"{output}/points")
+    write_centroids(generate_centers(spark, k, seed=seed), f"{output}/centers")
+    return cluster_point_files(spark, f"{output}/points", f"{output}/centers", iterations)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL.
 
@@ -96,3 +129,10 @@ FROM ({NEAREST_CENTROID_SQL}) WHERE centroid >= 0 GROUP BY centroid"""
 CENTROID_MEANS_SQL = f"""
 SELECT centroid AS id, sum(x) / count(*) AS x, sum(y) / count(*) AS y
 FROM ({NEAREST_CENTROID_SQL}) WHERE centroid >= 0 GROUP BY centroid"""
+
+CLUSTER_POINTS_SSE_SQL = kmeans_sql(
+    "SELECT x, y FROM points", "SELECT id, x, y FROM centers", 10, "\nUNION ALL\n".join(
+        [f"SELECT CAST({r} AS BIGINT) AS round, (SELECT count(*) FROM c{r}) AS clusters, "
+         f"(SELECT coalesce(sum(d * d), 0.0) FROM a{r + 1}) AS sse" for r in range(10)]
+        + ["SELECT CAST(10 AS BIGINT) AS round, (SELECT count(*) FROM c10) AS clusters, "
+           "(SELECT coalesce(sum(d * d), 0.0) FROM f) AS sse"]))
