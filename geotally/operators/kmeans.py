@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geotally.operators.nearest import CentroidTable, label_batches, sum_batches
+from geotally.operators.nearest import centroid_payload, label_batches, sum_batches
+from geotally.sources.snapshots import completed
 
 # Upper bound on broadcast centroids (about 40 bytes each on the wire).
 DEFAULT_MAX_CENTROIDS = 4_000_000
@@ -61,17 +62,17 @@ def collect_centroids(centroids: DataFrame, max_centroids: int = DEFAULT_MAX_CEN
     return pdf
 
 
-def table_of(pdf: pd.DataFrame) -> CentroidTable:
+def payload_of(pdf: pd.DataFrame) -> dict:
     g = pdf["g"].to_numpy(np.int64) if "g" in pdf else np.zeros(len(pdf), np.int64)
-    return CentroidTable(g, pdf["id"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64),
-                         pdf["y"].to_numpy(np.float64))
+    return centroid_payload(g, pdf["id"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64),
+                            pdf["y"].to_numpy(np.float64))
 
 
 def label(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str = "y",
           group: str | None = None, with_distance: bool = False) -> DataFrame:
     """Append ``centroid`` (nearest id or -1) and optionally ``distance`` to every point row."""
     spark = points.sparkSession
-    bc = spark.sparkContext.broadcast(table_of(centroids))
+    bc = spark.sparkContext.broadcast(payload_of(centroids))
     fields = list(points.schema.fields) + [T.StructField("centroid", T.LongType(), False)]
     if with_distance:
         fields.append(T.StructField("distance", T.DoubleType()))
@@ -86,7 +87,7 @@ def round_sums(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str
     the result has been collected.
     """
     spark = points.sparkSession
-    bc = spark.sparkContext.broadcast(table_of(centroids))
+    bc = spark.sparkContext.broadcast(payload_of(centroids))
     cols = [x, y] + ([group] if group else [])
     partial = points.select(*cols).mapInArrow(sum_batches(bc, x, y, group), SUMS)
     merged = partial.groupBy("g", "id").agg(
@@ -119,26 +120,11 @@ class KMeansState:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
     def round_path(self, r: int) -> str:
         return f"{self.path}/round={r:05d}"
 
     def completed_rounds(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("round="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+        return completed(self.spark, self.path, "round=")
 
     def write(self, r: int, means: DataFrame) -> pd.DataFrame:
         path = self.round_path(r)
@@ -217,3 +203,35 @@ def assignment_summary(points: DataFrame, centroids: pd.DataFrame, x: str = "x",
     out = sums.toPandas()
     bc.unpersist(blocking=False)
     return out
+
+
+def fit_mini_batch(points: DataFrame, seeds: pd.DataFrame, rounds: int = 10, fraction: float = 0.1,
+                   seed: int = 17, x: str = "x", y: str = "y",
+                   max_centroids: int = DEFAULT_MAX_CENTROIDS) -> pd.DataFrame:
+    """Mini-batch k-means: every round labels only a random ``fraction`` of
+    the points and moves each centroid to the running mean of all points it
+    has attracted so far (per-centroid learning rate 1 / count). Centroids
+    keep their place until they attract a point; none vanish.
+
+    Returns g, id, x, y, weight (points that moved each centroid).
+    """
+    current = seeds[["g", "id", "x", "y"]].copy() if "g" in seeds else seeds.assign(g=0)[["g", "id", "x", "y"]]
+    current = current.assign(weight=0.0)
+    if len(current) > max_centroids:
+        raise CentroidSetTooLarge(f"more than {max_centroids} centroids")
+    cached = points.select(x, y).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for r in range(1, rounds + 1):
+            batch = cached.sample(withReplacement=False, fraction=fraction, seed=seed + r)
+            sums = assignment_summary(batch, current, x, y)
+            merged = current.merge(sums[["g", "id", "sum_x", "sum_y", "n"]], on=["g", "id"], how="left")
+            merged = merged.fillna({"sum_x": 0.0, "sum_y": 0.0, "n": 0})
+            weight = merged["weight"] + merged["n"]
+            moved = merged["n"] > 0
+            merged.loc[moved, "x"] = (merged["x"] * merged["weight"] + merged["sum_x"])[moved] / weight[moved]
+            merged.loc[moved, "y"] = (merged["y"] * merged["weight"] + merged["sum_y"])[moved] / weight[moved]
+            merged["weight"] = weight
+            current = merged[["g", "id", "x", "y", "weight"]]
+    finally:
+        cached.unpersist()
+    return current

@@ -9,11 +9,12 @@ same reports twice gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.operators.towers import latest_per_tower
 from geotally.schemas import TOWER_COLUMNS
+from geotally.sources.snapshots import SnapshotTable
 
 
 def merge_reports(table: DataFrame, reports: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def merge_reports(table: DataFrame, reports: DataFrame) -> DataFrame:
     return latest_per_tower(both, prefer="source")
 
 
-class TowerTable:
+class TowerTable(SnapshotTable):
     """A tower table kept as numbered Parquet snapshots ``<path>/v=NNNNNN``.
 
     A merge reads the current snapshot and writes the next one, so a reader
@@ -32,45 +33,11 @@ class TowerTable:
     Older snapshots are kept as history.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm, root
-
-    def versions(self) -> list[int]:
-        fs, jvm, root = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[2:]))
-        return sorted(found)
-
-    def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:06d}"
-
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.current_version() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no tower table at {self.path}")
-        return self.spark.read.parquet(self.version_path(v)).select(*TOWER_COLUMNS)
+        return super().read(version).select(*TOWER_COLUMNS)
 
     def replace(self, towers: DataFrame) -> int:
-        """Write ``towers`` as the next snapshot and make it current."""
-        v = (self.current_version() or 0) + 1
-        towers.select(*TOWER_COLUMNS).write.mode("overwrite").parquet(self.version_path(v))
-        return v
+        return super().replace(towers.select(*TOWER_COLUMNS))
 
     def upsert(self, reports: DataFrame) -> int:
         """Merge ``reports`` into the current snapshot as a new snapshot."""

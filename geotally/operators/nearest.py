@@ -204,12 +204,6 @@ class CentroidTable:
             self._bounds = {int(self.g[s]): (int(s), int(e)) for s, e in zip(starts, ends)}
         self._indexes: dict[int, GridIndex] = {}
 
-    def __getstate__(self):
-        return {"g": self.g, "id": self.id, "x": self.x, "y": self.y}
-
-    def __setstate__(self, state):
-        self.__init__(state["g"], state["id"], state["x"], state["y"])
-
     def index(self, group: int) -> GridIndex | None:
         if group not in self._bounds:
             return None
@@ -242,11 +236,22 @@ class CentroidTable:
         return row, dist
 
 
+def centroid_payload(groups, ids, xs, ys) -> dict:
+    """What is broadcast: plain arrays, so executors need only numpy to read it."""
+    return {"g": np.asarray(groups, dtype=np.int64), "id": np.asarray(ids, dtype=np.int64),
+            "x": np.asarray(xs, dtype=np.float64), "y": np.asarray(ys, dtype=np.float64)}
+
+
 def _table(bc) -> CentroidTable:
-    # A Python worker unpickles a broadcast once and hands the same object to
-    # every later task, so the per-group indexes built inside it are reused
-    # across the tasks and batches of a round.
-    return bc.value
+    # A Python worker unpickles a broadcast once and hands the same dict to
+    # every later task, so the index built from it is kept in that dict and
+    # reused across the tasks and batches of a round.
+    payload = bc.value
+    table = payload.get("table")
+    if table is None:
+        table = CentroidTable(payload["g"], payload["id"], payload["x"], payload["y"])
+        payload["table"] = table
+    return table
 
 
 def _column(batch: pa.RecordBatch, name: str | None, dtype, fill) -> np.ndarray:

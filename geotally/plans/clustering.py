@@ -223,6 +223,28 @@ def kmeans_resume(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return centroid_frame(spark, resumed.fit.centroids)
 
 
+def mini_batch_kmeans(spark: SparkSession, tables_dir: str, rounds: int = 10, fraction: float = 0.1,
+                      seed: int = 17) -> DataFrame:
+    """Approximate tower clustering: every round moves the centroids using a
+    random tenth of the points only, then every point is labelled with the
+    final centroids: centroid, lon, lat."""
+    towers = _towers(spark, tables_dir)
+    points = tower_points(towers)
+    centroids = KM.fit_mini_batch(points, tower_seeds(towers), rounds, fraction, seed, x="lon", y="lat")
+    return KM.label(points, centroids, x="lon", y="lat").select("centroid", "lon", "lat")
+
+
+def sampled_kmeans(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 17,
+                   iterations: int = 10) -> DataFrame:
+    """Fit on a random sample of the points (all seeds), then label every
+    point with the fitted centroids: centroid, lon, lat."""
+    towers = _towers(spark, tables_dir)
+    points = tower_points(towers)
+    sample = points.sample(withReplacement=False, fraction=fraction, seed=seed)
+    result = KM.fit(sample, tower_seeds(towers), iterations, x="lon", y="lat")
+    return KM.label(points, result.centroids, x="lon", y="lat").select("centroid", "lon", "lat")
+
+
 # ------------------------------------------------------- clustering by group
 
 

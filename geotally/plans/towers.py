@@ -97,6 +97,18 @@ def format_two_decimals(spark: SparkSession, tables_dir: str) -> DataFrame:
                           two_decimals(F.col("lat")).alias("lat_text"))
 
 
+def approx_tower_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate q50, q90, q99 of the coverage range per radio (rank error 1/accuracy).
+
+    percentile_approx keeps a mergeable quantile summary per task, so a radio
+    holding most rows is summarised in parallel before the shuffle.
+    """
+    towers = _towers(spark, tables_dir).filter(F.col("radio").isNotNull() & F.col("range").isNotNull())
+    q = F.percentile_approx("range", [0.5, 0.9, 0.99], accuracy)
+    return towers.groupBy("radio").agg(q.alias("q")).select(
+        "radio", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
+
+
 def quarantine_towers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Split towers into a clean table and a quarantine table with a reason.
 

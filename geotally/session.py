@@ -9,7 +9,6 @@ see the same files. On a cluster that setting must name shared storage
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,10 +60,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared root for one run of a job."""
-    path = f"{shared_root(spark)}/geotally/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder path under the shared root for one run of a job.
+
+    Nothing is created; the job's writers create the folder.
+    """
+    return f"{shared_root(spark)}/geotally/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geotally.sources.snapshots import is_file
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -15,3 +17,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Column pruning and filters of the caller reach the Parquet scan.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are, a single file as
+    a glob matching only that file (a stream's base path must be a folder)."""
+    if is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None):
+    """Table ``name`` as a streaming DataFrame: files are taken up in
+    modification order, optionally a few per micro-batch."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(spark, path))

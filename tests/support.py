@@ -51,7 +51,7 @@ def _sort_key(row):
 def rows_of(frame) -> list[tuple]:
     """Rows of a Spark DataFrame, pandas frame or row list as tuples of Python values."""
     if isinstance(frame, list):
-        return [tuple(_py(v) for v in r) for r in frame]
+        return [tuple(_py(v) for v in (r.asDict().values() if hasattr(r, "asDict") else r)) for r in frame]
     if isinstance(frame, pd.DataFrame):
         recs = frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None)
         rows = []
@@ -64,6 +64,12 @@ def rows_of(frame) -> list[tuple]:
 def _py(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_py(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_py(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_py(x) for x in v.asDict().values())
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
@@ -74,6 +80,8 @@ def _py(v):
 def _close(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
