@@ -68,6 +68,22 @@ def payload_of(pdf: pd.DataFrame) -> dict:
                             pdf["y"].to_numpy(np.float64))
 
 
+def spread(points: DataFrame) -> DataFrame:
+    """Give a batch input at least one partition per core.
+
+    Labelling is CPU work per point, so an input read as fewer partitions
+    than the session's parallelism (a small file) would leave cores idle.
+    Inputs that already have enough partitions, which is every large input,
+    are returned unchanged and never shuffled.
+    """
+    if points.isStreaming:
+        return points
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
+
+
 def label(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str = "y",
           group: str | None = None, with_distance: bool = False) -> DataFrame:
     """Append ``centroid`` (nearest id or -1) and optionally ``distance`` to every point row."""
@@ -76,7 +92,7 @@ def label(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str = "y"
     fields = list(points.schema.fields) + [T.StructField("centroid", T.LongType(), False)]
     if with_distance:
         fields.append(T.StructField("distance", T.DoubleType()))
-    return points.mapInArrow(label_batches(bc, x, y, group, with_distance), T.StructType(fields))
+    return spread(points).mapInArrow(label_batches(bc, x, y, group, with_distance), T.StructType(fields))
 
 
 def round_sums(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str = "y",
@@ -170,7 +186,7 @@ def fit(points: DataFrame, seeds: pd.DataFrame, iterations: int = 10, x: str = "
             start = done[-1] + 1
             current = state.read(done[-1])
     cols = [x, y] + ([group] if group else [])
-    cached = points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
     stable_round = None
     rounds = start - 1
     try:
@@ -219,7 +235,7 @@ def fit_mini_batch(points: DataFrame, seeds: pd.DataFrame, rounds: int = 10, fra
     current = current.assign(weight=0.0)
     if len(current) > max_centroids:
         raise CentroidSetTooLarge(f"more than {max_centroids} centroids")
-    cached = points.select(x, y).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(x, y)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for r in range(1, rounds + 1):
             batch = cached.sample(withReplacement=False, fraction=fraction, seed=seed + r)

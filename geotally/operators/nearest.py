@@ -43,8 +43,11 @@ except Exception:  # pragma: no cover - older cloudpickle without by-value suppo
 NO_CENTROID = -1
 _MAX_PAIRS = 1 << 22          # candidate pairs held in memory at once
 _BRUTE_CHUNK = 1 << 22        # point x centroid distances per brute-force chunk
-_TARGET_OCCUPANCY = 8.0       # mean centroids per cell, weighted by centroid
+_TARGET_OCCUPANCY = 4.0       # mean centroids per cell, weighted by centroid
 _MAX_LEVELS = 64
+_NO_ID = np.iinfo(np.int64).max
+_DX = np.repeat(np.arange(-1, 2), 3)
+_DY = np.tile(np.arange(-1, 2), 3)
 
 
 class GridIndex:
@@ -82,8 +85,11 @@ class GridIndex:
 
     def _occupancy(self, side: float) -> float:
         cx, cy = self._cells(side)
-        _, counts = np.unique(np.stack([cx, cy]), axis=1, return_counts=True)
-        return float((counts.astype(np.float64) ** 2).sum() / self.size)
+        cx -= cx.min()
+        cy -= cy.min()
+        keys = np.sort(cx * (int(cy.max()) + 1) + cy)
+        runs = np.diff(np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]))
+        return float((runs.astype(np.float64) ** 2).sum() / self.size)
 
     def _level(self, j: int):
         lvl = self._levels.get(j)
@@ -103,7 +109,7 @@ class GridIndex:
         n = len(px)
         best_d = np.full(n, np.inf)
         best_row = np.full(n, NO_CENTROID, dtype=np.int64)
-        best_id = np.full(n, np.iinfo(np.int64).max, dtype=np.int64)
+        best_id = np.full(n, _NO_ID, dtype=np.int64)
         if self.size == 0 or n == 0:
             return best_row, np.full(n, np.nan)
         active = np.arange(n)
@@ -113,25 +119,15 @@ class GridIndex:
             side, x0, y0, nx, ny, keys, order = self._level(j)
             qx = np.floor(np.clip(px[active] / side, -2.0 ** 62, 2.0 ** 62)).astype(np.int64) - x0
             qy = np.floor(np.clip(py[active] / side, -2.0 ** 62, 2.0 ** 62)).astype(np.int64) - y0
-            starts, ends, owners = [], [], []
-            for dx in (-1, 0, 1):
-                ax = qx + dx
-                okx = (ax >= 0) & (ax < nx)
-                for dy in (-1, 0, 1):
-                    ay = qy + dy
-                    ok = okx & (ay >= 0) & (ay < ny)
-                    if not ok.any():
-                        continue
-                    k = ax[ok] * ny + ay[ok]
-                    lo = np.searchsorted(keys, k, "left")
-                    hi = np.searchsorted(keys, k, "right")
-                    has = hi > lo
-                    starts.append(lo[has])
-                    ends.append(hi[has])
-                    owners.append(active[ok][has])
-            if starts:
-                self._scan(np.concatenate(starts), np.concatenate(ends), np.concatenate(owners),
-                           order, px, py, best_d, best_row, best_id)
+            # The 3 x 3 cells around every point, point-major, so that the
+            # candidate pairs come out grouped by point.
+            ax = qx[:, None] + _DX[None, :]
+            ay = qy[:, None] + _DY[None, :]
+            inside = ((ax >= 0) & (ax < nx) & (ay >= 0) & (ay < ny)).ravel()
+            cell = np.where(inside, (ax * ny + ay).ravel(), -1)
+            lo = np.searchsorted(keys, cell, "left")
+            hi = np.where(inside, np.searchsorted(keys, cell, "right"), lo)
+            self._scan(lo, hi, np.repeat(active, 9), order, px, py, best_d, best_row, best_id)
             guard = side * (1.0 - 1e-9) - 1e-13 * (1.0 + self.max_abs
                                                    + np.abs(px[active]) + np.abs(py[active]))
             active = active[~(best_d[active] <= guard)]
@@ -142,8 +138,9 @@ class GridIndex:
 
     def _scan(self, starts, ends, owners, order, px, py, best_d, best_row, best_id):
         counts = ends - starts
-        total = int(counts.sum())
-        if total == 0:
+        keep = counts > 0
+        starts, counts, owners = starts[keep], counts[keep], owners[keep]
+        if counts.size == 0:
             return
         # Split the candidate pairs into pieces of bounded size.
         piece_of = (np.cumsum(counts) - 1) // _MAX_PAIRS
@@ -156,25 +153,30 @@ class GridIndex:
             self._update(pair_owner, entry, px, py, best_d, best_row, best_id)
 
     def _update(self, owner, entry, px, py, best_d, best_row, best_id):
+        """Fold candidate pairs (grouped by owner point) into the best so far."""
         dx = self.xs[entry] - px[owner]
         dy = self.ys[entry] - py[owner]
         d = np.sqrt(dx * dx + dy * dy)
         finite = np.isfinite(d)
-        owner, entry, d = owner[finite], entry[finite], d[finite]
+        if not finite.all():
+            owner, entry, d = owner[finite], entry[finite], d[finite]
         if owner.size == 0:
             return
         cid = self.ids[entry]
-        # Order pairs by (owner, distance, id); the first pair of each owner wins.
-        o = np.lexsort((cid, d, owner))
-        owner, entry, d, cid = owner[o], entry[o], d[o], cid[o]
-        first = np.ones(owner.size, dtype=bool)
-        first[1:] = owner[1:] != owner[:-1]
-        owner, entry, d, cid = owner[first], entry[first], d[first], cid[first]
-        better = (d < best_d[owner]) | ((d == best_d[owner]) & (cid < best_id[owner]))
-        owner, entry, d, cid = owner[better], entry[better], d[better], cid[better]
-        best_d[owner] = d
-        best_row[owner] = self.rows[entry]
-        best_id[owner] = cid
+        seg = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        size = np.diff(np.r_[seg, owner.size])
+        d_min = np.minimum.reduceat(d, seg)
+        at_min = d == np.repeat(d_min, size)
+        id_min = np.minimum.reduceat(np.where(at_min, cid, _NO_ID), seg)
+        winners = np.flatnonzero(at_min & (cid == np.repeat(id_min, size)))
+        first = np.r_[True, owner[winners[1:]] != owner[winners[:-1]]]
+        win = winners[first]
+        who = owner[seg]
+        better = (d_min < best_d[who]) | ((d_min == best_d[who]) & (id_min < best_id[who]))
+        who, win = who[better], win[better]
+        best_d[who] = d[win]
+        best_row[who] = self.rows[entry[win]]
+        best_id[who] = cid[win]
 
     def _brute(self, active, px, py, best_d, best_row, best_id):
         step = max(1, _BRUTE_CHUNK // max(self.size, 1))
