@@ -150,3 +150,21 @@ def test_generated_points_scatter_around_hidden_means(spark):
     for r in per.collect():
         assert r.n == n // k
         assert 0.95 < r.sx < 1.05 and 0.95 < r.sy < 1.05
+
+
+def test_command_line_jobs(spark, scratch):
+    from geotally.cli import main
+    write_bytes(f"{scratch}/text/a.txt", b"Don't stop, don't!\nwell-known\n")
+    main(["word-count", "--input", f"{scratch}/text", "--output", f"{scratch}/wc"], spark=spark)
+    got = {r.word: r.occurences for r in scan_word_counts(spark, f"{scratch}/wc").collect()}
+    assert got == {"dont": 2, "stop": 1, "wellknown": 1}
+    towers = spark.read.parquet(f"{tables_dir('sf0.001')}/cell_towers.parquet")
+    write_towers(towers, f"{scratch}/towers")
+    main(["cluster-towers", "--input", f"{scratch}/towers", "--output", f"{scratch}/labels", "--k", "50",
+          "--iterations", "3"], spark=spark)
+    assert scan_assignments(spark, f"{scratch}/labels").count() == \
+        towers.filter("radio IS NOT NULL AND radio <> 'LTE'").count()
+    main(["generate", "--points", "300", "--k", "3", "--output", f"{scratch}/gen"], spark=spark)
+    main(["cluster-points", "--points", f"{scratch}/gen/points", "--centroids", f"{scratch}/gen/centers",
+          "--output", f"{scratch}/gen-labels"], spark=spark)
+    assert spark.read.option("header", True).csv(f"{scratch}/gen-labels").count() == 300
