@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from geotally.functions.geometry import is_finite
 from geotally.operators import kmeans as KM
+from geotally.operators import partitioned as PT
 from geotally.operators import towers as TW
 from geotally.session import job_folder
 from geotally.sources.assignments import scan_assignments, write_assignments
@@ -40,8 +41,9 @@ CENTROIDS = T.StructType([T.StructField("id", T.LongType()), T.StructField("x",
 @dataclass
 class TowerClustering:
     assignments: DataFrame     # centroid, lon, lat (lazy final pass)
-    fit: KM.FitResult
+    fit: KM.FitResult | None   # set when the centroids were broadcast (at most max_centroids)
     points: DataFrame          # lon, lat of every clustered point
+    centroids: DataFrame       # id, x, y after the last round
 
 
 def _towers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +68,31 @@ def cluster_tower_rows(towers: DataFrame, k: int | None = None, iterations: int
                        mnc: str | None = None, match: str = "substring",
                        stop_when_stable: bool = True, state: KM.KMeansState | None = None,
                        max_centroids: int = KM.DEFAULT_MAX_CENTROIDS, **fit_options) -> TowerClustering:
-    """Filter by network, seed at LTE towers, run the rounds, label every point."""
+    """Filter by network, seed at LTE towers, run the rounds, label every point.
+
+    Up to ``max_centroids`` seeds the centroids are broadcast every round;
+    beyond that the search runs as a partitioned tree walk (see
+    :mod:`geotally.operators.partitioned`), never collecting the seeds.
+    """
     towers = TW.filter_network(towers, mnc, match)
-    seeds = tower_seeds(towers, k, max_centroids)
     points = tower_points(towers)
+    try:
+        seeds = tower_seeds(towers, k, max_centroids)
+    except KM.CentroidSetTooLarge:
+        candidates = TW.seed_candidates(towers)
+        if k is not None:
+            candidates = TW.seed_first_k(candidates, k)
+        final = PT.fit(points, candidates.withColumn("g", F.lit(0)), iterations, x="lon", y="lat",
+                       stop_when_stable=stop_when_stable)
+        labelled = PT.label(points, final, x="lon", y="lat")
+        return TowerClustering(labelled.select("centroid", "lon", "lat"), None, points,
+                               final.select("id", "x", "y"))
     result = KM.fit(points, seeds, iterations, x="lon", y="lat", stop_when_stable=stop_when_stable,
                     state=state, max_centroids=max_centroids, **fit_options)
     labelled = KM.label(points, result.centroids, x="lon", y="lat")
-    return TowerClustering(labelled.select("centroid", "lon", "lat"), result, points)
+    spark = towers.sparkSession
+    return TowerClustering(labelled.select("centroid", "lon", "lat"), result, points,
+                           centroid_frame(spark, result.centroids))
 
 
 def centroid_frame(spark: SparkSession, centroids: pd.DataFrame) -> DataFrame:
@@ -107,8 +126,7 @@ def cluster_towers_k500(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The centroids left after 10 rounds of the default tower clustering: id, x, y."""
-    run = cluster_tower_rows(_towers(spark, tables_dir))
-    return centroid_frame(spark, run.fit.centroids)
+    return cluster_tower_rows(_towers(spark, tables_dir)).centroids
 
 
 def assign_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -330,3 +330,27 @@ def test_round_plan_has_no_cross_join_and_no_point_shuffle(spark):
     plan = sums._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan, plan
     assert "MapInArrow" in plan and "HashAggregate" in plan, plan
+
+
+def test_partitioned_search_equals_brute_force_beyond_the_broadcast_budget(spark):
+    # A budget of 10 centroids forces the tree walk over distributed centroids.
+    d = tables_dir("sf0.001")
+    towers = spark.read.parquet(f"{d}/cell_towers.parquet")
+    run = C.cluster_tower_rows(towers, iterations=3, max_centroids=10)
+    assert run.fit is None
+    assert_same_rows(run.assignments, sql_frame(d, C.unrolled_kmeans_sql(C.TOWER_POINTS_SQL, C.TOWER_SEEDS_SQL, 3)))
+    assert_same_rows(run.centroids, sql_frame(d, C.unrolled_kmeans_sql(
+        C.TOWER_POINTS_SQL, C.TOWER_SEEDS_SQL, 3, output="centroids")))
+
+
+def test_partitioned_search_handles_ties_nan_and_empty_groups(spark):
+    from geotally.operators import partitioned as PT
+    cents = spark.createDataFrame([(0, 7, 0.0, 0.0), (0, 3, 2.0, 0.0), (0, 9, 2.0, 0.0), (1, 5, 50.0, 50.0),
+                                   (0, 8, float("nan"), 1.0)], "g long, id long, x double, y double")
+    pts = spark.createDataFrame([(0, 1.0, 0.0), (0, 1.0, 0.0), (0, 2.0, 0.0), (1, -40.0, -40.0), (2, 0.0, 0.0),
+                                 (0, float("nan"), 0.0), (0, None, 0.0)], "g long, x double, y double")
+    got = sorted((r.g, r.x, r.centroid) for r in PT.label(pts, cents, group="g").collect()
+                 if r.x is not None and r.x == r.x)
+    assert got == [(0, 1.0, 3), (0, 1.0, 3), (0, 2.0, 3), (1, -40.0, 5), (2, 0.0, -1)]
+    odd = [r.centroid for r in PT.label(pts, cents, group="g").collect() if r.x is None or r.x != r.x]
+    assert odd == [-1, -1]
