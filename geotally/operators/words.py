@@ -8,6 +8,9 @@ distinct word per task.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,8 +88,11 @@ def vocabulary_stats(lines: DataFrame, text: str = "text") -> DataFrame:
         F.coalesce(F.sum(T.word_count_of_line(text)), F.lit(0)).cast("long").alias("words"),
     )
     distinct = word_counts(lines, text).agg(F.count(F.lit(1)).alias("distinct_words"))
-    # Both sides are single-row aggregates; joining them yields the one report row.
-    return totals.join(distinct, how="cross").select("lines", "tokens", "words", "distinct_words")
+    # Two one-row aggregates folded into the report row: each side fills its own columns.
+    none = F.lit(None).cast("long")
+    both = totals.select("lines", "tokens", "words", none.alias("distinct_words")).unionByName(
+        distinct.select(none.alias("lines"), none.alias("tokens"), none.alias("words"), "distinct_words"))
+    return both.agg(*[F.max(c).alias(c) for c in ["lines", "tokens", "words", "distinct_words"]])
 
 
 def approx_distinct_words(lines: DataFrame, text: str = "text", rsd: float = 0.01) -> DataFrame:
@@ -101,8 +107,8 @@ def heavy_hitters(lines: DataFrame, text: str = "text", share: float = 0.001) ->
     Counts come from the partially aggregated word count, so they are exact;
     the share threshold is applied against the total word count.
     """
-    counts = word_counts(lines, text)
-    total = lines.agg(F.coalesce(F.sum(T.word_count_of_line(text)), F.lit(0)).alias("n"))
-    return (counts.join(F.broadcast(total), how="cross")
-            .filter(F.col("occurences") >= F.lit(share) * F.col("n"))
+    total = lines.agg(F.coalesce(F.sum(T.word_count_of_line(text)), F.lit(0))).first()[0]
+    # Counts are integers, so "at least share * total" is "at least its ceiling", computed exactly.
+    needed = math.ceil(Decimal(str(share)) * int(total))
+    return (word_counts(lines, text).filter(F.col("occurences") >= F.lit(needed))
             .select("word", F.col("occurences").cast("double").alias("occurences")))
