@@ -50,8 +50,8 @@ def filter_network(towers: DataFrame, mnc: str | None, match: str = "substring")
     """Keep towers of the networks named by ``mnc``; all towers when it is None.
 
     ``match="substring"`` keeps a tower when its net, written as decimal text,
-    occurs anywhere in ``mnc`` (so '1,6,78' also keeps 7 and 8), the rule of
-    the original job. ``match="exact"`` reads ``mnc`` as a comma-separated
+    occurs anywhere in ``mnc`` (so '1,6,78' also keeps 7 and 8); this is the
+    default rule. ``match="exact"`` reads ``mnc`` as a comma-separated
     list of integers. Rows with a null net are dropped either way.
     """
     if mnc is None:

@@ -31,7 +31,7 @@ from geotally.session import job_folder
 from geotally.sources.assignments import scan_assignments, write_assignments
 from geotally.sources.tables import read_table
 
-# The five published benchmark settings: (k, rounds).
+# The five benchmark settings (k, rounds) used for timing.
 BENCHMARK_SETTINGS = [(500, 10), (500, 50), (500, 250), (50, 10), (250, 10)]
 
 CENTROIDS = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType()),
@@ -120,7 +120,7 @@ def cluster_towers_network_substring(spark: SparkSession, tables_dir: str, mnc:
 
 
 def cluster_towers_k500(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tower clustering as published: the 500 lowest seeds and 10 rounds."""
+    """Tower clustering with the 500 lowest seeds and 10 rounds, the headline benchmark setting."""
     return cluster_tower_rows(_towers(spark, tables_dir), k=500).assignments
 
 

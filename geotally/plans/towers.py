@@ -18,7 +18,7 @@ from geotally.session import job_folder
 from geotally.sources.tables import read_table
 from geotally.sources.towers import scan_towers, write_towers
 
-# The network parameter of the original job's example runs.
+# A network parameter naming three networks of one country.
 EXAMPLE_NETWORKS = "1,6,78"
 # A city-sized box around Berlin and its surroundings: lon 10..16, lat 48..54 degrees.
 AREA_BOX = (10.0, 16.0, 48.0, 54.0)

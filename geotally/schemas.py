@@ -40,6 +40,6 @@ WORD_COUNT = T.StructType([
     T.StructField("occurences", T.LongType()),
 ])
 
-# Headers written above CSV outputs (the word-count spelling is kept as published).
+# Headers written above CSV outputs; the word-count header keeps the spelling readers expect.
 WORD_COUNT_HEADER = "word,occurences"
 ASSIGNMENT_HEADER = "centroid,lon,lat"

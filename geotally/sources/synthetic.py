@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geotally.functions.random import gaussian, uniform
 
-# Defaults of the published generator: seed, relative standard deviation, value range.
+# Generator defaults: seed, relative standard deviation, value range.
 DEFAULT_SEED = 4650285087650871364
 DEFAULT_STDDEV = 0.08
 DEFAULT_RANGE = 100.0

@@ -146,7 +146,7 @@ def test_k_below_one_is_rejected(spark, scratch):
 
 # ------------------------------------------------------------ the demo point set
 
-# The published example's 4 starting centroids (id, x, y) and 40 points (x, y).
+# Demo data set: 4 starting centroids (id, x, y) and 40 points (x, y) that need five rounds to settle.
 DEMO_CENTROIDS = [(1, -31.85, -44.77), (2, 35.16, 17.46), (3, -5.16, 21.93), (4, -24.06, 6.81)]
 DEMO_POINTS = [
     (-14.22, -48.01), (-22.78, 37.10), (56.18, -42.99), (35.04, 50.29), (-9.53, -46.26),
