@@ -88,6 +88,22 @@ def euclidean_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TW.euclidean_moves(_towers(spark, tables_dir), read_table(spark, tables_dir, "tower_diffs"))
 
 
+def tower_moves_by_network(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """How far re-reported towers moved, per (mcc, net): pairs, moved (distance > 0),
+    approximate median and exact maximum distance, over pairs with a finite distance.
+
+    The median comes from a mergeable quantile summary, so a network holding
+    most reports is summarised inside every task before the shuffle.
+    """
+    moves = TW.euclidean_moves(_towers(spark, tables_dir), read_table(spark, tables_dir, "tower_diffs"))
+    finite = moves.filter(F.col("distance").isNotNull() & ~F.isnan("distance"))
+    return finite.groupBy("mcc", "net").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(F.when(F.col("distance") > 0, True)).alias("moved"),
+        F.percentile_approx("distance", 0.5, accuracy).alias("median_distance"),
+        F.max("distance").alias("max_distance"))
+
+
 def format_two_decimals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """lon, lat and their two-decimal texts for every located tower."""
     lon, lat = F.col("lon").cast("double"), F.col("lat").cast("double")

@@ -108,3 +108,22 @@ def test_approx_quantiles_meet_the_rank_bound(spark):
             positions = [i + 1 for i, v in enumerate(values) if v == q]
             assert any(abs(i - p * n) <= 0.01 * n + 1 for i in positions), (radio, p, q)
         assert row.q50 <= row.q90 <= row.q99
+
+
+def test_tower_moves_by_network(spark):
+    d = tables_dir("odd")
+    got = {(r.mcc, r.net): r for r in TP.tower_moves_by_network(spark, d).collect()}
+    exact = sql_frame(d, TP.EUCLIDEAN_DISTANCE_SQL)
+    groups = {}
+    for radio, mcc, net, area, cell, bu, du, dist in exact:
+        if dist is not None and dist == dist:
+            groups.setdefault((mcc, net), []).append(dist)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        row = got[key]
+        assert row.pairs == len(values) and row.moved == sum(v > 0 for v in values)
+        assert row.max_distance == values[-1]
+        n = len(values)
+        positions = [i + 1 for i, v in enumerate(values) if v == row.median_distance]
+        assert any(abs(i - 0.5 * n) <= 0.01 * n + 1 for i in positions)
