@@ -4,108 +4,192 @@ A line's tokens are its five-word shingles. Two lines match at a Jaccard
 similarity of 75 % or more. Tokens are ordered by rarity in the whole corpus;
 then two matching lines must share a token among the first quarter of each, at
 positions and with lengths that still allow the similarity. Only such pairs are
-compared in full. Everything runs as DataFrame expressions.
+compared in full. Tasks cut and hash the lines in Arrow batches; grouping and
+joining are Spark's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.llm.text import Words, grouped, mix, shingles, utf8, words
 from geotally.session import job_folder
 from geotally.sources.tables import read_table
 
 PERCENT = 75
 SHINGLE_WORDS = 5
 #: Token counts are kept in this many slots by hash, so the order needs a table of fixed size.
-RARITY_SLOTS = 65_536
-#: Lines to compare in full are looked up by a broadcast table up to this number, beyond it by a shuffle.
-BROADCAST_LINES = 2_000_000
-SPACES = " \t\x0b\f\r"
-
-
-def tokens(line: Column) -> Column:
-    """Distinct shingle hashes of a line; a shorter line has its whole word sequence as one."""
-    def of(words: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1)), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
-        return F.when(F.size(words) < SHINGLE_WORDS, F.array(F.xxhash64(words))).otherwise(F.array_distinct(runs))
-
-    words = F.split(F.btrim(line, F.lit(SPACES)), f"[{SPACES}]+")
-    return F.get(F.transform(F.array(words), of), F.lit(0))  # bound to a name, so that words are split once
-
-
-def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Lines with a word as ``(doc_id, line_no, line, key, check)``; the last two are hashes of the line."""
-    own = docs.select(docs[doc_id].alias("doc_id"), F.posexplode(F.split(docs[text], "\n")).alias("line_no", "line"))
-    return own.where(F.length(F.btrim("line", F.lit(SPACES))) > 0).withColumn("key", F.xxhash64("line")).withColumn("check", F.hash("line"))
-
-
-def _rarity(lines: DataFrame) -> Column:
-    """Size class of the count of each token slot, as a constant array."""
-    slots = lines.select(F.explode(tokens(F.col("line"))).alias("t")).groupBy(F.col("t").bitwiseAND(F.lit(RARITY_SLOTS - 1)).alias("slot")).agg(F.count("*").alias("n"))
-    classes = ["0"] * RARITY_SLOTS
-    for slot, size in slots.select("slot", F.floor(F.log2("n")).cast("int")).collect():  # one row a slot
-        classes[slot] = str(size)
-    return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
-
-
-def _least(n: Column) -> Column:
-    """Fewest tokens of a line with n tokens that a match must share with it."""
-    return F.ceil(n * PERCENT / 100).cast("int")
-
-
-def matching_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """All pairs ``(a, b)`` of keys of different lines that match."""
-    spark = lines.sparkSession
-    rarity = _rarity(lines)
-    low = (1 << 56) - 1
-
-    def ranked(t: Column) -> Column:
-        return F.shiftleft(F.get(rarity, t.bitwiseAND(F.lit(RARITY_SLOTS - 1)).cast("int")), 56).bitwiseOR(t.bitwiseAND(F.lit(low)))
-
-    ordered = lines.select("key", F.sort_array(F.transform(tokens(F.col("line")), ranked)).alias("t")).withColumn("n", F.size("t"))
-    first = ordered.select("key", "n", F.posexplode(F.slice("t", F.lit(1), F.col("n") - _least(F.col("n")) + 1)).alias("at", "t"))
-    rows = first.distinct()  # copies of a line count once
+RARITY_SLOTS = 1 << 16
+#: Lines to compare in full are looked up by a broadcast list up to this number (16 MB), beyond it by a join.
+LISTED_LINES = 2_000_000
+
+_FACTOR = 0xD6E8FEB86659FD93
+
+
+class Lines:
+    """Lines with a word of a group of texts: ``doc`` and ``number`` say where, two 64-bit hashes what."""
+
+    def __init__(self, column: pa.Array):
+        raw, offsets = utf8(column)
+        breaks = np.flatnonzero(raw == 10) + 1
+        edges = np.sort(np.concatenate((offsets, breaks)), kind="stable")
+        w = words(raw, edges)
+        full = np.flatnonzero(w.counts)
+        self.words = Words(w.start, w.end, np.append(w.at[full], len(w.start)), w.hashes)
+        self.doc = np.searchsorted(offsets, w.start[w.at[full]], side="right") - 1
+        before = np.searchsorted(breaks, offsets[self.doc], side="right")
+        self.number = np.searchsorted(breaks, w.start[w.at[full]], side="right") - before
+        self.key, self.check = self._hashes(w.hashes), self._hashes(mix(w.hashes + np.uint64(1)))
+
+    def _hashes(self, of: np.ndarray) -> np.ndarray:
+        """Hash of each line's word sequence."""
+        steps = []
+        for factor in (_FACTOR, pow(_FACTOR, -1, 1 << 64)):
+            p = np.full(len(of) + 1, factor, np.uint64)
+            p[0] = 1
+            steps.append(np.cumprod(p))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(of * steps[0][:-1])))
+        at = self.words.at
+        return mix((sums[at[1:]] - sums[at[:-1]]) * steps[1][at[:-1]]).view(np.int64)
+
+
+def _distinct(runs: np.ndarray) -> np.ndarray:
+    runs = np.sort(runs)
+    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
+
+
+def _keys(docs: DataFrame) -> DataFrame:
+    """Place and hashes of every line of ``(id, text)`` rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, 1):
+            own = Lines(group.column(1))
+            yield pa.RecordBatch.from_arrays([group.column(0).take(pa.array(own.doc)), pa.array(own.number.astype(np.int32)), pa.array(own.key), pa.array(own.check)],
+                                             ["doc_id", "line_no", "key", "check"])
+
+    return docs.mapInArrow(run, "doc_id long, line_no int, key long, check long")
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """Size class of the number of tokens in each slot, over all lines."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_SLOTS, np.int64)
+        for group in grouped(batches, 1):
+            runs, _ = shingles(Lines(group.column(1)).words, SHINGLE_WORDS)
+            total += np.bincount(runs & np.uint64(RARITY_SLOTS - 1), minlength=RARITY_SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    counts = docs.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()  # one row a slot
+    out = np.zeros(RARITY_SLOTS, np.uint64)
+    out[counts["slot"].to_numpy(np.int64)] = np.log2(counts["n"].to_numpy(np.float64)).astype(np.uint64)
+    return out
+
+
+def _first_tokens(docs: DataFrame) -> DataFrame:
+    """The tokens by which lines can meet: ``(t, key, n, at)`` with the number of tokens and the place in their order."""
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, 1):
+            own = Lines(group.column(1))
+            runs, at = shingles(own.words, SHINGLE_WORDS)
+            ranked = (rarity.value[runs & np.uint64(RARITY_SLOTS - 1)] << np.uint64(56)) | (runs & np.uint64((1 << 56) - 1))
+            _, fresh = np.unique(own.key, return_index=True)
+            found, sizes = [], []
+            for i in fresh.tolist():
+                t = _distinct(ranked[at[i]: at[i + 1]])
+                sizes.append(len(t))
+                found.append(t[: len(t) + 1 + (-PERCENT * len(t) // 100)])
+            taken = np.array([len(t) for t in found], np.int64)
+            place = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)), pa.array(np.repeat(own.key[fresh], taken)),
+                 pa.array(np.repeat(np.array(sizes, np.int32), taken)), pa.array(place.astype(np.int32))], ["t", "key", "n", "at"])
+
+    return docs.mapInArrow(run, "t long, key long, n int, at int")
+
+
+def _token_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All tokens ``(key, tokens)`` of the lines whose keys are wanted."""
+    listed = None
+    if wanted.count() <= LISTED_LINES:
+        listed = docs.sparkSession.sparkContext.broadcast(np.sort(wanted.toPandas()["key"].to_numpy(np.int64)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, 1):
+            own = Lines(group.column(1))
+            runs, at = shingles(own.words, SHINGLE_WORDS)
+            keys, fresh = np.unique(own.key, return_index=True)
+            if listed is not None:
+                fresh = fresh[np.isin(keys, listed.value)]
+            sets = [_distinct(runs[at[i]: at[i + 1]]).tobytes() for i in fresh.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(own.key[fresh]), pa.array(sets, pa.binary())], ["key", "tokens"])
+
+    sets = docs.mapInArrow(run, "key long, tokens binary")
+    return (sets if listed is not None else sets.join(wanted, "key", "left_semi")).dropDuplicates(["key"])
+
+
+def matching_lines(docs: DataFrame, folder: str) -> DataFrame:
+    """All pairs ``(a, b)`` of keys of different lines that match in ``(id, text)`` rows."""
+    spark = docs.sparkSession
+    rows = _first_tokens(docs).distinct()  # copies of a line count once
     x, y = rows.alias("x"), rows.alias("y")
     n, m = F.col("x.n"), F.col("y.n")
-    shared = F.ceil((n + m) * PERCENT / (100 + PERCENT))
-    rest = F.least(n - F.col("x.at"), m - F.col("y.at"))
-    near = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.key") < F.col("y.key")) & (_least(n) <= m) & (_least(m) <= n)
-                  & (F.least("x.at", "y.at") + rest >= shared))
+    reach = F.least("x.at", "y.at") + F.least(n - F.col("x.at"), m - F.col("y.at"))
+    near = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.key") < F.col("y.key")) & (100 * m >= PERCENT * n) & (100 * n >= PERCENT * m)
+                  & ((100 + PERCENT) * reach >= PERCENT * (n + m)))
     near.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().write.parquet(f"{folder}/candidates")
     pairs = spark.read.parquet(f"{folder}/candidates")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    if named.count() <= BROADCAST_LINES:
-        named = F.broadcast(named)
-    lines.join(named, "key", "left_semi").select("key", "line").dropDuplicates(["key"]).select("key", tokens(F.col("line")).alias("t")).write.parquet(f"{folder}/tokens")
+    _token_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()).write.parquet(f"{folder}/tokens")
     sets = spark.read.parquet(f"{folder}/tokens")
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("t").alias("s")), "a").join(sets.select(F.col("key").alias("b"), F.col("t").alias("u")), "b")
-            .withColumn("shared", F.size(F.array_intersect("s", "u"))))
-    return both.where(100 * F.col("shared") >= PERCENT * (F.size("s") + F.size("u") - F.col("shared"))).select("a", "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ok = np.zeros(batch.num_rows, bool)
+            for i, both in enumerate(zip(batch.column(2), batch.column(3))):
+                s, u = (np.frombuffer(v.as_buffer(), np.uint64) for v in both)
+                every = np.sort(np.concatenate((s, u)))
+                shared = np.count_nonzero(every[1:] == every[:-1])
+                ok[i] = 100 * shared >= PERCENT * (len(every) - shared)
+            yield batch.select([0, 1]).filter(pa.array(ok))
+
+    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("s")), "a").join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("u")), "b")
+            .select("a", "b", "s", "u").mapInArrow(compare, "a long, b long"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to remove, each with an earlier line it matches: ``doc_id, line_no, first_doc_id, first_line_no``.
 
     Lines are ordered by document id and line number (from 0), and a line goes
-    when it equals or matches any earlier one. Blank lines never match. Null
-    texts and documents without an id have no lines. Repeated rows of a document
+    when it has the same words as an earlier one or matches it. A line of fewer
+    than five words only matches its equals; blank lines match nothing. Null
+    texts and rows without an id have no lines. Repeated rows of a document
     count as the same lines and stay. Other columns are ignored. ``doc_id`` must
     be an integer column.
     """
-    folder = job_folder(docs.sparkSession, "repeated-lines")
-    lines = lines_of(docs.where(docs[doc_id].isNotNull()), doc_id, text)
-    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31) + F.col("line_no")
-    firsts = lines.groupBy("key", "check").agg(F.min(place.cast("decimal(38,0)")).alias("place"))
-    firsts.write.parquet(f"{folder}/firsts")
-    firsts = docs.sparkSession.read.parquet(f"{folder}/firsts")
+    spark = docs.sparkSession
+    folder = job_folder(spark, "repeated-lines")
+    own = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
+    _keys(own).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    span = F.lit(1 << 31).cast("decimal(11,0)")
+    place = (F.col("doc_id").cast("decimal(20,0)") * span + F.col("line_no")).cast("decimal(38,0)")
+    lines.groupBy("key", "check").agg(F.min(place).alias("place")).write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
     at = firsts.groupBy("key").agg(F.min("place").alias("place"))
-    pairs = matching_lines(lines, folder)
-    linked = pairs.join(at.select(F.col("key").alias("a"), F.col("place").alias("p")), "a").join(at.select(F.col("key").alias("b"), F.col("place").alias("q")), "b")
-    earlier = linked.select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("p", "q").alias("match")).groupBy("key").agg(F.min("match").alias("match"))
+    linked = (matching_lines(own, folder).join(at.select(F.col("key").alias("a"), F.col("place").alias("p")), "a")
+              .join(at.select(F.col("key").alias("b"), F.col("place").alias("q")), "b"))
+    earlier = (linked.select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("p", "q").alias("match"))
+               .groupBy("key").agg(F.min("match").alias("match")))
     known = firsts.join(earlier, "key", "left").select("key", "check", F.least("place", "match").alias("first"))
-    span = F.lit(1 << 31).cast("decimal(20,0)")
-    return (lines.select("doc_id", "line_no", "key", "check", place.cast("decimal(38,0)").alias("place")).join(known, ["key", "check"]).where("first < place")
+    return (lines.withColumn("place", place).join(known, ["key", "check"]).where("first < place")
             .select("doc_id", "line_no", F.floor(F.col("first") / span).cast("long").alias("first_doc_id"), F.pmod("first", span).cast("int").alias("first_line_no")))
 
 
@@ -118,7 +202,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     joined = docs.join(gone, docs[doc_id] == F.col("__id"), "left")
     kept = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("__gone", i))
     cleaned = joined.withColumn(text, F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-    return cleaned.where(F.col("__gone").isNull() | (F.length(F.btrim(text, F.lit(SPACES + "\n"))) > 0)).select(*docs.columns)
+    return cleaned.where(F.col("__gone").isNull() | (F.length(F.btrim(text, F.lit(" \t\n\x0b\f\r"))) > 0)).select(*docs.columns)
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
