@@ -3,21 +3,23 @@
 One round labels every point with its nearest centroid and moves each
 centroid id to the mean of its points:
 
-* the centroid set (at most ``max_centroids`` rows, checked before every
-  broadcast) is broadcast to the executors;
-* each task labels its own points (no shuffle of points) and emits one
-  partial (sum_x, sum_y, n, sse) row per centroid it used;
-* a hash aggregation on (group, id) merges the partials, and the new
-  centroids (at most k rows) come back to the driver for the next round.
+* up to ``max_centroids`` centroids are broadcast; each task labels its own
+  points (no shuffle of points) and emits one partial row per centroid it used;
+* a larger set stays a distributed DataFrame and is searched by joins (see
+  :mod:`geotally.operators.partitioned`), with the same result;
+* an aggregation on (group, id) merges the partials into the new centroids.
+
+Functions that take centroids accept both forms: a pandas DataFrame, which is
+broadcast, or a Spark DataFrame, which is not. :func:`within_budget` picks one.
 
 Ids without points vanish, seeds that share an id merge in the first update,
 and points labelled -1 are left out of the means. The loop stops early only
-when the centroids are exactly unchanged, which gives the same result as
-running the remaining rounds.
+when no point changes cluster, which gives the same result as running the
+remaining rounds.
 
-With a ``state`` folder the centroids and round number are written after
-every round, so a stopped fit resumes at the next round (never repeating or
-skipping one) and the per-round history can be read back as a table.
+With a ``state`` folder the centroids are written after every round, so a
+stopped fit resumes at the next round (never repeating or skipping one) and the
+per-round history can be read back as a table.
 """
 
 from __future__ import annotations
@@ -27,12 +29,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geotally.operators import partitioned as PT
 from geotally.operators.nearest import centroid_payload, label_batches, sum_batches
+from geotally.session import job_folder
 from geotally.sources.snapshots import completed
+from geotally.sources.tables import saved
 
 # Upper bound on broadcast centroids (about 40 bytes each on the wire).
 DEFAULT_MAX_CENTROIDS = 4_000_000
@@ -40,26 +45,28 @@ DEFAULT_MAX_CENTROIDS = 4_000_000
 SUMS = T.StructType([
     T.StructField("g", T.LongType()), T.StructField("id", T.LongType()),
     T.StructField("sum_x", T.DoubleType()), T.StructField("sum_y", T.DoubleType()),
-    T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType()),
+    T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType()), T.StructField("mark", T.LongType()),
 ])
 
+Centroids = pd.DataFrame | DataFrame
+
 
-class CentroidSetTooLarge(ValueError):
-    """More centroids than may be broadcast; cluster by region or network instead."""
+def within_budget(centroids: DataFrame, max_centroids: int = DEFAULT_MAX_CENTROIDS,
+                  at_most: int | None = None) -> Centroids:
+    """Centroids (id, x, y and possibly g and more) as pandas if there are at most
+    ``max_centroids``, else as they are. No more than that many reach the driver.
+    They are counted unless ``at_most``, a known bound of their number, is low enough."""
+    rows = centroids if "g" in centroids.columns else centroids.withColumn("g", F.lit(0).cast("long"))
+    typed = rows.withColumns({"g": F.col("g").cast("long"), "id": F.col("id").cast("long"),
+                              "x": F.col("x").cast("double"), "y": F.col("y").cast("double")})
+    known = at_most is not None and at_most <= max_centroids
+    if not known and typed.limit(max_centroids + 1).count() > max_centroids:
+        return typed
+    return typed.toPandas()
 
 
-def collect_centroids(centroids: DataFrame, max_centroids: int = DEFAULT_MAX_CENTROIDS,
-                      group: str | None = None) -> pd.DataFrame:
-    """Bring a centroid DataFrame (id, x, y[, group]) to the driver, refusing
-    more than ``max_centroids`` rows without ever pulling more than that."""
-    cols = [F.col(group).cast("long").alias("g") if group else F.lit(0).cast("long").alias("g"),
-            F.col("id").cast("long").alias("id"),
-            F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")]
-    pdf = centroids.select(*cols).limit(max_centroids + 1).toPandas()
-    if len(pdf) > max_centroids:
-        raise CentroidSetTooLarge(
-            f"more than {max_centroids} centroids; pass a smaller k or cluster each region separately")
-    return pdf
+def centroid_count(centroids: Centroids) -> int:
+    return len(centroids) if isinstance(centroids, pd.DataFrame) else centroids.count()
 
 
 def payload_of(pdf: pd.DataFrame) -> dict:
@@ -84,49 +91,60 @@ def spread(points: DataFrame) -> DataFrame:
     return points
 
 
-def label(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str = "y",
+def _mark(x: str, y: str) -> Column:
+    """24-bit hash of a point. Its sum over a cluster tells whether the cluster's points changed."""
+    return F.xxhash64(F.col(x).cast("double"), F.col(y).cast("double")).bitwiseAND(F.lit((1 << 24) - 1))
+
+
+def label(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y",
           group: str | None = None, with_distance: bool = False) -> DataFrame:
     """Append ``centroid`` (nearest id or -1) and optionally ``distance`` to every point row."""
-    spark = points.sparkSession
-    bc = spark.sparkContext.broadcast(payload_of(centroids))
+    if isinstance(centroids, DataFrame):
+        return PT.label(points, centroids, x, y, group, with_distance)
+    bc = points.sparkSession.sparkContext.broadcast(payload_of(centroids))
     fields = list(points.schema.fields) + [T.StructField("centroid", T.LongType(), False)]
     if with_distance:
         fields.append(T.StructField("distance", T.DoubleType()))
     return spread(points).mapInArrow(label_batches(bc, x, y, group, with_distance), T.StructType(fields))
 
 
-def round_sums(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str = "y",
-               group: str | None = None):
-    """(g, id, sum_x, sum_y, n, sse) over the points labelled with each centroid id.
+def round_sums(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y", group: str | None = None):
+    """(g, id, sum_x, sum_y, n, sse, mark) over the points labelled with each centroid id.
 
-    Returns the DataFrame and the broadcast, which the caller releases once
-    the result has been collected.
+    ``mark`` is a checksum of the cluster's points. Returns the DataFrame and
+    the broadcast (None if there is none), which the caller destroys once the
+    result has been written or collected.
     """
-    spark = points.sparkSession
-    bc = spark.sparkContext.broadcast(payload_of(centroids))
-    cols = [x, y] + ([group] if group else [])
-    partial = points.select(*cols).mapInArrow(sum_batches(bc, x, y, group), SUMS)
-    merged = partial.groupBy("g", "id").agg(
-        F.sum("sum_x").alias("sum_x"), F.sum("sum_y").alias("sum_y"),
-        F.sum("n").alias("n"), F.sum("sse").alias("sse"))
-    return merged, bc
+    total = [F.sum(c).alias(c) for c in ["sum_x", "sum_y", "n", "sse"]]
+    total.append(F.sum(F.col("mark").cast("decimal(38,0)")).alias("mark"))
+    if isinstance(centroids, DataFrame):
+        near = PT.CellTree(centroids).nearest(PT.positions_of(points, x, y, group))
+        w = F.col("w")
+        parts = near.select("g", "id", (F.col("x") * w).alias("sum_x"), (F.col("y") * w).alias("sum_y"), w.alias("n"),
+                            (F.col("distance") * F.col("distance") * w).alias("sse"), (_mark("x", "y") * w).alias("mark"))
+        return parts.groupBy("g", "id").agg(*total), None
+    bc = points.sparkSession.sparkContext.broadcast(payload_of(centroids))
+    if "mark" not in points.columns:
+        points = points.withColumn("mark", _mark(x, y))
+    cols = [x, y, "mark"] + ([group] if group else [])
+    partial = points.select(*cols).mapInArrow(sum_batches(bc, x, y, group, "mark"), SUMS)
+    return partial.groupBy("g", "id").agg(*total), bc
 
 
 def _means(sums: DataFrame) -> DataFrame:
     return sums.select("g", "id", (F.col("sum_x") / F.col("n")).alias("x"),
-                       (F.col("sum_y") / F.col("n")).alias("y"), "n", "sse")
-
+                       (F.col("sum_y") / F.col("n")).alias("y"), "n", "sse", "mark")
 
-def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["g", "id", "x", "y"], kind="stable").reset_index(drop=True)
 
-
-def same_centroids(a: pd.DataFrame, b: pd.DataFrame) -> bool:
-    """Exactly the same (g, id, x, y) rows."""
-    if len(a) != len(b):
-        return False
-    a, b = _sorted(a), _sorted(b)
-    return all(np.array_equal(a[c].to_numpy(), b[c].to_numpy()) for c in ["g", "id", "x", "y"])
+def same_labels(a: Centroids, b: Centroids) -> bool:
+    """Whether two rounds gave every cluster the same points, by its count and checksum."""
+    cols = ["g", "id", "n", "mark"]
+    if isinstance(a, pd.DataFrame) and isinstance(b, pd.DataFrame):
+        return len(a) == len(b) and a[cols].sort_values(cols).reset_index(drop=True).equals(
+            b[cols].sort_values(cols).reset_index(drop=True))
+    if isinstance(a, pd.DataFrame) or isinstance(b, pd.DataFrame):
+        return False  # one set fits the budget and the other does not, so their sizes differ
+    return a.count() == b.count() and a.select(*cols).exceptAll(b.select(*cols)).isEmpty()
 
 
 class KMeansState:
@@ -142,16 +160,15 @@ class KMeansState:
     def completed_rounds(self) -> list[int]:
         return completed(self.spark, self.path, "round=")
 
-    def write(self, r: int, means: DataFrame) -> pd.DataFrame:
-        path = self.round_path(r)
-        means.coalesce(1).write.mode("overwrite").parquet(path)
+    def write(self, r: int, means: DataFrame) -> DataFrame:
+        means.write.mode("overwrite").parquet(self.round_path(r))
         return self.read(r)
 
-    def read(self, r: int) -> pd.DataFrame:
-        return self.spark.read.parquet(self.round_path(r)).toPandas()
+    def read(self, r: int) -> DataFrame:
+        return self.spark.read.parquet(self.round_path(r))
 
     def history(self) -> DataFrame:
-        """All saved rounds as one table: round, g, id, n, x, y, sse."""
+        """All saved rounds as one table: round, g, id, n, x, y, sse, mark."""
         df = self.spark.read.option("basePath", self.path).parquet(
             *[self.round_path(r) for r in self.completed_rounds()])
         return df.withColumn("round", F.col("round").cast("long"))
@@ -159,50 +176,52 @@ class KMeansState:
 
 @dataclass
 class FitResult:
-    centroids: pd.DataFrame   # g, id, x, y (and n, sse of the round that produced them)
+    centroids: Centroids      # g, id, x, y (and n, sse of the round that produced them)
     rounds: int               # rounds run, counting those skipped as unchanged
-    stable_round: int | None  # first round r >= 2 whose centroids equal round r - 1's
+    stable_round: int | None  # first round r >= 2 that labelled every point as round r - 1 did
 
 
-def fit(points: DataFrame, seeds: pd.DataFrame, iterations: int = 10, x: str = "x", y: str = "y",
+def fit(points: DataFrame, seeds: Centroids, iterations: int = 10, x: str = "x", y: str = "y",
         group: str | None = None, stop_when_stable: bool = True, state: KMeansState | None = None,
         stop_after: int | None = None, max_centroids: int = DEFAULT_MAX_CENTROIDS,
         on_round=None) -> FitResult:
     """Run ``iterations`` rounds of Lloyd's algorithm from ``seeds`` (g, id, x, y).
 
     ``stop_after`` ends the fit after that round number (for a later resume
-    from ``state``). ``on_round(r, sums_pdf)`` sees every round's merged sums.
+    from ``state``). ``on_round(r, centroids)`` sees every round's new
+    centroids. A distributed set is written every round, with or without
+    ``state``; once few enough centroids are left they are broadcast.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    current = seeds[["g", "id", "x", "y"]].copy() if "g" in seeds else \
-        seeds.assign(g=0)[["g", "id", "x", "y"]]
-    if len(current) > max_centroids:
-        raise CentroidSetTooLarge(f"more than {max_centroids} centroids")
+    spark = points.sparkSession
+    current = seeds if "g" in seeds.columns else seeds.assign(g=0)
+    if isinstance(current, DataFrame) and state is None:
+        state = KMeansState(spark, job_folder(spark, "kmeans"))
     start = 1
     if state is not None:
         done = [r for r in state.completed_rounds() if r <= iterations]
         if done:
             start = done[-1] + 1
-            current = state.read(done[-1])
+            current = within_budget(state.read(done[-1]), max_centroids)
     cols = [x, y] + ([group] if group else [])
-    cached = spread(points.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(*cols, _mark(x, y).alias("mark"))).persist(StorageLevel.MEMORY_AND_DISK)
     stable_round = None
     rounds = start - 1
     try:
-        previous = None
         for r in range(start, iterations + 1):
             if stop_after is not None and r > stop_after:
                 break
             sums, bc = round_sums(cached, current, x, y, group)
             means = _means(sums)
-            new = state.write(r, means) if state is not None else means.toPandas()
-            bc.unpersist(blocking=False)
+            new = within_budget(state.write(r, means), max_centroids) if state is not None else means.toPandas()
+            if bc is not None:
+                bc.destroy()
             if on_round is not None:
                 on_round(r, new)
-            previous, current = current, new[["g", "id", "x", "y", "n", "sse"]]
+            previous, current = current, new
             rounds = r
-            if r >= 2 and previous is not None and same_centroids(previous, current):
+            if r >= 2 and same_labels(previous, current):
                 stable_round = r
                 if stop_when_stable:
                     rounds = iterations
@@ -212,42 +231,52 @@ def fit(points: DataFrame, seeds: pd.DataFrame, iterations: int = 10, x: str = "
     return FitResult(current, rounds, stable_round)
 
 
-def assignment_summary(points: DataFrame, centroids: pd.DataFrame, x: str = "x", y: str = "y",
-                       group: str | None = None) -> pd.DataFrame:
-    """Per centroid id of one assignment pass: g, id, sum_x, sum_y, n, sse (collected, <= k rows)."""
+def assignment_summary(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y",
+                       group: str | None = None) -> DataFrame:
+    """Per centroid id of one assignment pass: g, id, sum_x, sum_y, n, sse, mark, written once and read back."""
     sums, bc = round_sums(points, centroids, x, y, group)
-    out = sums.toPandas()
-    bc.unpersist(blocking=False)
+    out = saved(sums, job_folder(points.sparkSession, "summary"))
+    if bc is not None:
+        bc.destroy()
     return out
 
 
-def fit_mini_batch(points: DataFrame, seeds: pd.DataFrame, rounds: int = 10, fraction: float = 0.1,
-                   seed: int = 17, x: str = "x", y: str = "y",
-                   max_centroids: int = DEFAULT_MAX_CENTROIDS) -> pd.DataFrame:
+def pulled(current: DataFrame, sums: DataFrame, decay: float = 1.0) -> DataFrame:
+    """Centroids (g, id, x, y, weight) moved towards the points of one assignment pass.
+
+    Each becomes the mean of its old position, weighted with its decayed weight,
+    and its new points; one without new points keeps its place.
+    """
+    joined = current.join(sums.select("g", "id", "sum_x", "sum_y", "n"), ["g", "id"], "left")
+    old, n = F.col("weight") * F.lit(decay), F.coalesce("n", F.lit(0))
+    moved = [F.when(n > 0, (F.col(c) * old + F.col(f"sum_{c}")) / (old + n)).otherwise(F.col(c)).alias(c) for c in ["x", "y"]]
+    return joined.select("g", "id", *moved, (old + n).alias("weight"))
+
+
+def fit_mini_batch(points: DataFrame, seeds: DataFrame, rounds: int = 10, fraction: float = 0.1,
+                   seed: int = 17, x: str = "x", y: str = "y", draw: str | None = None,
+                   max_centroids: int = DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Mini-batch k-means: every round labels only a random ``fraction`` of
     the points and moves each centroid to the running mean of all points it
     has attracted so far (per-centroid learning rate 1 / count). Centroids
     keep their place until they attract a point; none vanish.
 
-    Returns g, id, x, y, weight (points that moved each centroid).
+    A point is drawn by a hash of its ``draw`` column (its position if there is
+    none), so the batches depend only on the data. Returns g, id, x, y, weight.
     """
-    current = seeds[["g", "id", "x", "y"]].copy() if "g" in seeds else seeds.assign(g=0)[["g", "id", "x", "y"]]
-    current = current.assign(weight=0.0)
-    if len(current) > max_centroids:
-        raise CentroidSetTooLarge(f"more than {max_centroids} centroids")
-    cached = spread(points.select(x, y)).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = points.sparkSession
+    folder = job_folder(spark, "mini-batch")
+    start = seeds.select(F.lit(0).cast("long").alias("g"), "id", "x", "y", F.lit(0.0).alias("weight"))
+    current = saved(start, f"{folder}/round=0")
+    key = F.col(draw) if draw else F.xxhash64(x, y)
+    cached = spread(points.select(x, y, key.alias("draw"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for r in range(1, rounds + 1):
-            batch = cached.sample(withReplacement=False, fraction=fraction, seed=seed + r)
-            sums = assignment_summary(batch, current, x, y)
-            merged = current.merge(sums[["g", "id", "sum_x", "sum_y", "n"]], on=["g", "id"], how="left")
-            merged = merged.fillna({"sum_x": 0.0, "sum_y": 0.0, "n": 0})
-            weight = merged["weight"] + merged["n"]
-            moved = merged["n"] > 0
-            merged.loc[moved, "x"] = (merged["x"] * merged["weight"] + merged["sum_x"])[moved] / weight[moved]
-            merged.loc[moved, "y"] = (merged["y"] * merged["weight"] + merged["sum_y"])[moved] / weight[moved]
-            merged["weight"] = weight
-            current = merged[["g", "id", "x", "y", "weight"]]
+            batch = cached.where(F.pmod(F.xxhash64("draw", F.lit(seed + r)), F.lit(1_000_000)) < int(fraction * 1_000_000))
+            sums, bc = round_sums(batch, within_budget(current, max_centroids), x, y)
+            current = saved(pulled(current, sums), f"{folder}/round={r}")
+            if bc is not None:
+                bc.destroy()
     finally:
         cached.unpersist()
     return current

@@ -226,12 +226,14 @@ class CentroidTable:
         if not ok.any() or self.size == 0:
             return row, dist
         sel = np.flatnonzero(ok)
+        sel = sel[np.argsort(groups[sel], kind="stable")]
         gsel = groups[sel]
-        for grp in np.unique(gsel):
-            idx = self.index(int(grp))
+        cuts = np.flatnonzero(np.r_[True, gsel[1:] != gsel[:-1], True])
+        for s, e in zip(cuts[:-1], cuts[1:]):
+            idx = self.index(int(gsel[s]))
             if idx is None:
                 continue
-            members = sel[gsel == grp]
+            members = sel[s:e]
             r, d = idx.nearest(px[members], py[members])
             row[members] = r
             dist[members] = d
@@ -285,9 +287,9 @@ def label_batches(bc, x: str, y: str, group: str | None, with_distance: bool):
     return run
 
 
-def sum_batches(bc, x: str, y: str, group: str | None):
-    """mapInArrow function: per task, the coordinate sums, count and squared
-    error of the points labelled with every centroid entry.
+def sum_batches(bc, x: str, y: str, group: str | None, mark: str):
+    """mapInArrow function: per task, the coordinate sums, count, squared error
+    and sum of ``mark`` of the points labelled with every centroid entry.
 
     Only one row per centroid entry that attracted points leaves the task, so
     the shuffle that merges entries carries at most k rows per task.
@@ -300,6 +302,7 @@ def sum_batches(bc, x: str, y: str, group: str | None):
         sy = np.zeros(k)
         sse = np.zeros(k)
         cnt = np.zeros(k, dtype=np.int64)
+        marks = np.zeros(k, dtype=np.int64)
         for batch in batches:
             if k == 0:
                 continue
@@ -313,11 +316,12 @@ def sum_batches(bc, x: str, y: str, group: str | None):
             sy += np.bincount(r, weights=py[hit], minlength=k)
             sse += np.bincount(r, weights=dist[hit] * dist[hit], minlength=k)
             cnt += np.bincount(r, minlength=k)
+            marks += np.bincount(r, weights=_column(batch, mark, np.int64, 0)[hit], minlength=k).astype(np.int64)
         used = np.flatnonzero(cnt > 0)
         if used.size:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(table.g[used]), pa.array(table.id[used]), pa.array(sx[used]),
-                 pa.array(sy[used]), pa.array(cnt[used]), pa.array(sse[used])],
-                names=["g", "id", "sum_x", "sum_y", "n", "sse"])
+                 pa.array(sy[used]), pa.array(cnt[used]), pa.array(sse[used]), pa.array(marks[used])],
+                names=["g", "id", "sum_x", "sum_y", "n", "sse", "mark"])
 
     return run

@@ -1,41 +1,37 @@
-"""Exact nearest-centroid search and k-means when the centroids do not fit a broadcast.
-
-The centroids stay a distributed DataFrame. They are summarised as a tree of
-square cells: level 0 cells have side ``s0`` and level j cells side
-``s0 * 2**j`` (cell numbers are integer shifts of the level-0 numbers, so a
-cell's parent is exact). Every non-empty cell keeps one representative
-centroid, the smallest (id, x, y) inside it.
-
-A point starts at the few top-level cells of its group and walks down the
-tree as joins:
-
-* for each (point, cell) pair, ``lb`` is the distance from the point to the
-  cell's square and ``ub`` the distance to the cell's representative;
-* the point's bound is its smallest ``ub``; a pair whose ``lb`` exceeds the
-  bound cannot hold the nearest centroid and is dropped;
-* the surviving pairs move to the child cells, and at level 0 the point is
-  compared with the centroids of its surviving cells.
-
-The nearest centroid (and every centroid tied with it) is never dropped, so
-the result equals a brute-force search, ties going to the lowest id. Equal
-positions are searched once, carrying their multiplicity as a weight, so a
-location holding a large share of all rows costs one row. Every step is a
-join or an aggregation that Spark partitions and spills as needed; no step
-collects the centroids or the points.
+"""Exact nearest-centroid search for centroid sets too large to broadcast.
+
+The centroids stay a distributed DataFrame, summarised as a tree of square
+cells: level 0 cells have side ``s0`` and level j cells side ``s0 * 2**j``.
+Every non-empty cell keeps one representative, the smallest (id, x, y) in it.
+
+A point starts at the few top cells of its group and walks down as joins. In
+each (point, cell) pair the cell's square gives a lower bound of the distance
+and its representative an upper bound; a pair whose lower bound exceeds the
+point's smallest upper bound is dropped. The nearest centroid and all tied with
+it survive, so the result equals a brute-force search, ties going to the lowest
+id. Equal positions are searched once, with their number as a weight.
+
+Each level is written to the shared folder and read back. That keeps plans and
+Spark's size estimates small, lets Spark split a skewed join (nothing later in
+the same plan relies on its partitioning), and limits the work lost with an
+executor to one level. Upper levels have only a few cells, so their rows are
+copied under several salts and the positions are dealt over them.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.geometry import is_finite
-from geotally.session import shared_root
+from geotally.session import job_folder
+from geotally.sources.tables import saved
 
 _SLACK = 1e-12
-_LEVELS_PER_CHECKPOINT = 1
+#: A level's join has at least this many keys; levels with fewer cells are copied under salts.
+_JOIN_KEYS = 1024
 
 
 def _finite_xy(df: DataFrame) -> DataFrame:
@@ -43,10 +39,10 @@ def _finite_xy(df: DataFrame) -> DataFrame:
 
 
 class CellTree:
-    """The cell summary of one centroid set (columns g, id, x, y)."""
+    """The cell summary of one centroid set (columns g, id, x, y), kept under ``folder``."""
 
-    def __init__(self, centroids: DataFrame):
-        shared_root(centroids.sparkSession)
+    def __init__(self, centroids: DataFrame, folder: str | None = None):
+        self.folder = folder or job_folder(centroids.sparkSession, "cell-tree")
         cents = _finite_xy(centroids.select(
             F.col("g").cast("long").alias("g"), F.col("id").cast("long").alias("id"),
             F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")))
@@ -55,9 +51,6 @@ class CellTree:
                           F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("m")).first()
         self.size = int(stats.k)
         if self.size == 0:
-            self.levels, self.side, self.margin = 0, 1.0, 0.0
-            self.base = cents.withColumn("cx", F.lit(0).cast("long")).withColumn("cy", F.lit(0).cast("long"))
-            self.cells = None
             return
         extent = max(stats.x1 - stats.x0, stats.y1 - stats.y0)
         extent = extent if extent > 0 else max(float(stats.m), 1.0)
@@ -72,9 +65,19 @@ class CellTree:
                  .select("g", "level", F.call_function("shiftright", F.col("cx"), F.col("level")).alias("cx"),
                          F.call_function("shiftright", F.col("cy"), F.col("level")).alias("cy"), "c")
                  .groupBy("g", "level", "cx", "cy").agg(F.min("c").alias("rep")))
-        self.cells = cells.checkpoint()
+        self.cells = saved(cells, f"{self.folder}/cells")
+        counts = self.cells.groupBy("level").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("g").alias("groups")).collect()
+        self.salts = {r.level: math.ceil(_JOIN_KEYS / r.n) for r in counts}
+        self.salts[self.levels + 1] = math.ceil(_JOIN_KEYS / max(r.groups for r in counts))
 
-    def _bounds(self, pairs: DataFrame, level: int) -> DataFrame:
+    def _salted(self, cells: DataFrame, level: int) -> DataFrame:
+        return cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts[level] - 1))))
+
+    def _salt(self, level: int) -> Column:
+        return F.pmod(F.xxhash64("x", "y"), F.lit(self.salts[level])).cast("int")
+
+    def _within_bounds(self, pairs: DataFrame, level: int) -> DataFrame:
+        """The (point, cell) pairs of one level that may hold the point's nearest centroid."""
         side = self.side * 2.0 ** level
         lo_x = F.col("cx").cast("double") * F.lit(side) - F.lit(self.margin)
         hi_x = (F.col("cx") + 1).cast("double") * F.lit(side) + F.lit(self.margin)
@@ -83,101 +86,56 @@ class CellTree:
         gap_x = F.greatest(lo_x - F.col("x"), F.col("x") - hi_x, F.lit(0.0))
         gap_y = F.greatest(lo_y - F.col("y"), F.col("y") - hi_y, F.lit(0.0))
         rx, ry = F.col("rep.x") - F.col("x"), F.col("rep.y") - F.col("y")
-        with_bounds = pairs.withColumn("lb", F.sqrt(gap_x * gap_x + gap_y * gap_y)) \
-            .withColumn("ub", F.sqrt(rx * rx + ry * ry))
-        bound = F.min("ub").over(Window.partitionBy("g", "x", "y"))
-        kept = with_bounds.withColumn("bound", bound).filter(
-            F.col("lb") <= F.col("bound") * F.lit(1.0 + _SLACK))
-        return kept.drop("lb", "ub", "bound")
+        bound = F.min(F.sqrt(rx * rx + ry * ry)).over(Window.partitionBy("g", "x", "y"))
+        return (pairs.withColumn("bound", bound)
+                .filter(F.sqrt(gap_x * gap_x + gap_y * gap_y) <= F.col("bound") * F.lit(1.0 + _SLACK))
+                .select("g", "x", "y", "w", "cx", "cy"))
 
     def nearest(self, positions: DataFrame) -> DataFrame:
         """For distinct finite positions (g, x, y, w): g, x, y, w, id, distance.
 
         Positions without any centroid in their group are left out.
         """
-        if self.cells is None:
+        if self.size == 0:
             return positions.select("g", "x", "y", "w", F.lit(None).cast("long").alias("id"),
                                     F.lit(None).cast("double").alias("distance")).limit(0)
+        walk = job_folder(positions.sparkSession, "cell-walk")
         top = self.cells.filter(F.col("level") == self.levels).select("g", "cx", "cy", "rep")
-        pairs = positions.join(top, "g")
+        pairs = saved(positions.withColumn("salt", self._salt(self.levels + 1))
+                      .join(self._salted(top, self.levels + 1), ["g", "salt"]).drop("salt"), f"{walk}/{self.levels}")
         for level in range(self.levels, 0, -1):
-            pairs = self._bounds(pairs, level)
             children = self.cells.filter(F.col("level") == level - 1).select(
-                "g", F.shiftright("cx", 1).alias("pcx"), F.shiftright("cy", 1).alias("pcy"),
-                F.col("cx").alias("ccx"), F.col("cy").alias("ccy"), F.col("rep").alias("crep"))
-            pairs = (pairs.join(children, (pairs.g == children.g) & (pairs.cx == children.pcx)
-                                & (pairs.cy == children.pcy))
-                     .select(pairs.g, "x", "y", "w", F.col("ccx").alias("cx"), F.col("ccy").alias("cy"),
-                             F.col("crep").alias("rep")))
-            if level % _LEVELS_PER_CHECKPOINT == 0:
-                # Cut the lineage so that the plan stays small however deep the tree is.
-                pairs = pairs.checkpoint()
-        pairs = self._bounds(pairs, 0).select("g", "x", "y", "w", "cx", "cy")
+                "g", F.shiftright("cx", 1).alias("px"), F.shiftright("cy", 1).alias("py"), "cx", "cy", "rep")
+            kept = self._within_bounds(pairs, level).withColumnsRenamed({"cx": "px", "cy": "py"})
+            pairs = saved(kept.withColumn("salt", self._salt(level))
+                          .join(self._salted(children, level), ["g", "px", "py", "salt"])
+                          .select("g", "x", "y", "w", "cx", "cy", "rep"), f"{walk}/{level - 1}")
         cents = self.base.select("g", "cx", "cy", F.col("id").alias("cid"), F.col("x").alias("c_x"),
                                  F.col("y").alias("c_y"))
-        cand = pairs.join(cents, ["g", "cx", "cy"])
         dx, dy = F.col("c_x") - F.col("x"), F.col("c_y") - F.col("y")
-        cand = cand.withColumn("d", F.sqrt(dx * dx + dy * dy)).filter(is_finite(F.col("d")))
-        best = cand.groupBy("g", "x", "y", "w").agg(F.min(F.struct("d", "cid")).alias("b"))
+        near = self._within_bounds(pairs, 0).join(cents, ["g", "cx", "cy"]).withColumn("d", F.sqrt(dx * dx + dy * dy))
+        best = near.filter(is_finite(F.col("d"))).groupBy("g", "x", "y", "w").agg(F.min(F.struct("d", "cid")).alias("b"))
         return best.select("g", "x", "y", "w", F.col("b.cid").alias("id"), F.col("b.d").alias("distance"))
 
 
+def _group(group: str | None) -> Column:
+    return F.col(group).cast("long") if group else F.lit(0).cast("long")
+
+
 def positions_of(points: DataFrame, x: str, y: str, group: str | None) -> DataFrame:
     """Distinct finite positions (g, x, y) with their multiplicity w."""
-    g = F.col(group).cast("long") if group else F.lit(0).cast("long")
-    pts = points.select(g.alias("g"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    return _finite_xy(pts.filter(F.col("g").isNotNull())).groupBy("g", "x", "y").agg(
-        F.count(F.lit(1)).alias("w"))
-
-
-def round_sums(positions: DataFrame, tree: CellTree) -> DataFrame:
-    """(g, id, sum_x, sum_y, n, sse) of one assignment pass over weighted positions."""
-    near = tree.nearest(positions)
-    w = F.col("w")
-    return near.groupBy("g", "id").agg(
-        F.sum(F.col("x") * w).alias("sum_x"), F.sum(F.col("y") * w).alias("sum_y"),
-        F.sum(w).alias("n"), F.sum(F.col("distance") * F.col("distance") * w).alias("sse"))
-
-
-def fit(points: DataFrame, seeds: DataFrame, iterations: int = 10, x: str = "x", y: str = "y",
-        group: str | None = None, stop_when_stable: bool = True) -> DataFrame:
-    """k-means from ``seeds`` (g, id, x, y) without broadcasting centroids.
-
-    Every round's centroids are checkpointed to the shared checkpoint folder,
-    so the plan does not grow with the rounds and a lost executor only
-    recomputes the current round. Returns the final centroids g, id, x, y.
-    """
-    shared_root(points.sparkSession)
-    positions = positions_of(points, x, y, group).checkpoint()
-    current = seeds.select(F.col("g").cast("long").alias("g"), F.col("id").cast("long").alias("id"),
-                           F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
-    previous = None
-    for r in range(1, iterations + 1):
-        sums = round_sums(positions, CellTree(current))
-        new = sums.select("g", "id", (F.col("sum_x") / F.col("n")).alias("x"),
-                          (F.col("sum_y") / F.col("n")).alias("y")).checkpoint()
-        previous, current = current, new
-        if stop_when_stable and r >= 2 and _same(previous, current):
-            break
-    return current
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Exactly the same (g, id, x, y) rows, checked without collecting either side."""
-    cols = ["g", "id", "x", "y"]
-    return a.select(*cols).exceptAll(b.select(*cols)).limit(1).count() == 0 and \
-        b.select(*cols).exceptAll(a.select(*cols)).limit(1).count() == 0
+    pts = points.select(_group(group).alias("g"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    return _finite_xy(pts.filter(F.col("g").isNotNull())).groupBy("g", "x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
 def label(points: DataFrame, centroids: DataFrame, x: str = "x", y: str = "y",
-          group: str | None = None) -> DataFrame:
-    """Every point row with ``centroid`` (nearest id, or -1)."""
+          group: str | None = None, with_distance: bool = False) -> DataFrame:
+    """Every point row with ``centroid`` (nearest id, or -1) and optionally ``distance``."""
     near = CellTree(centroids).nearest(positions_of(points, x, y, group))
-    g = F.col(group).cast("long") if group else F.lit(0).cast("long")
-    keyed = points.withColumn("_g", g).withColumn("_x", F.col(x).cast("double")) \
+    keyed = points.withColumn("_g", _group(group)).withColumn("_x", F.col(x).cast("double")) \
         .withColumn("_y", F.col(y).cast("double"))
     found = near.select(F.col("g").alias("_g"), F.col("x").alias("_x"), F.col("y").alias("_y"),
-                        F.col("id").alias("centroid"))
+                        F.col("id").alias("_id"), F.col("distance").alias("_distance"))
     joined = keyed.join(found, ["_g", "_x", "_y"], "left")
-    return joined.withColumn("centroid", F.coalesce("centroid", F.lit(-1).cast("long"))) \
-        .drop("_g", "_x", "_y")
+    added = [F.coalesce("_id", F.lit(-1).cast("long")).alias("centroid")]
+    return joined.select(*points.columns, *added, *([F.col("_distance").alias("distance")] if with_distance else []))

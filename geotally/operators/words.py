@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.functions import text as T
+from geotally.session import job_folder
+from geotally.sources.tables import saved
 
 
 def token_rows(lines: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -47,15 +49,14 @@ def word_counts(lines: DataFrame, text: str = "text", by: list[str] | None = Non
 def count_by_word(lines: DataFrame, text: str = "text") -> DataFrame:
     """Counts per word including the empty word, as counted before the empty-word filter.
 
-    The empty word's count is the number of tokens whose word is empty,
-    computed per line as tokens minus non-empty words, so no token is
-    normalised twice.
+    A line's tokens without a word are its tokens minus its words; they are
+    counted as that many at once.
     """
-    counts = word_counts(lines, text)
-    empties = (lines.agg(F.sum(T.token_count(text) - T.word_count_of_line(text)).alias("occurences"))
-               .filter(F.col("occurences") > 0)
-               .select(F.lit("").alias("word"), F.col("occurences").cast("long")))
-    return counts.unionByName(empties)
+    words, empty = T.line_words(text), F.col("tokens") - F.size("words")
+    parts = lines.select(T.token_count(text).alias("tokens"), words.alias("words"))
+    counted = parts.select(F.when(empty > 0, empty).alias("empty"), F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
+    n = F.when(F.col("word") == "", F.coalesce("empty", F.lit(0))).otherwise(1)
+    return counted.groupBy("word").agg(F.sum(n).alias("occurences")).where("occurences > 0")
 
 
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
@@ -82,17 +83,15 @@ def top_words_per_group(counts: DataFrame, group: str, n: int = 10) -> DataFrame
 
 def vocabulary_stats(lines: DataFrame, text: str = "text") -> DataFrame:
     """One row: lines, tokens, words (non-empty), distinct_words."""
-    totals = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(T.token_count(text)), F.lit(0)).cast("long").alias("tokens"),
-        F.coalesce(F.sum(T.word_count_of_line(text)), F.lit(0)).cast("long").alias("words"),
-    )
-    distinct = word_counts(lines, text).agg(F.count(F.lit(1)).alias("distinct_words"))
-    # Two one-row aggregates folded into the report row: each side fills its own columns.
-    none = F.lit(None).cast("long")
-    both = totals.select("lines", "tokens", "words", none.alias("distinct_words")).unionByName(
-        distinct.select(none.alias("lines"), none.alias("tokens"), none.alias("words"), "distinct_words"))
-    return both.agg(*[F.max(c).alias(c) for c in ["lines", "tokens", "words", "distinct_words"]])
+    words = F.explode(F.concat(F.array(F.lit("")), F.coalesce(T.line_words(text), F.array().cast("array<string>"))))  # one empty word for each line
+    counts = lines.select(F.coalesce(T.token_count(text), F.lit(0)).alias("tokens"), words.alias("word")) \
+        .groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("word") == "", F.col("tokens"))).alias("tokens"))
+    line, of_word = F.col("word") == "", F.when(F.col("word") != "", F.col("n"))
+    return counts.agg(
+        F.coalesce(F.sum(F.when(line, F.col("n"))), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+        F.coalesce(F.sum(of_word), F.lit(0)).alias("words"),
+        F.count(of_word).alias("distinct_words"))
 
 
 def approx_distinct_words(lines: DataFrame, text: str = "text", rsd: float = 0.01) -> DataFrame:
@@ -104,11 +103,12 @@ def approx_distinct_words(lines: DataFrame, text: str = "text", rsd: float = 0.0
 def heavy_hitters(lines: DataFrame, text: str = "text", share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all non-empty words, with counts.
 
-    Counts come from the partially aggregated word count, so they are exact;
-    the share threshold is applied against the total word count.
+    The words are counted once, exactly, and the counts written; their total and
+    the words above the share are read from there.
     """
-    total = lines.agg(F.coalesce(F.sum(T.word_count_of_line(text)), F.lit(0))).first()[0]
+    spark = lines.sparkSession
+    counts = saved(word_counts(lines, text), job_folder(spark, "word-counts"))
+    total = counts.agg(F.coalesce(F.sum("occurences"), F.lit(0))).first()[0]
     # Counts are integers, so "at least share * total" is "at least its ceiling", computed exactly.
     needed = math.ceil(Decimal(str(share)) * int(total))
-    return (word_counts(lines, text).filter(F.col("occurences") >= F.lit(needed))
-            .select("word", F.col("occurences").cast("double").alias("occurences")))
+    return counts.filter(F.col("occurences") >= F.lit(needed)).select("word", F.col("occurences").cast("double").alias("occurences"))

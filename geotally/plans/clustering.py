@@ -8,9 +8,10 @@ towers with a non-null radio, repeats kept. Each job is a function of
 DataFrame, for example one read from the CSV export.
 
 With the default k (every seed) both the number of points and the number of
-centroids grow with the input; the centroid set is size-checked before it is
-broadcast (see :mod:`geotally.operators.kmeans`). Clustering per network or
-per map square keeps every point's search inside its own group.
+centroids grow with the input. Up to ``max_centroids`` centroids are broadcast;
+beyond that they stay distributed and every job gives the same result (see
+:mod:`geotally.operators.kmeans`). Clustering per network or per map square
+keeps every point's search inside its own group.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from pyspark.sql import types as T
 
 from geotally.functions.geometry import is_finite
 from geotally.operators import kmeans as KM
-from geotally.operators import partitioned as PT
 from geotally.operators import towers as TW
 from geotally.session import job_folder
 from geotally.sources.assignments import scan_assignments, write_assignments
-from geotally.sources.tables import read_table
+from geotally.sources.tables import read_table, saved
 
 # The five benchmark settings (k, rounds) used for timing.
 BENCHMARK_SETTINGS = [(500, 10), (500, 50), (500, 250), (50, 10), (250, 10)]
@@ -41,7 +41,7 @@ CENTROIDS = T.StructType([T.StructField("id", T.LongType()), T.StructField("x",
 @dataclass
 class TowerClustering:
     assignments: DataFrame     # centroid, lon, lat (lazy final pass)
-    fit: KM.FitResult | None   # set when the centroids were broadcast (at most max_centroids)
+    fit: KM.FitResult          # final centroids and number of rounds
     points: DataFrame          # lon, lat of every clustered point
     centroids: DataFrame       # id, x, y after the last round
 
@@ -57,36 +57,21 @@ def tower_points(towers: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def tower_seeds(towers: DataFrame, k: int | None = None,
-                max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> pd.DataFrame:
+                max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> KM.Centroids:
     candidates = TW.seed_candidates(towers)
     if k is not None:
         candidates = TW.seed_first_k(candidates, k)
-    return KM.collect_centroids(candidates, max_centroids)
+    return KM.within_budget(candidates, max_centroids, at_most=k)
 
 
 def cluster_tower_rows(towers: DataFrame, k: int | None = None, iterations: int = 10,
                        mnc: str | None = None, match: str = "substring",
                        stop_when_stable: bool = True, state: KM.KMeansState | None = None,
                        max_centroids: int = KM.DEFAULT_MAX_CENTROIDS, **fit_options) -> TowerClustering:
-    """Filter by network, seed at LTE towers, run the rounds, label every point.
-
-    Up to ``max_centroids`` seeds the centroids are broadcast every round;
-    beyond that the search runs as a partitioned tree walk (see
-    :mod:`geotally.operators.partitioned`), never collecting the seeds.
-    """
+    """Filter by network, seed at LTE towers, run the rounds, label every point."""
     towers = TW.filter_network(towers, mnc, match)
     points = tower_points(towers)
-    try:
-        seeds = tower_seeds(towers, k, max_centroids)
-    except KM.CentroidSetTooLarge:
-        candidates = TW.seed_candidates(towers)
-        if k is not None:
-            candidates = TW.seed_first_k(candidates, k)
-        final = PT.fit(points, candidates.withColumn("g", F.lit(0)), iterations, x="lon", y="lat",
-                       stop_when_stable=stop_when_stable)
-        labelled = PT.label(points, final, x="lon", y="lat")
-        return TowerClustering(labelled.select("centroid", "lon", "lat"), None, points,
-                               final.select("id", "x", "y"))
+    seeds = tower_seeds(towers, k, max_centroids)
     result = KM.fit(points, seeds, iterations, x="lon", y="lat", stop_when_stable=stop_when_stable,
                     state=state, max_centroids=max_centroids, **fit_options)
     labelled = KM.label(points, result.centroids, x="lon", y="lat")
@@ -95,8 +80,10 @@ def cluster_tower_rows(towers: DataFrame, k: int | None = None, iterations: int
                            centroid_frame(spark, result.centroids))
 
 
-def centroid_frame(spark: SparkSession, centroids: pd.DataFrame) -> DataFrame:
-    """The (at most k, already size-checked) final centroids as a DataFrame: id, x, y."""
+def centroid_frame(spark: SparkSession, centroids: KM.Centroids) -> DataFrame:
+    """Final centroids as a DataFrame: id, x, y."""
+    if isinstance(centroids, DataFrame):
+        return centroids.select("id", "x", "y")
     rows = centroids[["id", "x", "y"]].astype({"id": "int64", "x": "float64", "y": "float64"})
     return spark.createDataFrame(rows, CENTROIDS)
 
@@ -104,9 +91,10 @@ def centroid_frame(spark: SparkSession, centroids: pd.DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- jobs
 
 
-def cluster_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_towers(spark: SparkSession, tables_dir: str,
+                   max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Every non-LTE tower with its final cluster id: centroid, lon, lat (all seeds, 10 rounds)."""
-    return cluster_tower_rows(_towers(spark, tables_dir)).assignments
+    return cluster_tower_rows(_towers(spark, tables_dir), max_centroids=max_centroids).assignments
 
 
 def cluster_towers_exact_network(spark: SparkSession, tables_dir: str, mnc: str = "1,6,78") -> DataFrame:
@@ -124,22 +112,25 @@ def cluster_towers_k500(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_tower_rows(_towers(spark, tables_dir), k=500).assignments
 
 
-def kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kmeans_centroids(spark: SparkSession, tables_dir: str,
+                     max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """The centroids left after 10 rounds of the default tower clustering: id, x, y."""
-    return cluster_tower_rows(_towers(spark, tables_dir)).centroids
+    return cluster_tower_rows(_towers(spark, tables_dir), max_centroids=max_centroids).centroids
 
 
-def assign_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assign_points(spark: SparkSession, tables_dir: str,
+                  max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Label the later reports (tower_diffs) with clusters fitted on cell_towers."""
-    run = cluster_tower_rows(_towers(spark, tables_dir))
+    run = cluster_tower_rows(_towers(spark, tables_dir), max_centroids=max_centroids)
     later = tower_points(read_table(spark, tables_dir, "tower_diffs"))
     return KM.label(later, run.fit.centroids, x="lon", y="lat").select("centroid", "lon", "lat")
 
 
-def assign_to_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assign_to_seeds(spark: SparkSession, tables_dir: str,
+                    max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Each non-LTE tower's nearest LTE tower (zero rounds): centroid, lon, lat, distance."""
     towers = _towers(spark, tables_dir)
-    seeds = tower_seeds(towers)
+    seeds = tower_seeds(towers, max_centroids=max_centroids)
     labelled = KM.label(tower_points(towers), seeds, x="lon", y="lat", with_distance=True)
     return labelled.select("centroid", "lon", "lat", "distance")
 
@@ -169,18 +160,20 @@ def plot_cluster_members(spark: SparkSession, tables_dir: str, output: str | Non
     return members_of(scan_assignments(spark, output))
 
 
-def _final_pass(run: TowerClustering) -> pd.DataFrame:
-    return KM.assignment_summary(run.points, run.fit.centroids, x="lon", y="lat")
+def _quality(points: DataFrame, centroids: KM.Centroids) -> DataFrame:
+    """One row over the labelled points: labels (distinct ids), assigned, sse."""
+    summary = KM.assignment_summary(points, centroids, x="lon", y="lat")
+    return summary.agg(F.count_distinct("id").alias("labels"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("assigned"),
+                       F.coalesce(F.sum("sse"), F.lit(0.0)).alias("sse"))
 
 
-def kmeans_sse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kmeans_sse(spark: SparkSession, tables_dir: str,
+               max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Quality of the default clustering: clusters, assigned, unassigned, sse."""
-    run = cluster_tower_rows(_towers(spark, tables_dir))
-    summary = _final_pass(run)
-    total = run.points.count()
-    assigned = int(summary["n"].sum()) if len(summary) else 0
-    row = (len(run.fit.centroids), assigned, total - assigned, float(summary["sse"].sum()) if len(summary) else 0.0)
-    return spark.createDataFrame([row], "clusters long, assigned long, unassigned long, sse double")
+    run = cluster_tower_rows(_towers(spark, tables_dir), max_centroids=max_centroids)
+    total = F.lit(run.points.count())
+    return _quality(run.points, run.fit.centroids).select(F.lit(KM.centroid_count(run.fit.centroids)).cast("long").alias("clusters"), "assigned",
+                                (total - F.col("assigned")).cast("long").alias("unassigned"), "sse")
 
 
 def cluster_towers_sweep(spark: SparkSession, tables_dir: str,
@@ -188,130 +181,130 @@ def cluster_towers_sweep(spark: SparkSession, tables_dir: str,
                          stop_when_stable: bool = True) -> DataFrame:
     """One row per (k, rounds) setting: k, iterations, clusters, assigned, unassigned, sse."""
     towers = _towers(spark, tables_dir)
+    points = tower_points(towers).persist()  # shared by all settings
+    total = points.count()
     rows = []
     for k, rounds in settings or BENCHMARK_SETTINGS:
-        run = cluster_tower_rows(towers, k=k, iterations=rounds, stop_when_stable=stop_when_stable)
-        summary = _final_pass(run)
-        total = run.points.count()
-        assigned = int(summary["n"].sum()) if len(summary) else 0
-        clusters = int(summary["id"].nunique()) if len(summary) else 0
-        rows.append((k, rounds, clusters, assigned, total - assigned,
-                     float(summary["sse"].sum()) if len(summary) else 0.0))
+        fit = KM.fit(points, tower_seeds(towers, k), rounds, x="lon", y="lat", stop_when_stable=stop_when_stable)
+        q = _quality(points, fit.centroids).first()
+        rows.append((k, rounds, q.labels, q.assigned, total - q.assigned, q.sse))
+    points.unpersist()
     return spark.createDataFrame(
         rows, "k long, iterations long, clusters long, assigned long, unassigned long, sse double")
 
 
-def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, tables_dir: str,
+                    max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Per final centroid: n, x, y, bounding box of its points and their squared error."""
-    run = cluster_tower_rows(_towers(spark, tables_dir))
+    run = cluster_tower_rows(_towers(spark, tables_dir), max_centroids=max_centroids)
     labelled = KM.label(run.points, run.fit.centroids, x="lon", y="lat", with_distance=True)
     stats = labelled.filter(F.col("centroid") >= 0).groupBy("centroid").agg(
         F.count(F.lit(1)).alias("n"), F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
         F.sum(F.col("distance") * F.col("distance")).alias("sse"))
     cents = centroid_frame(spark, run.fit.centroids).withColumnRenamed("id", "centroid")
-    out = cents.join(F.broadcast(stats) if len(run.fit.centroids) < 100_000 else stats, "centroid", "left")
+    out = cents.join(stats, "centroid", "left")
     return out.select("centroid", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "x", "y",
                       "min_lon", "max_lon", "min_lat", "max_lat",
                       F.coalesce("sse", F.lit(0.0)).alias("sse"))
 
 
-def kmeans_round_trace(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
+def kmeans_round_trace(spark: SparkSession, tables_dir: str, iterations: int = 10,
+                       max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Every round's centroids: round, id, n (points that produced it), x, y."""
     state = KM.KMeansState(spark, job_folder(spark, "kmeans-trace"))
-    cluster_tower_rows(_towers(spark, tables_dir), iterations=iterations, stop_when_stable=False, state=state)
+    cluster_tower_rows(_towers(spark, tables_dir), iterations=iterations, stop_when_stable=False, state=state,
+                       max_centroids=max_centroids)
     return state.history().select("round", "id", F.col("n").cast("long").alias("n"), "x", "y")
 
 
-def kmeans_until_stable(spark: SparkSession, tables_dir: str, max_rounds: int = 250) -> DataFrame:
+def kmeans_until_stable(spark: SparkSession, tables_dir: str, max_rounds: int = 250,
+                        max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Run rounds until no point changes cluster (at most ``max_rounds``): id, x, y, rounds."""
-    run = cluster_tower_rows(_towers(spark, tables_dir), iterations=max_rounds, stop_when_stable=True)
+    run = cluster_tower_rows(_towers(spark, tables_dir), iterations=max_rounds, stop_when_stable=True,
+                             max_centroids=max_centroids)
     rounds = run.fit.stable_round or run.fit.rounds
     return centroid_frame(spark, run.fit.centroids).withColumn("rounds", F.lit(rounds).cast("long"))
 
 
 def kmeans_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                  iterations: int = 10, stop_after: int = 4) -> DataFrame:
+                  iterations: int = 10, stop_after: int = 4,
+                  max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Fit with state saved every round, stop after ``stop_after`` rounds, then
     resume from the saved state alone and finish: final id, x, y."""
     path = state_dir or job_folder(spark, "kmeans-resume")
     towers = _towers(spark, tables_dir)
-    cluster_tower_rows(towers, iterations=iterations, state=KM.KMeansState(spark, path), stop_after=stop_after)
-    resumed = cluster_tower_rows(towers, iterations=iterations, state=KM.KMeansState(spark, path))
+    cluster_tower_rows(towers, iterations=iterations, state=KM.KMeansState(spark, path), stop_after=stop_after,
+                       max_centroids=max_centroids)
+    resumed = cluster_tower_rows(towers, iterations=iterations, state=KM.KMeansState(spark, path),
+                                 max_centroids=max_centroids)
     return centroid_frame(spark, resumed.fit.centroids)
 
 
 def mini_batch_kmeans(spark: SparkSession, tables_dir: str, rounds: int = 10, fraction: float = 0.1,
-                      seed: int = 17) -> DataFrame:
+                      seed: int = 17, max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Approximate tower clustering: every round moves the centroids using a
-    random tenth of the points only, then every point is labelled with the
-    final centroids: centroid, lon, lat."""
+    random tenth of the points only, drawn by a hash of the whole tower row, then
+    every point is labelled with the final centroids: centroid, lon, lat."""
     towers = _towers(spark, tables_dir)
-    points = tower_points(towers)
-    centroids = KM.fit_mini_batch(points, tower_seeds(towers), rounds, fraction, seed, x="lon", y="lat")
-    return KM.label(points, centroids, x="lon", y="lat").select("centroid", "lon", "lat")
+    drawn = tower_points(towers.withColumn("draw", F.xxhash64(*towers.columns)), keep=["draw"])
+    centroids = KM.fit_mini_batch(drawn, TW.seed_candidates(towers), rounds, fraction, seed, x="lon", y="lat", draw="draw",
+                                  max_centroids=max_centroids)
+    return KM.label(tower_points(towers), KM.within_budget(centroids, max_centroids), x="lon", y="lat").select("centroid", "lon", "lat")
 
 
 def sampled_kmeans(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 17,
-                   iterations: int = 10) -> DataFrame:
+                   iterations: int = 10, max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Fit on a random sample of the points (all seeds), then label every
     point with the fitted centroids: centroid, lon, lat."""
     towers = _towers(spark, tables_dir)
     points = tower_points(towers)
     sample = points.sample(withReplacement=False, fraction=fraction, seed=seed)
-    result = KM.fit(sample, tower_seeds(towers), iterations, x="lon", y="lat")
+    result = KM.fit(sample, tower_seeds(towers, max_centroids=max_centroids), iterations, x="lon", y="lat",
+                    max_centroids=max_centroids)
     return KM.label(points, result.centroids, x="lon", y="lat").select("centroid", "lon", "lat")
 
 
 # ------------------------------------------------------- clustering by group
 
 
-def _group_codes(spark: SparkSession, seeds: pd.DataFrame, keys: list[str]):
-    """Dense group codes for the seed groups, and the same mapping as a small DataFrame."""
-    groups = seeds[keys].drop_duplicates().sort_values(keys).reset_index(drop=True)
-    groups["g"] = range(len(groups))
-    seeds = seeds.merge(groups, on=keys, how="inner")
-    fields = [T.StructField(k, T.LongType()) for k in keys] + [T.StructField("g", T.LongType())]
-    return seeds, spark.createDataFrame(groups.astype("int64"), T.StructType(fields))
-
-
 def cluster_by_group(towers: DataFrame, keys: list[str], iterations: int = 10,
                      max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Cluster the rows of every group (given by ``keys`` columns) on their own.
 
-    All groups run in the same rounds: the broadcast carries every group's
-    centroids and each point is compared only with its own group's, so a
-    huge group is spread over all tasks like any other rows.
+    All groups run in the same rounds and each point is compared only with its
+    own group's centroids, so a huge group is spread over all tasks like any
+    other rows. Groups are numbered in a small table; towers of a group without
+    seeds get -1.
     """
     spark = towers.sparkSession
     has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     cand = TW.seed_candidates(towers.filter(has_keys), keep=keys)
-    raw = cand.select(*keys, "id", "x", "y").limit(max_centroids + 1).toPandas()
-    if len(raw) > max_centroids:
-        raise KM.CentroidSetTooLarge(f"more than {max_centroids} centroids")
-    seeds, codes = _group_codes(spark, raw, keys)
-    points = tower_points(towers, keep=keys)
-    coded = points.join(F.broadcast(codes), on=keys, how="left")
-    result = KM.fit(coded, seeds[["g", "id", "x", "y"]], iterations, x="lon", y="lat", group="g",
-                    max_centroids=max_centroids)
+    codes = saved(cand.select(*keys).distinct().withColumn("g", F.monotonically_increasing_id()), job_folder(spark, "groups"))
+    seeds = KM.within_budget(cand.join(codes, keys).select("g", "id", "x", "y"), max_centroids)
+    coded = tower_points(towers, keep=keys).join(codes, on=keys, how="left")
+    result = KM.fit(coded, seeds, iterations, x="lon", y="lat", group="g", max_centroids=max_centroids)
     labelled = KM.label(coded, result.centroids, x="lon", y="lat", group="g")
     return labelled.select(*keys, "centroid", "lon", "lat")
 
 
-def cluster_towers_per_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_towers_per_network(spark: SparkSession, tables_dir: str,
+                               max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Each (mcc, net) clustered on its own towers: mcc, net, centroid, lon, lat."""
     towers = _towers(spark, tables_dir).filter(F.col("net").isNotNull())
-    return cluster_by_group(towers, ["mcc", "net"])
+    return cluster_by_group(towers, ["mcc", "net"], max_centroids=max_centroids)
 
 
-def cluster_grid_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_grid_partitioned(spark: SparkSession, tables_dir: str,
+                             max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Each 1-degree square clustered on its own towers: gx, gy, centroid, lon, lat."""
     lon, lat = F.col("lon").cast("double"), F.col("lat").cast("double")
     located = is_finite(lon) & is_finite(lat)
     towers = _towers(spark, tables_dir).select(
         "*", F.when(located, F.floor(lon)).cast("long").alias("gx"),
         F.when(located, F.floor(lat)).cast("long").alias("gy"))
-    seeded = cluster_by_group(towers.filter(F.col("gx").isNotNull()), ["gx", "gy"])
+    seeded = cluster_by_group(towers.filter(F.col("gx").isNotNull()), ["gx", "gy"],
+                              max_centroids=max_centroids)
     unplaced = tower_points(towers.filter(F.col("gx").isNull()), keep=["gx", "gy"]).select(
         "gx", "gy", F.lit(-1).cast("long").alias("centroid"), "lon", "lat")
     return seeded.unionByName(unplaced)

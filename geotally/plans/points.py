@@ -23,14 +23,14 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
 
 
-def _centers(spark: SparkSession, tables_dir: str, max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> pd.DataFrame:
-    return KM.collect_centroids(read_table(spark, tables_dir, "centers"), max_centroids)
+def _centers(spark: SparkSession, tables_dir: str, max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> KM.Centroids:
+    return KM.within_budget(read_table(spark, tables_dir, "centers"), max_centroids)
 
 
 def cluster_point_rows(points: DataFrame, centroids: DataFrame, iterations: int = 10,
                        stop_when_stable: bool = True) -> DataFrame:
     """Run the rounds from ``centroids`` and label every point: centroid, x, y."""
-    seeds = KM.collect_centroids(centroids)
+    seeds = KM.within_budget(centroids)
     pts = points.select(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
     result = KM.fit(pts, seeds, iterations, stop_when_stable=stop_when_stable)
     return KM.label(pts, result.centroids).select("centroid", "x", "y")
@@ -61,20 +61,24 @@ def centroid_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sums.select("id", (F.col("sum_x") / F.col("n")).alias("x"), (F.col("sum_y") / F.col("n")).alias("y"))
 
 
+def _error(sums: KM.Centroids) -> float:
+    total = sums["sse"].sum() if isinstance(sums, pd.DataFrame) else sums.agg(F.sum("sse")).first()[0]
+    return float(total or 0.0)
+
+
 def cluster_points_sse(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
     """For rounds 0..iterations: round, clusters (centroids after it) and sse of the points."""
     points = _points(spark, tables_dir)
     seeds = _centers(spark, tables_dir)
-    sizes = {0: len(seeds)}
+    sizes = {0: KM.centroid_count(seeds)}
     errors = {}
 
-    def record(r: int, new: pd.DataFrame) -> None:
-        errors[r - 1] = float(new["sse"].sum())   # round r assigned against round r - 1's centroids
-        sizes[r] = len(new)
+    def record(r: int, new: KM.Centroids) -> None:
+        errors[r - 1] = _error(new)   # round r assigned against round r - 1's centroids
+        sizes[r] = KM.centroid_count(new)
 
     result = KM.fit(points, seeds, iterations, stop_when_stable=False, on_round=record)
-    final = KM.assignment_summary(points, result.centroids)
-    errors[iterations] = float(final["sse"].sum()) if len(final) else 0.0
+    errors[iterations] = _error(KM.assignment_summary(points, result.centroids))
     rows = [(r, sizes[r], errors[r]) for r in range(iterations + 1)]
     return spark.createDataFrame(rows, "round long, clusters long, sse double")
 

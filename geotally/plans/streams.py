@@ -1,7 +1,6 @@
 """Streaming versions of the counting, labelling and merge jobs over the tables.
 
-Each function reads its table as a stream of files (a few files per
-micro-batch), runs the job until everything available is processed and
+Each function reads its table as a stream of files (``files_per_batch`` at a time, or all that are there), runs the job until everything available is processed and
 returns the result table. Work folders (checkpoint, result table) default to
 a new folder under the session's shared root; pass the same ``work`` folder
 again to resume a stopped job.
@@ -23,7 +22,7 @@ from geotally.streaming.tables import KeyedTable, run_to_end
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, work: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Word counts over text_lines read as a stream: word, occurences."""
     work = work or job_folder(spark, "stream-word-count")
     lines = read_table_stream(spark, tables_dir, "text_lines", files_per_batch).select("text")
@@ -32,7 +31,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, work: str | None
 
 
 def streaming_daily_reports(spark: SparkSession, tables_dir: str, work: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Tower reports per UTC day and radio over cell_towers read as a stream."""
     work = work or job_folder(spark, "stream-daily-reports")
     towers = read_table_stream(spark, tables_dir, "cell_towers", files_per_batch)
@@ -41,17 +40,17 @@ def streaming_daily_reports(spark: SparkSession, tables_dir: str, work: str | No
 
 
 def streaming_assign_points(spark: SparkSession, tables_dir: str, work: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Points read as a stream, each labelled with its nearest fixed centre."""
     work = work or job_folder(spark, "stream-assign-points")
-    centres = KM.collect_centroids(read_table(spark, tables_dir, "centers"))
+    centres = KM.within_budget(read_table(spark, tables_dir, "centers"))
     points = read_table_stream(spark, tables_dir, "points", files_per_batch)
     run_to_end(J.start_assign_points(points, centres, f"{work}/labels", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/labels")
 
 
 def streaming_upsert_towers(spark: SparkSession, tables_dir: str, work: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """A tower table that starts as cell_towers and takes tower_diffs as a stream."""
     work = work or job_folder(spark, "stream-upsert-towers")
     table = TowerTable(spark, f"{work}/towers")
@@ -63,7 +62,7 @@ def streaming_upsert_towers(spark: SparkSession, tables_dir: str, work: str | No
 
 
 def streaming_kmeans(spark: SparkSession, tables_dir: str, work: str | None = None,
-                     files_per_batch: int = 1, decay: float = 1.0) -> DataFrame:
+                     files_per_batch: int | None = None, decay: float = 1.0) -> DataFrame:
     """Centroids fitted on cell_towers, then moved by tower_diffs as they arrive.
 
     Returns id, x, y, weight of every centroid after the last micro-batch.
@@ -72,7 +71,7 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str, work: str | None = No
     state = J.StreamingCentroids(spark, f"{work}/centroids")
     if not state.exists():
         fitted = cluster_tower_rows(read_table(spark, tables_dir, "cell_towers")).fit.centroids
-        state.start(fitted)
+        state.start(fitted if isinstance(fitted, DataFrame) else spark.createDataFrame(fitted))
     points = tower_points(read_table_stream(spark, tables_dir, "tower_diffs", files_per_batch))
     run_to_end(J.start_streaming_kmeans(points, state, f"{work}/checkpoint", decay=decay))
     return state.read().select("id", "x", "y", "weight")

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from geotally.functions.formatting import two_decimals
 from geotally.operators import towers as TW
 from geotally.operators.merge import TowerTable
-from geotally.schemas import TOWER_COLUMNS
+from geotally.schemas import TOWER, TOWER_COLUMNS
 from geotally.session import job_folder
 from geotally.sources.tables import read_table
 from geotally.sources.towers import scan_towers, write_towers
@@ -128,20 +129,25 @@ def approx_tower_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 def quarantine_towers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Split towers into a clean table and a quarantine table with a reason.
 
-    One pass writes both: ``<output>/status=clean`` and
-    ``<output>/status=quarantine`` are separate Parquet tables. Returns the
-    quarantined rows (14 columns and reason).
+    One pass writes both, as partitions ``status=clean`` and ``status=quarantine``
+    of one Parquet table. Returns the quarantined rows (14 columns and reason).
     """
     output = output or job_folder(spark, "quarantine")
     towers = _towers(spark, tables_dir).withColumn("reason", TW.quarantine_reason())
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     towers.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(output)
-    return spark.read.parquet(f"{output}/status=quarantine").select(*TOWER_COLUMNS, "reason")
+    return _with_status(spark, output, "quarantine").select(*TOWER_COLUMNS, "reason")
+
+
+def _with_status(spark: SparkSession, output: str, status: str) -> DataFrame:
+    """One side of the split; the schema is given, as a side without rows has no files."""
+    schema = StructType([*TOWER.fields, StructField("reason", StringType()), StructField("status", StringType())])
+    return spark.read.schema(schema).parquet(output).where(F.col("status") == status)
 
 
 def clean_towers(spark: SparkSession, quarantine_output: str) -> DataFrame:
     """The clean table written by :func:`quarantine_towers`."""
-    return spark.read.parquet(f"{quarantine_output}/status=clean").select(*TOWER_COLUMNS)
+    return _with_status(spark, quarantine_output, "clean").select(*TOWER_COLUMNS)
 
 
 def dedup_towers(spark: SparkSession, tables_dir: str) -> DataFrame:

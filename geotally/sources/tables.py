@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def saved(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet at a new path and read them back, which ends their lineage."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file as
     a glob matching only that file (a stream's base path must be a folder)."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotally.schemas import TOWER, TOWER_COLUMNS
 
@@ -18,15 +19,17 @@ _CSV_TEXT = {
 def scan_towers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read tower CSV files: the first line of each file is skipped, fields
     bind by position to 14 typed columns (radio text, lon/lat 32-bit float,
-    the rest 64-bit integers). An empty field is null. A non-numeric value in
-    a numeric column that the query reads fails the job (FAILFAST).
+    the rest 64-bit integers). An empty field is null. A row with a non-numeric
+    value in a numeric column or with too few fields fails the job.
     """
+    # Spark only checks the fields a query reads, so the filter, true for every row, reads them all.
+    every = F.length(F.concat_ws(",", *[F.col(c).cast("string") for c in TOWER_COLUMNS])) >= 0
     return (spark.read.schema(TOWER)
             .option("header", True)
             .option("enforceSchema", True)
             .option("mode", "FAILFAST")
             .options(**_CSV_TEXT)
-            .csv(path))
+            .csv(path).where(every))
 
 
 def write_towers(towers: DataFrame, path: str) -> None:

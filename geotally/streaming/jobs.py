@@ -4,14 +4,13 @@ Every job keeps its progress and state in a checkpoint folder on shared
 storage, so a stopped job restarted with the same folder neither loses nor
 double-counts input. Running aggregates live in Spark's state store (no
 watermark: late rows still count); after every micro-batch the changed rows
-are merged into a snapshot table that readers can query. By default a job
+are merged into a table of key buckets that readers can query. By default a job
 processes what is available and stops (``availableNow``); pass
 ``trigger={"processingTime": "1 minute"}`` to keep it running.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,20 @@ from geotally.streaming.tables import KeyedTable
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _upsert(table):
+    """A batch function that merges each micro-batch into ``table``. The batch is
+    kept while the table uses it twice, so its stateful steps run once."""
+
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        kept = batch.persist()
+        try:
+            table.upsert(kept)
+        finally:
+            kept.unpersist()
+
+    return merge
+
+
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None):
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
 
@@ -37,7 +50,7 @@ def start_word_count(lines: DataFrame, table_path: str, checkpoint: str, trigger
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurences"))
     table = KeyedTable(spark, table_path, ["word"])
     return (_writer(counts, checkpoint, trigger).outputMode("update")
-            .foreachBatch(lambda batch, _epoch: table.upsert(batch)).start())
+            .foreachBatch(_upsert(table)).start())
 
 
 def daily_report_counts(towers: DataFrame) -> DataFrame:
@@ -50,10 +63,10 @@ def start_daily_reports(towers: DataFrame, table_path: str, checkpoint: str, tri
     """Running (day, radio, reports) of a stream of tower rows; late rows count."""
     table = KeyedTable(towers.sparkSession, table_path, ["day", "radio"])
     return (_writer(daily_report_counts(towers), checkpoint, trigger).outputMode("update")
-            .foreachBatch(lambda batch, _epoch: table.upsert(batch)).start())
+            .foreachBatch(_upsert(table)).start())
 
 
-def start_assign_points(points: DataFrame, centroids: pd.DataFrame, output: str, checkpoint: str,
+def start_assign_points(points: DataFrame, centroids: KM.Centroids, output: str, checkpoint: str,
                         trigger: dict | None = None):
     """Label every arriving point with its nearest fixed centroid and append
     (x, y, centroid, distance) to Parquet files at ``output``. The file sink
@@ -66,7 +79,7 @@ def start_assign_points(points: DataFrame, centroids: pd.DataFrame, output: str,
 def start_upsert_towers(reports: DataFrame, table: TowerTable, checkpoint: str, trigger: dict | None = None):
     """Merge every micro-batch of tower reports into the tower table."""
     return (_writer(reports, checkpoint, trigger)
-            .foreachBatch(lambda batch, _epoch: table.upsert(batch)).start())
+            .foreachBatch(_upsert(table)).start())
 
 
 class StreamingCentroids(SnapshotTable):
@@ -76,27 +89,19 @@ class StreamingCentroids(SnapshotTable):
     is the starting fit), so a replayed micro-batch is recognised and skipped.
     """
 
-    def start(self, centroids: pd.DataFrame) -> None:
+    def start(self, centroids: DataFrame) -> None:
+        """Begin with fitted centroids (g, id, x, y, n), weighted with their points."""
         if not self.exists():
-            rows = centroids[["g", "id", "x", "y"]].assign(weight=centroids["n"].astype("float64"))
-            self.replace(self.spark.createDataFrame(rows.astype({"g": "int64", "id": "int64"})))
+            self.replace(centroids.select("g", "id", "x", "y", F.col("n").cast("double").alias("weight")))
 
     def apply(self, batch: DataFrame, epoch: int, decay: float, x: str, y: str) -> None:
         if (self.current_version() or 0) >= epoch + 2:
             return
-        current = self.read().toPandas()
-        sums = KM.assignment_summary(batch, current, x=x, y=y)
-        merged = current.merge(sums[["g", "id", "sum_x", "sum_y", "n"]], on=["g", "id"], how="left").fillna(
-            {"sum_x": 0.0, "sum_y": 0.0, "n": 0})
-        old = merged["weight"] * decay
-        weight = old + merged["n"]
-        moved = merged["n"] > 0
-        merged.loc[moved, "x"] = (merged["x"] * old + merged["sum_x"])[moved] / weight[moved]
-        merged.loc[moved, "y"] = (merged["y"] * old + merged["sum_y"])[moved] / weight[moved]
-        merged["weight"] = weight
-        rows = merged[["g", "id", "x", "y", "weight"]].astype({"g": "int64", "id": "int64"})
-        v = epoch + 2
-        self.spark.createDataFrame(rows).write.mode("overwrite").parquet(self.version_path(v))
+        current = self.read()
+        sums, bc = KM.round_sums(batch, KM.within_budget(current), x=x, y=y)
+        KM.pulled(current, sums, decay).write.mode("overwrite").parquet(self.version_path(epoch + 2))
+        if bc is not None:
+            bc.destroy()
 
 
 def start_streaming_kmeans(points: DataFrame, centroids: StreamingCentroids, checkpoint: str,
@@ -105,8 +110,7 @@ def start_streaming_kmeans(points: DataFrame, centroids: StreamingCentroids, che
 
     Each centroid becomes the weighted mean of its old position (weight
     decayed by ``decay``) and the batch points nearest to it; with decay 1 it
-    is the running mean of every point it ever attracted. At most k
-    centroids pass through the driver per batch, as in a k-means round.
+    is the running mean of every point it ever attracted.
     """
     return (_writer(points, checkpoint, trigger)
             .foreachBatch(lambda batch, epoch: centroids.apply(batch, epoch, decay, x, y)).start())

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from geotally.operators import kmeans as KM
+from geotally.operators import towers as TW
 from geotally.operators.nearest import CentroidTable
 from geotally.plans import clustering as C
 from geotally.plans import points as PP
@@ -173,7 +174,7 @@ def test_demo_set_settles_in_five_rounds(spark):
     assert result.stable_round == 6
     labels = [r.centroid for r in KM.label(points, result.centroids).collect()]
     assert labels == [1, 4, 2, 3] * 10
-    sse = KM.assignment_summary(points, result.centroids)["sse"].sum()
+    sse = KM.assignment_summary(points, result.centroids).toPandas()["sse"].sum()
     assert round(float(sse), 5) == 5326.02666
 
 
@@ -332,15 +333,40 @@ def test_round_plan_has_no_cross_join_and_no_point_shuffle(spark):
     assert "MapInArrow" in plan and "HashAggregate" in plan, plan
 
 
-def test_partitioned_search_equals_brute_force_beyond_the_broadcast_budget(spark):
-    # A budget of 10 centroids forces the tree walk over distributed centroids.
+def test_distributed_centroids_give_the_same_clustering(spark):
+    # A budget of 10 centroids keeps every set distributed, for all ten rounds.
+    d = tables_dir("sf0.001")
+    run = C.cluster_tower_rows(spark.read.parquet(f"{d}/cell_towers.parquet"), max_centroids=10)
+    assert KM.centroid_count(run.fit.centroids) > 10
+    assert_same_rows(run.assignments, C.cluster_towers(spark, d))
+    assert_same_rows(run.centroids, C.kmeans_centroids(spark, d))
+
+
+@pytest.mark.parametrize("job", [
+    C.assign_to_seeds, C.kmeans_sse, C.cluster_summary, C.cluster_towers_per_network, C.mini_batch_kmeans])
+def test_jobs_give_the_same_result_beyond_the_broadcast_budget(spark, scratch, job):
+    towers = spark.read.parquet(f"{tables_dir('sf0.001')}/cell_towers.parquet").where("lon between 5 and 15")
+    towers.write.parquet(f"{scratch}/cell_towers.parquet")
+    options = {"rounds": 2} if job is C.mini_batch_kmeans else {}
+    assert_same_rows(job(spark, scratch, max_centroids=3, **options), job(spark, scratch, **options))
+
+
+def test_positions_at_one_place_are_dealt_over_many_keys_at_every_level(spark):
+    from geotally.operators import partitioned as PT
+    cents = spark.range(200).selectExpr("0L g", "id", "double(id % 14) x", "double(id div 14) y")
+    tree = PT.CellTree(cents)
+    cells = {r.level: r["count"] for r in tree.cells.groupBy("level").count().collect()}
+    assert all(tree.salts[level] * n >= 1024 for level, n in cells.items())
+    assert tree.salts[tree.levels + 1] == 1024
+
+
+def test_mini_batches_depend_only_on_the_rows(spark):
     d = tables_dir("sf0.001")
     towers = spark.read.parquet(f"{d}/cell_towers.parquet")
-    run = C.cluster_tower_rows(towers, iterations=3, max_centroids=10)
-    assert run.fit is None
-    assert_same_rows(run.assignments, sql_frame(d, C.unrolled_kmeans_sql(C.TOWER_POINTS_SQL, C.TOWER_SEEDS_SQL, 3)))
-    assert_same_rows(run.centroids, sql_frame(d, C.unrolled_kmeans_sql(
-        C.TOWER_POINTS_SQL, C.TOWER_SEEDS_SQL, 3, output="centroids")))
+    points = C.tower_points(towers.withColumn("draw", F.xxhash64(*towers.columns)), keep=["draw"])
+    seeds = TW.seed_candidates(towers)
+    two, nine = (KM.fit_mini_batch(points.repartition(n), seeds, 3, x="lon", y="lat", draw="draw") for n in (2, 9))
+    assert_same_rows(two, nine)
 
 
 def test_partitioned_search_handles_ties_nan_and_empty_groups(spark):

@@ -52,7 +52,7 @@ def test_daily_reports_match_batch(spark):
 def test_assign_points_restart_adds_no_duplicates(spark, scratch):
     d = tables_dir("sf0.001")
     points = spark.read.parquet(f"{d}/points.parquet")
-    centres = KM.collect_centroids(spark.read.parquet(f"{d}/centers.parquet"))
+    centres = KM.within_budget(spark.read.parquet(f"{d}/centers.parquet"))
     src, work = f"{scratch}/in", f"{scratch}/work"
     landing(spark, points, src, 4)
     for _ in range(2):
@@ -86,7 +86,7 @@ def test_streaming_kmeans_one_batch_is_a_weighted_mean(spark):
     got = S.streaming_kmeans(spark, d).toPandas().set_index("id").sort_index()
     start = C.cluster_tower_rows(spark.read.parquet(f"{d}/cell_towers.parquet")).fit.centroids
     later = C.tower_points(spark.read.parquet(f"{d}/tower_diffs.parquet"))
-    sums = KM.assignment_summary(later, start, x="lon", y="lat").set_index("id")
+    sums = KM.assignment_summary(later, start, x="lon", y="lat").toPandas().set_index("id")
     base = start.set_index("id").sort_index()
     n = sums["n"].reindex(base.index).fillna(0)
     sx = sums["sum_x"].reindex(base.index).fillna(0.0)
