@@ -6,6 +6,12 @@ then two matching lines must share a token among the first quarter of each, at
 positions and with lengths that still allow the similarity. Only such pairs are
 compared in full. Tasks cut and hash the lines in Arrow batches; grouping and
 joining are Spark's.
+
+A line goes as soon as one earlier line matches it, so a first pass compares each
+line only with the earliest line it shares most tokens with. That settles nearly
+all members of a group of near copies. The second pass compares the lines left
+over with every earlier line they share a token with, so no match is missed and
+no group is expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -14,19 +20,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotally.llm.text import Words, grouped, mix, shingles, utf8, words
 from geotally.session import job_folder
-from geotally.sources.tables import read_table
+from geotally.sources.tables import read_table, saved
 
 PERCENT = 75
 SHINGLE_WORDS = 5
 #: Token counts are kept in this many slots by hash, so the order needs a table of fixed size.
 RARITY_SLOTS = 1 << 16
-#: Lines to compare in full are looked up by a broadcast list up to this number (16 MB), beyond it by a join.
-LISTED_LINES = 2_000_000
+#: A line's place in the corpus is its document id times this number plus its line number.
+SPAN = 1 << 31
 
 _FACTOR = 0xD6E8FEB86659FD93
 
@@ -93,7 +99,8 @@ def _rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _first_tokens(docs: DataFrame) -> DataFrame:
-    """The tokens by which lines can meet: ``(t, key, n, at)`` with the number of tokens and the place in their order."""
+    """The tokens by which lines can meet: ``(t, key, n, at, id)`` with the number of tokens, the token's place in
+    their order and the document."""
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,57 +118,81 @@ def _first_tokens(docs: DataFrame) -> DataFrame:
             place = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)), pa.array(np.repeat(own.key[fresh], taken)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), taken)), pa.array(place.astype(np.int32))], ["t", "key", "n", "at"])
+                 pa.array(np.repeat(np.array(sizes, np.int32), taken)), pa.array(place.astype(np.int32)),
+                 group.column(0).take(pa.array(np.repeat(own.doc[fresh], taken)))], ["t", "key", "n", "at", "id"])
+
+    return docs.mapInArrow(run, "t long, key long, n int, at int, id long")
 
-    return docs.mapInArrow(run, "t long, key long, n int, at int")
 
+def _span() -> Column:
+    return F.lit(SPAN).cast("decimal(11,0)")
 
-def _token_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All tokens ``(key, tokens)`` of the lines whose keys are wanted."""
-    listed = None
-    if wanted.count() <= LISTED_LINES:
-        listed = docs.sparkSession.sparkContext.broadcast(np.sort(wanted.toPandas()["key"].to_numpy(np.int64)))
+
+def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """All tokens ``(key, tokens)`` of the lines at the given places."""
+    listed = places.select(F.floor(F.col("place") / _span()).cast("long").alias("id"), F.pmod("place", _span()).cast("int").alias("line"))
+    texts = docs.join(listed.groupBy("id").agg(F.collect_list("line").alias("lines")), "id").select("lines", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, 1):
-            own = Lines(group.column(1))
+            own, lines = Lines(group.column(1)), group.column(0)
+            wanted = np.repeat(np.arange(len(lines)), lines.value_lengths().to_numpy()) * SPAN + lines.flatten().to_numpy()
             runs, at = shingles(own.words, SHINGLE_WORDS)
-            keys, fresh = np.unique(own.key, return_index=True)
-            if listed is not None:
-                fresh = fresh[np.isin(keys, listed.value)]
-            sets = [_distinct(runs[at[i]: at[i + 1]]).tobytes() for i in fresh.tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(own.key[fresh]), pa.array(sets, pa.binary())], ["key", "tokens"])
-
-    sets = docs.mapInArrow(run, "key long, tokens binary")
-    return (sets if listed is not None else sets.join(wanted, "key", "left_semi")).dropDuplicates(["key"])
-
-
-def matching_lines(docs: DataFrame, folder: str) -> DataFrame:
-    """All pairs ``(a, b)`` of keys of different lines that match in ``(id, text)`` rows."""
-    spark = docs.sparkSession
-    rows = _first_tokens(docs).distinct()  # copies of a line count once
-    x, y = rows.alias("x"), rows.alias("y")
-    n, m = F.col("x.n"), F.col("y.n")
-    reach = F.least("x.at", "y.at") + F.least(n - F.col("x.at"), m - F.col("y.at"))
-    near = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.key") < F.col("y.key")) & (100 * m >= PERCENT * n) & (100 * n >= PERCENT * m)
-                  & ((100 + PERCENT) * reach >= PERCENT * (n + m)))
-    near.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().write.parquet(f"{folder}/candidates")
-    pairs = spark.read.parquet(f"{folder}/candidates")
-    _token_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()).write.parquet(f"{folder}/tokens")
-    sets = spark.read.parquet(f"{folder}/tokens")
+            chosen = np.flatnonzero(np.isin(own.doc * SPAN + own.number, wanted))
+            sets = [_distinct(runs[at[i]: at[i + 1]]).tobytes() for i in chosen.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(own.key[chosen]), pa.array(sets, pa.binary())], ["key", "tokens"])
+
+    return texts.mapInArrow(run, "key long, tokens binary").dropDuplicates(["key"])
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, at: DataFrame, folder: str) -> DataFrame:
+    """The later line of each pair ``(a, b)`` that matches, with the place of the earlier: ``(key, match)``."""
+    pairs = saved(pairs, f"{folder}/pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(at, "key")
+    sets = saved(_token_sets(docs, named).join(named, "key"), f"{folder}/tokens")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = np.zeros(batch.num_rows, bool)
-            for i, both in enumerate(zip(batch.column(2), batch.column(3))):
+            for i, both in enumerate(zip(batch.column(4), batch.column(5))):
                 s, u = (np.frombuffer(v.as_buffer(), np.uint64) for v in both)
                 every = np.sort(np.concatenate((s, u)))
                 shared = np.count_nonzero(every[1:] == every[:-1])
                 ok[i] = 100 * shared >= PERCENT * (len(every) - shared)
-            yield batch.select([0, 1]).filter(pa.array(ok))
+            yield batch.select([0, 1, 2, 3]).filter(pa.array(ok))
+
+    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("place").alias("p"), F.col("tokens").alias("s")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("place").alias("q"), F.col("tokens").alias("u")), "b"))
+    matches = both.select("a", "b", "p", "q", "s", "u").mapInArrow(compare, "a long, b long, p decimal(38,0), q decimal(38,0)")
+    later = matches.select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("p", "q").alias("match"))
+    return saved(later.groupBy("key").agg(F.min("match").alias("match")), f"{folder}/matches")
+
+
+def _may_match(n: Column, at: Column, m: Column, place: Column) -> Column:
+    """Whether lines of n and m tokens that share the tokens at these places can be similar enough."""
+    reach = F.least(at, place) + F.least(n - at, m - place)
+    return (100 * m >= PERCENT * n) & (100 * n >= PERCENT * m) & ((100 + PERCENT) * reach >= PERCENT * (n + m))
+
+
+def matching_lines(docs: DataFrame, at: DataFrame, folder: str) -> DataFrame:
+    """Lines ``(key, match)`` of ``(id, text)`` rows that match an earlier line, and its place.
+
+    ``at`` holds the first place of each line as ``(key, place)``.
+    """
+    own = Window.partitionBy("t")
+    rows = _first_tokens(docs).repartition("t").groupBy("t", "key", "n", "at").agg(F.min("id").alias("id"))  # copies of a line count once
+    hub = F.min(F.struct("id", "key", "n", "at")).over(own)
+    shared = saved(rows.withColumns({"lines": F.count("*").over(own), "hub": hub}).where("lines > 1").drop("lines"), f"{folder}/shared")
+
+    near = shared.where((F.col("key") != F.col("hub.key")) & _may_match(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
+    common = near.groupBy(F.col("key").alias("a"), F.col("hub.key").alias("b")).agg(F.count("*").alias("common"))
+    first = _confirmed(common.groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")), docs, at, f"{folder}/pass=1")
 
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("s")), "a").join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("u")), "b")
-            .select("a", "b", "s", "u").mapInArrow(compare, "a long, b long"))
+    x, y = shared.drop("hub").join(first, "key", "left_anti").alias("x"), shared.drop("hub").alias("y")
+    left = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.key") != F.col("y.key")) & (F.col("y.id") <= F.col("x.id"))
+                  & _may_match(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
+    second = _confirmed(left.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), docs, at, f"{folder}/pass=2")
+    return first.union(second).groupBy("key").agg(F.min("match").alias("match"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,20 +205,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     count as the same lines and stay. Other columns are ignored. ``doc_id`` must
     be an integer column.
     """
-    spark = docs.sparkSession
-    folder = job_folder(spark, "repeated-lines")
+    folder = job_folder(docs.sparkSession, "repeated-lines")
     own = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
-    _keys(own).write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
-    span = F.lit(1 << 31).cast("decimal(11,0)")
+    lines = saved(_keys(own), f"{folder}/lines")
+    span = _span()
     place = (F.col("doc_id").cast("decimal(20,0)") * span + F.col("line_no")).cast("decimal(38,0)")
-    lines.groupBy("key", "check").agg(F.min(place).alias("place")).write.parquet(f"{folder}/firsts")
-    firsts = spark.read.parquet(f"{folder}/firsts")
-    at = firsts.groupBy("key").agg(F.min("place").alias("place"))
-    linked = (matching_lines(own, folder).join(at.select(F.col("key").alias("a"), F.col("place").alias("p")), "a")
-              .join(at.select(F.col("key").alias("b"), F.col("place").alias("q")), "b"))
-    earlier = (linked.select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("p", "q").alias("match"))
-               .groupBy("key").agg(F.min("match").alias("match")))
+    firsts = saved(lines.groupBy("key", "check").agg(F.min(place).alias("place")), f"{folder}/firsts")
+    earlier = matching_lines(own, firsts.groupBy("key").agg(F.min("place").alias("place")), folder)
     known = firsts.join(earlier, "key", "left").select("key", "check", F.least("place", "match").alias("first"))
     return (lines.withColumn("place", place).join(known, ["key", "check"]).where("first < place")
             .select("doc_id", "line_no", F.floor(F.col("first") / span).cast("long").alias("first_doc_id"), F.pmod("first", span).cast("int").alias("first_line_no")))
