@@ -6,10 +6,11 @@ signatures are compared a few values at a time, and the pair is dropped once the
 posterior probability that it is similar enough falls below ``miss``. Survivors
 are confirmed on their full shingle sets.
 
-Two searches keep the pairs few. The first compares each class only with the
-smallest ids of its buckets, which joins nearly every group of copies. The
-second looks at the buckets that still hold several components and compares
-their members in blocks, so no group is expanded into all of its pairs.
+Three searches keep the pairs few. The first tries each class with the most
+similar of the smallest ids of its buckets, which joins most groups of copies.
+The other two look only at buckets that still hold several components and
+compare their members in blocks: first each class tries its most similar member
+of another component, then all likely pairs of different components are tried.
 """
 
 from __future__ import annotations
@@ -79,8 +80,8 @@ def least_matches(values: int, batch: int, percent: int, miss: float) -> tuple[i
     return tuple(out)
 
 
-def similar_signatures(x: np.ndarray, y: np.ndarray, s: MinHashSettings) -> np.ndarray:
-    """Positions of the signature pairs that no batch could rule out."""
+def similar_signatures(x: np.ndarray, y: np.ndarray, s: MinHashSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the signature pairs that no batch could rule out, and their numbers of equal values."""
     alive, matches = np.arange(len(x)), np.zeros(len(x), np.int64)
     for k, least in enumerate(least_matches(s.values, s.batch, s.percent, s.miss)):
         part = slice(k * s.batch, (k + 1) * s.batch)
@@ -88,7 +89,7 @@ def similar_signatures(x: np.ndarray, y: np.ndarray, s: MinHashSettings) -> np.n
         alive = alive[matches[alive] >= least]
         if not len(alive):
             break
-    return alive
+    return alive, matches[alive]
 
 
 def _signatures(column: pa.Array, s: MinHashSettings) -> list[pa.Array]:
@@ -154,24 +155,24 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, s: MinHashSettings) -> DataFra
 
 
 def _hub_pairs(bands: DataFrame, classes: DataFrame, s: MinHashSettings) -> DataFrame:
-    """Each class with the smallest ids of its buckets, as far as signatures agree; the ``hubs`` smallest of them."""
+    """Each class with the ``hubs`` most similar of the smallest ids of its buckets, as far as signatures agree."""
     hubs = bands.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
     pairs = bands.join(hubs, "band").where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ok = similar_signatures(_sketches(batch.column(2), s), _sketches(batch.column(3), s), s)
-            yield batch.select([0, 1]).take(pa.array(ok))
+            ok, equal = similar_signatures(_sketches(batch.column(2), s), _sketches(batch.column(3), s), s)
+            yield pa.RecordBatch.from_arrays([*batch.select([0, 1]).take(pa.array(ok)).columns, pa.array(-equal)], ["a", "b", "unlike"])
 
     named = (pairs.join(classes.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
              .join(classes.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b")
-             .select("a", "b", "x", "y").mapInArrow(likely, "a long, b long"))
-    nearest = named.groupBy("a").agg(F.slice(F.sort_array(F.collect_set("b")), 1, s.hubs).alias("b"))
-    return nearest.select("a", F.explode("b").alias("b"))
+             .select("a", "b", "x", "y").mapInArrow(likely, "a long, b long, unlike long"))
+    nearest = named.groupBy("a").agg(F.slice(F.sort_array(F.collect_set(F.struct("unlike", "b"))), 1, s.hubs).alias("b"))  # at most one for each band
+    return nearest.select("a", F.explode("b.b").alias("b"))
 
 
-def _split_pairs(bands: DataFrame, classes: DataFrame, joined: DataFrame, s: MinHashSettings) -> DataFrame:
-    """Likely pairs of different components that meet in a bucket.
+def _split_pairs(bands: DataFrame, classes: DataFrame, joined: DataFrame, s: MinHashSettings, best: bool) -> DataFrame:
+    """Likely pairs of different components that meet in a bucket; with ``best`` only the most similar for each class.
 
     Members of a bucket are dealt into chunks, and each pair of chunks is one
     block, so a bucket of any size is spread over many small groups.
@@ -196,10 +197,15 @@ def _split_pairs(bands: DataFrame, classes: DataFrame, joined: DataFrame, s: Min
                 x = x[part[x] != part[x + step]]
                 for cut in range(0, len(x), 8192):
                     p = x[cut: cut + 8192]
-                    p = p[similar_signatures(sketch[p], sketch[p + step], s)]
-                    found.append(np.stack((np.maximum(ids[p], ids[p + step]), np.minimum(ids[p], ids[p + step]))))
+                    ok, equal = similar_signatures(sketch[p], sketch[p + step], s)
+                    found.append(np.stack((ids[p[ok]], ids[p[ok] + step], equal)))
             if found:
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+                pairs = np.concatenate(found, axis=1)
+                if best:
+                    pairs = np.concatenate((pairs, pairs[[1, 0, 2]]), axis=1)
+                    pairs = pairs[:, np.lexsort((pairs[1], -pairs[2], pairs[0]))]
+                    pairs = pairs[:, np.flatnonzero(np.diff(pairs[0], prepend=pairs[0, :1] - 1))]
+                pairs = np.unique(np.stack((pairs[:2].max(axis=0), pairs[:2].min(axis=0))), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(likely, "a long, b long").distinct()
@@ -252,11 +258,13 @@ def minhash_dedup(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     bands = classes.select("id", F.explode("bands").alias("band"))
 
     _confirmed(_hub_pairs(bands, classes, s), own, s).write.parquet(f"{folder}/links=1")
-    links = spark.read.parquet(f"{folder}/links=1")
-    joined = components(links, "near-duplicates-hubs")
-    _confirmed(_split_pairs(bands, classes, joined, s), own, s).write.parquet(f"{folder}/links=2")
+    joined = components(spark.read.parquet(f"{folder}/links=1"), "near-duplicates-hubs")
+    for search, best in ((2, True), (3, False)):
+        _confirmed(_split_pairs(bands, classes, joined, s, best), own, s).write.parquet(f"{folder}/links={search}")
+        known = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+        joined = components(known.union(spark.read.parquet(f"{folder}/links={search}")), f"near-duplicates-{search}")
     copies = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    every = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(spark.read.parquet(f"{folder}/links=2")).union(copies)
+    every = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(copies)
     found = components(every, "near-duplicates")
     return (signed.select("id", "size").join(found, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
