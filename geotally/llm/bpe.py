@@ -28,9 +28,9 @@ from geotally.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a task remembers; it starts afresh beyond them.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 #: Text gathered before a replay: more text shares each merge among more words.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
