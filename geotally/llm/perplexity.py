@@ -171,11 +171,11 @@ def score(docs: DataFrame, model: DataFrame, settings: PerplexitySettings = Perp
     of_pair, shards = _shards(model, settings.shard_rows)
     out = None
     for k, shard in enumerate(shards):
-        rows = shard.toPandas()
-        parts = {}
-        for (size, kind), part in rows.groupby(["size", "kind"]):
-            part = part.sort_values("key")
-            parts[size, kind] = part["key"].to_numpy(), part["value"].to_numpy()
+        rows = shard.orderBy("size", "kind", "key").toArrow()
+        size, kind, key, value = (rows[c].to_numpy() for c in ("size", "kind", "key", "value"))
+        table = size.astype(np.int64) * 2 + kind
+        cuts = [0, *(np.flatnonzero(np.diff(table)) + 1).tolist(), len(table)]
+        parts = {(int(size[i]), int(kind[i])): (key[i:j], value[i:j]) for i, j in zip(cuts, cuts[1:]) if j > i}
         del rows
         if not parts:
             raise ValueError("the model is empty: there is no trusted text to learn from")
