@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from geotally.functions.formatting import two_decimals
 from geotally.plans import points as PP
 from geotally.plans import towers as TP
+from geotally.plans.clustering import cluster_tower_rows
 from geotally.sources import (
     centroid_lines, from_rows, generate_centers, generate_points, point_lines, scan_assignments,
     scan_centroids, scan_points, scan_text, scan_towers, scan_word_counts, write_assignments,
@@ -67,6 +68,28 @@ def test_tower_csv_binds_by_position_and_fails_on_malformed_rows(spark, scratch)
         scan_towers(spark, f"{scratch}/bad").collect()
 
 
+@pytest.mark.parametrize("row", [
+    "GSM,262,1,10,100,0,13.4,52.0,1,abc,1,0,0,0",   # samples is not a number
+    "GSM,262,1,10,100,0,13.4,52.0",                 # six fields are missing
+])
+def test_malformed_tower_rows_fail_queries_that_do_not_read_the_field(spark, scratch, row):
+    write_bytes(f"{scratch}/t.csv", f"a,b,c,d,e,f,g,h,i,j,k,l,m,n\nLTE,262,1,10,1,0,13.0,52.0,1,1,1,0,0,0\n{row}\n".encode())
+    towers = scan_towers(spark, f"{scratch}/t.csv")
+    with pytest.raises(Exception):
+        towers.count()
+    with pytest.raises(Exception):
+        cluster_tower_rows(towers).assignments.collect()
+
+
+def test_generated_points_get_labels_of_their_starting_centres(spark, scratch):
+    d = tables_dir("sf0.001")
+    out = PP.generate_and_cluster(spark, d, f"{scratch}/generated").cache()
+    assert out.count() == spark.read.parquet(f"{d}/points.parquet").count()
+    centres = scan_centroids(spark, f"{scratch}/generated/centers")
+    assert out.where("centroid < 0").count() == 0
+    assert out.join(centres, out.centroid == centres.id, "left_anti").count() == 0
+
+
 def test_point_and_centroid_files_round_trip(spark, scratch):
     d = tables_dir("sf0.001")
     points = spark.read.parquet(f"{d}/points.parquet")

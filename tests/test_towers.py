@@ -127,3 +127,14 @@ def test_tower_moves_by_network(spark):
         n = len(values)
         positions = [i + 1 for i, v in enumerate(values) if v == row.median_distance]
         assert any(abs(i - 0.5 * n) <= 0.01 * n + 1 for i in positions)
+
+
+@pytest.mark.parametrize("condition, clean", [("radio is null", 0), ("radio is not null and net is not null and lon = lon and lat = lat", None)])
+def test_a_side_of_the_quarantine_without_rows_is_an_empty_table(spark, scratch, condition, clean):
+    towers = spark.read.parquet(f"{tables_dir('odd')}/cell_towers.parquet").where(condition).where("not isnan(lon) and not isnan(lat)")
+    towers.write.parquet(f"{scratch}/cell_towers.parquet")
+    held = TP.quarantine_towers(spark, scratch, f"{scratch}/split")
+    kept = TP.clean_towers(spark, f"{scratch}/split")
+    assert held.columns == [*TOWER_COLUMNS, "reason"] and kept.columns == TOWER_COLUMNS
+    assert kept.count() == (towers.count() if clean is None else clean)
+    assert held.count() == towers.count() - kept.count()
