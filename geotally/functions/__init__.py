@@ -1,19 +1,16 @@
 """Column expressions shared by the jobs."""
 
 from geotally.functions.formatting import two_decimals
-from geotally.functions.geometry import euclidean_distance, grid_cell, is_finite, squared_distance
+from geotally.functions.geometry import euclidean_distance, is_finite
 from geotally.functions.text import (
     line_words,
     lowercase,
     normalize_word,
-    split_tokens,
     strip_non_letters,
     token_count,
-    word_count_of_line,
 )
 
 __all__ = [
-    "euclidean_distance", "grid_cell", "is_finite", "line_words", "lowercase",
-    "normalize_word", "split_tokens", "squared_distance", "strip_non_letters",
-    "token_count", "two_decimals", "word_count_of_line",
+    "euclidean_distance", "is_finite", "line_words", "lowercase", "normalize_word",
+    "strip_non_letters", "token_count", "two_decimals",
 ]

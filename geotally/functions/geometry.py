@@ -17,17 +17,6 @@ def euclidean_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column
     return F.sqrt(dx * dx + dy * dy)
 
 
-def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    dx = x2 - x1
-    dy = y2 - y1
-    return dx * dx + dy * dy
-
-
 def is_finite(c: Column) -> Column:
     """True when c is neither null, NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
-def grid_cell(c: Column, cell_size: float) -> Column:
-    """floor(c / cell_size) as a long; null for null or non-finite values."""
-    return F.when(is_finite(c), F.floor(c.cast("double") / F.lit(cell_size)).cast("long"))

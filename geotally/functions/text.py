@@ -29,16 +29,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_tokens(text: Column | str) -> Column:
-    """Array of a line's tokens, in order; a line of only whitespace gives [].
-
-    Leading whitespace is removed first so that the only empty piece the split
-    can leave is the last one, which the filter drops.
-    """
-    pieces = F.split(F.regexp_replace(_col(text), LEADING_WHITESPACE, ""), WHITESPACE_RUN)
-    return F.filter(pieces, lambda t: t != "")
-
-
 def split_pieces(text: Column | str) -> Column:
     """Pieces of a line after removing leading whitespace and splitting at runs.
 
@@ -79,9 +69,3 @@ def line_words(text: Column | str) -> Column:
 def token_count(text: Column | str) -> Column:
     """Number of tokens in a line."""
     return F.regexp_count(_col(text), F.lit(rf"[^{WHITESPACE_CLASS}]+"))
-
-
-def word_count_of_line(text: Column | str) -> Column:
-    """Number of non-empty words in a line."""
-    kept = F.regexp_replace(F.lower(_col(text)), NON_LETTER_NON_SPACE, "")
-    return F.regexp_count(kept, F.lit(LETTER_RUN))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.functions.geometry import is_finite
+from geotally.functions.geometry import euclidean_distance, is_finite
 from geotally.schemas import TOWER_COLUMNS, TOWER_KEY
 
 SEED_RADIO = "LTE"
@@ -178,6 +178,5 @@ def euclidean_moves(base: DataFrame, diffs: DataFrame) -> DataFrame:
     d = diffs.select(*TOWER_KEY, F.col("updated").alias("diff_updated"),
                      F.col("lon").cast("double").alias("lon2"), F.col("lat").cast("double").alias("lat2"))
     pairs = b.join(d, on=TOWER_KEY, how="inner")
-    dx = F.col("lon2") - F.col("lon1")
-    dy = F.col("lat2") - F.col("lat1")
-    return pairs.select(*TOWER_KEY, "base_updated", "diff_updated", F.sqrt(dx * dx + dy * dy).alias("distance"))
+    moved = euclidean_distance(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2"))
+    return pairs.select(*TOWER_KEY, "base_updated", "diff_updated", moved.alias("distance"))
