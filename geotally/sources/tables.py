@@ -20,8 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet at a new path and read them back, which ends their lineage."""
+    """Write ``rows`` as Parquet at a new path and read them back, which ends their lineage.
+
+    Spark deletes the shuffle files of a finished job once the driver's garbage
+    collector has found it unused; asking for a collection here keeps a job of
+    many steps from filling the executors' disks.
+    """
     rows.write.parquet(path)
+    rows.sparkSession.sparkContext._jvm.System.gc()
     return rows.sparkSession.read.parquet(path)
 
 
