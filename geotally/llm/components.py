@@ -11,11 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.session import job_folder
-
-
-def _saved(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+from geotally.sources.tables import saved
 
 
 def _star(links: DataFrame, keep: Column) -> DataFrame:
@@ -35,7 +31,7 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     spark = links.sparkSession
     folder = job_folder(spark, name)
     a, b = (F.col(c) for c in links.columns)
-    now = _saved(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    now = saved(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                  .where("a is not null and b is not null and a != b").distinct(), f"{folder}/round=0")
     mark, step = None, 0
     while True:
@@ -46,5 +42,5 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
         both = now.union(now.select("b", "a"))
         large = _star(both, F.col("b") > F.col("a")).distinct()
         small = _star(large, F.lit(True)).union(large.groupBy("a").agg(F.min("b").alias("b")))
-        now = _saved(small.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        now = saved(small.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .where("a != b").distinct(), f"{folder}/round={step}")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from geotally.llm.components import components
 from geotally.llm.text import grouped, mix, shingles, utf8, words
 from geotally.session import job_folder
-from geotally.sources.tables import read_table
+from geotally.sources.tables import read_table, saved
 
 
 @dataclass(frozen=True)
@@ -127,8 +127,9 @@ def _sketches(column: pa.Array, s: MinHashSettings) -> np.ndarray:
     return utf8(column)[0].view(np.uint16).reshape(-1, s.values)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, s: MinHashSettings) -> DataFrame:
-    """Pairs ``(a, b)`` of ids whose full shingle sets are similar enough. ``docs`` has (id, text)."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, s: MinHashSettings, path: str) -> DataFrame:
+    """Pairs ``(a, b)`` of ids whose full shingle sets are similar enough. ``docs`` has (id, text); pairs are kept at ``path``."""
+    pairs = saved(pairs, path)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, 1):
@@ -238,8 +239,7 @@ def minhash_dedup(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     A row without an id is kept, in a group of no id. Other columns are ignored.
     ``doc_id`` must be an integer column.
     """
-    spark, s = docs.sparkSession, settings
-    folder = job_folder(spark, "near-duplicates")
+    s, folder = settings, job_folder(docs.sparkSession, "near-duplicates")
     own = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,22 +247,19 @@ def minhash_dedup(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
             yield pa.RecordBatch.from_arrays([group.column(0), *_signatures(group.column(1), s)],
                                              ["id", "size", "mark", "mark2", "sketch", "bands"])
 
-    own.mapInArrow(sign, "id long, size long, mark long, mark2 long, sketch binary, bands array<long>").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
+    signed = saved(own.mapInArrow(sign, "id long, size long, mark long, mark2 long, sketch binary, bands array<long>"), f"{folder}/signed")
     linkable = signed.where("size > 0 and id is not null")
     firsts = linkable.groupBy("size", "mark", "mark2").agg(F.min("id").alias("first"))
-    linkable.select("id", "size", "mark", "mark2").join(firsts, ["size", "mark", "mark2"]).select("id", "first").distinct() \
-        .write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
+    members = saved(linkable.select("id", "size", "mark", "mark2").join(firsts, ["size", "mark", "mark2"]).select("id", "first").distinct(),
+                    f"{folder}/members")
     classes = linkable.join(members.where("id = first").select("id"), "id", "left_semi").dropDuplicates(["id"])
     bands = classes.select("id", F.explode("bands").alias("band"))
 
-    _confirmed(_hub_pairs(bands, classes, s), own, s).write.parquet(f"{folder}/links=1")
-    joined = components(spark.read.parquet(f"{folder}/links=1"), "near-duplicates-hubs")
+    joined = components(saved(_confirmed(_hub_pairs(bands, classes, s), own, s, f"{folder}/pairs=1"), f"{folder}/links=1"), "near-duplicates-hubs")
     for search, best in ((2, True), (3, False)):
-        _confirmed(_split_pairs(bands, classes, joined, s, best), own, s).write.parquet(f"{folder}/links={search}")
+        found = saved(_confirmed(_split_pairs(bands, classes, joined, s, best), own, s, f"{folder}/pairs={search}"), f"{folder}/links={search}")
         known = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
-        joined = components(known.union(spark.read.parquet(f"{folder}/links={search}")), f"near-duplicates-{search}")
+        joined = components(known.union(found), f"near-duplicates-{search}")
     copies = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     every = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(copies)
     found = components(every, "near-duplicates")
