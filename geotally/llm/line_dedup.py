@@ -100,7 +100,7 @@ def _rarity(docs: DataFrame) -> np.ndarray:
 
 def _first_tokens(docs: DataFrame) -> DataFrame:
     """The tokens by which lines can meet: ``(t, key, n, at, id)`` with the number of tokens, the token's place in
-    their order and the document."""
+    their order and the smallest document id among copies of the line, for each task's part of the rows."""
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +108,8 @@ def _first_tokens(docs: DataFrame) -> DataFrame:
             own = Lines(group.column(1))
             runs, at = shingles(own.words, SHINGLE_WORDS)
             ranked = (rarity.value[runs & np.uint64(RARITY_SLOTS - 1)] << np.uint64(56)) | (runs & np.uint64((1 << 56) - 1))
-            _, fresh = np.unique(own.key, return_index=True)
+            order = np.lexsort((group.column(0).to_numpy()[own.doc], own.key))  # rows come in any order of ids
+            fresh = order[np.unique(own.key[order], return_index=True)[1]]
             found, sizes = [], []
             for i in fresh.tolist():
                 t = _distinct(ranked[at[i]: at[i + 1]])

@@ -63,6 +63,18 @@ def test_repeated_lines_match_all_pairs(spark):
     assert repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_repeated_lines_of_rows_in_any_order(spark):
+    texts = {}
+    for k in range(20):
+        words = [f"w{k}x{i}" for i in range(40)]
+        middle = words[:36] + [f"y{k}x{i}" for i in range(4)]
+        last = [f"z{k}x{i}" for i in range(4)] + middle[4:]
+        texts |= {k: words, 100 + k: middle, 200 + k: last, 300 + k: middle}
+    rows = [(i, " ".join(w), None, None, None) for i, w in sorted(texts.items(), reverse=True)]
+    found = repeated_lines(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()
+    assert {(r.doc_id, r.line_no) for r in found} == _expected_lines(rows) == {(i, 0) for i in texts if i >= 100}
+
+
 def test_embeddings_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(40, 24))
