@@ -2,11 +2,13 @@
 
 MinHash signatures of overlapping text windows retrieve the license texts that a
 window may hold, and exact containment of the license's word shingles confirms
-them. Windows are as long as the license text they are meant for.
+them. Windows are as long as the license text they are meant for. Short notices,
+such as "licensed under the MIT License", are read by their grammar.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from geotally.llm.license_texts import LICENSE_TEXTS
-from geotally.llm.text import grouped, shingles, utf8, words
+from geotally.llm.license_texts import AFTER, BEFORE, LEAD_WORDS, LICENSE_TEXTS, named_licenses
+from geotally.llm.text import Words, grouped, shingles, utf8, words
 from geotally.sources.tables import read_table
 
 #: Bytes of words: digits, letters, and all characters beyond ASCII. Punctuation and case differ between copies of a notice.
@@ -24,6 +26,7 @@ LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = True
 LETTERS[0x80:] = True
 
 SHINGLE_WORDS = 5
+_LEADS = words(*utf8(pa.array(LEAD_WORDS)), True, LETTERS).hashes
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,12 @@ class Template:
     name: str
     parts: np.ndarray
     lows: np.ndarray
+    needs: tuple[str, ...] = ()
 
     @property
     def stride(self) -> int:
-        return max(1, len(self.parts) // 4)
+        """A power of two, so that templates of similar length share the work."""
+        return 1 << max(0, (len(self.parts) // 4).bit_length() - 1)
 
     @property
     def strides(self) -> int:
@@ -60,6 +65,11 @@ class Template:
         return -(-(len(self.parts) + self.stride - 1) // self.stride)
 
 
+def _plain(text: str) -> str:
+    """Words in lower case between single spaces."""
+    return f" {re.sub('[^0-9a-z\x80-\U0010ffff]+', ' ', re.sub('[A-Z]+', lambda m: m[0].lower(), text)).strip()} "
+
+
 def _hashed(short: np.ndarray, band: int) -> np.ndarray:
     return (short ^ _MASKS[band]) * _FACTORS[band]
 
@@ -72,7 +82,8 @@ def templates(texts: Sequence[tuple[str, str]], s: LicenseSettings) -> list[Temp
         if not len(parts):
             raise ValueError(f"the text of license {name} has no words")
         short = (parts >> np.uint64(32)).astype(np.uint32)
-        out.append(Template(name, parts, np.array([_hashed(short, k).min() for k in range(s.bands)])))
+        out.append(Template(name, parts, np.array([_hashed(short, k).min() for k in range(s.bands)]),
+                            tuple(_plain(x) for x in re.findall(r"\[(.*?)\]", text, re.DOTALL))))
     return out
 
 
@@ -83,8 +94,9 @@ def candidates(runs: np.ndarray, known: Sequence[Template], s: LicenseSettings)
     found: dict[int, list[np.ndarray]] = {}
     for band in range(s.bands):
         values = _hashed(short, band)
+        lowest = {n: np.minimum.reduceat(values, np.arange(0, len(values), n)) for n in {n for n, _ in lengths}}
         for stride, strides in lengths:
-            blocks = np.minimum.reduceat(values, np.arange(0, len(values), stride)) if stride > 1 else values
+            blocks = lowest[stride]
             low = blocks.copy()
             for k in range(1, min(strides, len(blocks))):
                 np.minimum(low[:-k], blocks[k:], out=low[:-k])
@@ -107,14 +119,39 @@ def passages(runs: np.ndarray, template: Template, percent: int) -> list[tuple[i
     return out
 
 
+def short_notices(raw: np.ndarray, w: Words) -> Iterator[tuple[int, str, int, int, int]]:
+    """Text, license, first and last byte, and number of words of each notice that names a license."""
+    for i in np.flatnonzero(np.isin(w.hashes, _LEADS)).tolist():
+        d = int(np.searchsorted(w.at, i, side="right")) - 1
+        first, last = max(i - BEFORE, int(w.at[d])), min(i + AFTER, int(w.at[d + 1])) - 1
+        begin = int(w.start[first])
+        text = raw[begin: int(w.end[last]) + (last + 1 < w.at[d + 1])].tobytes().decode("latin-1")  # one character a byte
+        for k in range(first, i + 1):
+            found = list(named_licenses(text, int(w.start[k]) - begin))
+            for name, a, b in found:
+                yield d, name, begin + a, begin + b, int(np.searchsorted(w.start, begin + b) - np.searchsorted(w.start, begin + a))
+            if found:
+                break
+
+
+def best(found: list[tuple]) -> list[tuple]:
+    """Of overlapping notices ``(text, first byte, end, ..., matched)`` the one with most matched words and highest share."""
+    kept: list[tuple] = []
+    for row in sorted(found, key=lambda r: (r[0], -r[-1], -r[-2], r[1])):
+        if not any(row[0] == k[0] and row[1] < k[2] and k[1] < row[2] for k in kept):
+            kept.append(row)
+    return sorted(kept)
+
+
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", texts: Sequence[tuple[str, str]] = LICENSE_TEXTS,
                   settings: LicenseSettings = LicenseSettings()) -> DataFrame:
     """License notices in whole texts: ``doc_id, license, start, end, containment``.
 
     ``start`` and ``end`` are character positions, the end not included. Case
     and punctuation don't count. Documents without a notice, null texts among
-    them, give no rows; repeated rows each give theirs. Where notices of one
-    license overlap, each wording is reported. Other columns are ignored.
+    them, give no rows; repeated rows each give theirs. Where notices overlap,
+    the best match is reported. A license named without the version that its
+    SPDX id needs is reported as ``LicenseRef-``. Other columns are ignored.
     """
     s = settings
     known = templates(texts, s)
@@ -126,19 +163,22 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
             runs, at = shingles(w, SHINGLE_WORDS)
             if not len(runs):
                 continue
-            rows: list[tuple] = []
+            rows = [(d, a, b, name, 1.0, n) for d, name, a, b, n in short_notices(raw, w)]
             for i, starts in candidates(runs, known, s):
                 reach = starts + known[i].stride * known[i].strides
                 first = np.searchsorted(at, starts, side="right") - 1
                 last = np.searchsorted(at, np.minimum(reach, len(runs)), side="left")
                 for d in np.unique(np.concatenate([np.arange(a, b) for a, b in zip(first, last)])).tolist():
                     for a, b, share in passages(runs[at[d]: at[d + 1]], known[i], s.percent):
-                        begin = w.start[w.at[d] + a]
-                        end = w.end[min(w.at[d] + b + SHINGLE_WORDS, w.at[d + 1]) - 1]
-                        before = len(raw[offsets[d]: begin].tobytes().decode())
-                        rows.append((d, known[i].name, before, before + len(raw[begin:end].tobytes().decode()), share))
+                        begin = int(w.start[w.at[d] + a])
+                        end = int(w.end[min(w.at[d] + b + SHINGLE_WORDS, w.at[d + 1]) - 1])
+                        plain = _plain(raw[begin:end].tobytes().decode())
+                        if all(x in plain for x in known[i].needs):
+                            rows.append((d, begin, end, known[i].name, share, round(share * len(known[i].parts)) + SHINGLE_WORDS - 1))
             if rows:
-                d, name, begin, end, share = zip(*sorted(rows))
+                rows = best(rows)
+                d, begin, end, name, share, _ = zip(*rows)
+                begin, end = ([len(raw[offsets[i]: x].tobytes().decode()) for i, x in zip(d, of)] for of in (begin, end))
                 yield pa.RecordBatch.from_arrays([group.column(0).take(pa.array(d)), pa.array(name), pa.array(begin), pa.array(end), pa.array(share)],
                                                  ["doc_id", "license", "start", "end", "containment"])
 

@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from geotally.llm import bpe, quality_rules as rules
+from geotally.llm.license_texts import LICENSE_TEXTS
 from geotally.llm.licenses import find_licenses
 from geotally.llm.mixing import mix_sources, poisson_table
 from geotally.llm.perplexity import PerplexitySettings, perplexity_filter
@@ -69,6 +70,39 @@ def test_license_notices(spark):
     assert rows[0][1][one.start: one.end] == notice
 
 
+def test_license_versions_and_variants(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = next(text for name, text in LICENSE_TEXTS if name == "BSD-2-Clause")
+    notices = {
+        gnu.format("GNU General Public License", 2): ["GPL-2.0-or-later"],
+        gnu.format("GNU General Public License", 3): ["GPL-3.0-or-later"],
+        gnu.format("GNU Affero General Public License", 3): ["AGPL-3.0-or-later"],
+        gnu.format("GNU Lesser General Public License", 3): ["LGPL-3.0-or-later"],
+        gnu.format("GNU Lesser General Public License", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("GNU General Public License", 7): [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "It is distributed under the GPLv2+.": ["GPL-2.0-or-later"],
+        "Released under the terms of the GNU LGPL v2.1 or later.": ["LGPL-2.1-or-later"],
+        "This project is licensed under the MIT License": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0-or-later"],
+        "License: BSD-3-Clause": ["BSD-3-Clause"],
+        bsd: ["BSD-2-Clause"],
+        next(text for name, text in LICENSE_TEXTS if name == "BSD-3-Clause"): ["BSD-3-Clause"],
+        next(text for name, text in LICENSE_TEXTS if name == "Apache-2.0"): ["Apache-2.0"],
+        next(text for name, text in LICENSE_TEXTS if name == "MPL-2.0"): ["MPL-2.0"],
+        next(text for name, text in LICENSE_TEXTS if name == "CC0-1.0"): ["CC0-1.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Available under the BSD license.": ["LicenseRef-BSD"],
+        "We discussed the MIT License under the old tree.": [],
+    }
+    rows = [(i, f"{prose(i, 40)} é. {text} {prose(i + 50, 40)}") for i, text in enumerate(notices)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    assert {text: [r.license for r in found if r.doc_id == i] for i, text in enumerate(notices)} == notices
+
+
 def test_shards_are_even_gapless_and_stable(spark):
     rows = spark.range(6000).selectExpr("id as doc_id", "if(id % 7 = 0, null, concat('é', id)) as text", "1 as shard")
     found = shard_documents(rows, 8).collect()
