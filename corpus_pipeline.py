@@ -12,7 +12,7 @@ from geotally.llm.bpe import default_vocabulary, encode, read_ranks
 from geotally.llm.line_dedup import without_repeated_lines
 from geotally.llm.minhash_dedup import minhash_dedup
 from geotally.llm.mixing import mix_sources
-from geotally.llm.perplexity import perplexity_filter, trusted_ids
+from geotally.llm.perplexity import perplexity_filter, toxic_ids, trusted_ids
 from geotally.session import job_folder
 from geotally.sources.tables import read_table
 
@@ -22,8 +22,8 @@ def _drop(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a language model of trusted text finds unlikely."""
-    return _drop(docs, perplexity_filter(docs, trusted_ids(spark, sf_dir)))
+    """Drop documents that a language model of trusted text finds unlikely, and toxic ones."""
+    return _drop(docs, perplexity_filter(docs, trusted_ids(spark, sf_dir), unwanted=toxic_ids(spark, sf_dir)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

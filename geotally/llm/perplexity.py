@@ -8,6 +8,11 @@ above two share, so any number of bounded shards together score a text exactly.
 
 A text is rejected when its cross-entropy lies above a quantile, per language,
 of that of trusted texts that the model was not trained on.
+
+A few insults hardly change the average of a long text. So a second model can
+learn from unwanted texts, and a text is also rejected when runs of bytes that
+are much likelier there than in trusted text make up more of it than of nearly
+all trusted texts.
 """
 
 from __future__ import annotations
@@ -33,12 +38,14 @@ class PerplexitySettings:
     """``quantile`` of trusted texts passes; one trusted text in ``held_out`` is
     kept from training to find it. A language with fewer than ``least_texts`` of
     those uses the quantile over all languages. ``prior_bytes`` of average text
-    are added to each text, so that chance does not reject short ones."""
+    are added to each text, so that chance does not reject short ones. A byte
+    counts as unwanted by what its log likelihood ratio exceeds ``margin``."""
 
     quantile: float = 0.998
     held_out: int = 4
     least_texts: int = 30
     prior_bytes: int = 150
+    margin: float = 1.0
     shard_rows: int = 4_000_000
     broadcast_ids: int = 5_000_000
 
@@ -120,7 +127,7 @@ def train(texts: DataFrame, folder: str) -> DataFrame:
 
 def _shards(model: DataFrame, rows: int) -> tuple[np.ndarray, list[DataFrame]]:
     """Shard of each pair of preceding bytes, and the rows of each shard; orders 1 and 2 go to all."""
-    last = F.when(F.col("kind") == 0, F.shiftright("key", 8)).otherwise(F.col("key")).bitwiseAND(F.lit(0xFFFF))
+    last = F.when(F.col("kind") % 2 == 0, F.shiftright("key", 8)).otherwise(F.col("key")).bitwiseAND(F.lit(0xFFFF))
     long = model.where("size > 2").withColumn("pair", last)
     sizes = long.groupBy("pair").agg(F.count("*").alias("n")).toPandas()  # at most 65,536 rows
     of_pair, filled, shard = np.zeros(1 << 16, np.int64), 0, 0
@@ -136,70 +143,74 @@ def _shards(model: DataFrame, rows: int) -> tuple[np.ndarray, list[DataFrame]]:
     return of_pair, [short.union(dealt.where(F.col("shard") == k).select(*short.columns)) for k in range(shard + 1)]
 
 
+_NOTHING = np.array([-1]), np.zeros(1)
+
+
 class _Tables:
-    """One shard of the model as sorted arrays."""
+    """One shard of the models as sorted arrays."""
 
     def __init__(self, parts: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]):
         self.parts = parts
 
     def find(self, size: int, kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own, values = self.parts[size, kind]
+        own, values = self.parts.get((size, kind), _NOTHING)
         at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
         return own[at] == keys, values[at]
 
-    def log_p(self, found: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each ``ORDER``-byte run."""
+    def log_p(self, found: np.ndarray, model: int = 0) -> np.ndarray:
+        """Log probability of the last byte of each ``ORDER``-byte run; the second model has kinds 2 and 3."""
         out, open_ = np.zeros(len(found)), np.ones(len(found), bool)
         for size in range(ORDER, 0, -1):
             at = np.flatnonzero(open_)
             key = found[at] & ((1 << 8 * size) - 1)
-            hit, value = self.find(size, 0, key)
+            hit, value = self.find(size, 2 * model, key)
             out[at[hit]] += value[hit]
             open_[at[hit]] = False
             at, key = at[~hit], key[~hit]
-            hit, value = self.find(size, 1, key >> 8)
+            hit, value = self.find(size, 2 * model + 1, key >> 8)
             out[at[hit]] += value[hit]
         out[open_] -= np.log(256)
         return out
 
 
 def score(docs: DataFrame, model: DataFrame, settings: PerplexitySettings = PerplexitySettings()) -> DataFrame:
-    """Bytes and negative log likelihood ``(id, lang, bytes, loss)`` of texts given as (id, lang, text).
+    """Bytes and negative log likelihood ``(id, lang, bytes, loss, unwanted)`` of texts given as (id, lang, text).
 
-    Rows that share id and language are scored as one text.
+    ``unwanted`` sums how much likelier bytes are under the second model, if there is one. Rows that share id and language are scored as one text.
     """
     of_pair, shards = _shards(model, settings.shard_rows)
     out = None
     for k, shard in enumerate(shards):
         rows = shard.orderBy("size", "kind", "key").toArrow()
         size, kind, key, value = (rows[c].to_numpy() for c in ("size", "kind", "key", "value"))
-        table = size.astype(np.int64) * 2 + kind
+        table = size.astype(np.int64) * 4 + kind
         cuts = [0, *(np.flatnonzero(np.diff(table)) + 1).tolist(), len(table)]
         parts = {(int(size[i]), int(kind[i])): (key[i:j], value[i:j]) for i, j in zip(cuts, cuts[1:]) if j > i}
         del rows
-        if not parts:
+        if (1, 0) not in parts:
             raise ValueError("the model is empty: there is no trusted text to learn from")
-        tables = docs.sparkSession.sparkContext.broadcast(_Tables(parts))
+        tables, both = docs.sparkSession.sparkContext.broadcast(_Tables(parts)), (1, 2) in parts
 
-        def run(batches: Iterator[pa.RecordBatch], k=k, tables=tables) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], k=k, tables=tables, both=both) -> Iterator[pa.RecordBatch]:
             for group in grouped(batches, 2):
                 raw, offsets = utf8(group.column(2))
                 codes, found = pd.factorize(grams(raw, offsets))
                 mine = of_pair[(found >> 8) & 0xFFFF] == k
                 loss = np.where(mine, -tables.value.log_p(found), 0.0)
-                sums = np.concatenate(([0.0], np.cumsum(loss[codes])))
+                more = np.where(mine, np.maximum(loss + tables.value.log_p(found, 1) - settings.margin, 0.0), 0.0) if both else np.zeros(len(found))
+                sums, over = (np.concatenate(([0.0], np.cumsum(x[codes]))) for x in (loss, more))
                 seen = np.concatenate(([0], np.cumsum(mine[codes])))
-                yield pa.RecordBatch.from_arrays([group.column(0), group.column(1), pa.array(np.diff(seen[offsets])), pa.array(np.diff(sums[offsets]))],
-                                                 ["id", "lang", "bytes", "loss"])
+                yield pa.RecordBatch.from_arrays([group.column(0), group.column(1), pa.array(np.diff(seen[offsets])), pa.array(np.diff(sums[offsets])), pa.array(np.diff(over[offsets]))],
+                                                 ["id", "lang", "bytes", "loss", "unwanted"])
 
         kind = docs.schema["id"].dataType.simpleString()
-        part = docs.mapInArrow(run, f"id {kind}, lang string, bytes long, loss double")
+        part = docs.mapInArrow(run, f"id {kind}, lang string, bytes long, loss double, unwanted double")
         out = part if out is None else out.union(part)
-    return out.groupBy("id", "lang").agg(F.sum("bytes").alias("bytes"), F.sum("loss").alias("loss"))
+    return out.groupBy("id", "lang").agg(F.sum("bytes").alias("bytes"), F.sum("loss").alias("loss"), F.sum("unwanted").alias("unwanted"))
 
 
 def perplexity_filter(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                      settings: PerplexitySettings = PerplexitySettings()) -> DataFrame:
+                      settings: PerplexitySettings = PerplexitySettings(), unwanted: DataFrame | None = None) -> DataFrame:
     """Perplexity and verdict ``(doc_id, perplexity, threshold, kept)`` of every document.
 
     ``trusted`` is a one-column table of ids of documents known to be good; the
@@ -207,6 +218,8 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id
     Null and empty texts have no perplexity and are rejected. Rows that share id
     and language are judged as one. Without any trusted text the job fails.
     ``threshold`` applies to the perplexity with the prior text added.
+    ``unwanted`` is a one-column table of ids of documents whose kind of text is
+    to go even where it is fluent; without it, perplexity alone decides.
     """
     spark, s = docs.sparkSession, settings
     folder = job_folder(spark, "perplexity")
@@ -215,6 +228,9 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id
     near = F.broadcast(ids) if ids.count() <= s.broadcast_ids else ids
     aside = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(s.held_out)) == 0
     model = train(own.join(near.where(~aside), "id", "left_semi").select("text"), folder)
+    if unwanted is not None:
+        bad = unwanted.select(F.col(unwanted.columns[0]).alias("id")).distinct()
+        model = model.union(train(own.join(bad, "id", "left_semi").select("text"), f"{folder}/unwanted").withColumn("kind", F.col("kind") + 2))
     score(own, model, s).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
 
@@ -222,13 +238,14 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id
     total = sample.agg(F.sum("loss"), F.sum("bytes")).first()
     mean = (total[0] or 0.0) / (total[1] or 1)
     loss = (F.col("loss") + s.prior_bytes * mean) / (F.col("bytes") + s.prior_bytes)
-    limit = F.percentile_approx(loss, s.quantile, 10_000)
-    pooled = sample.agg(limit).first()[0]
-    limits = sample.groupBy(F.col("lang").alias("of")).agg(limit.alias("limit"), F.count("*").alias("n")).where(F.col("n") >= s.least_texts).drop("n")
-    pooled = float("inf") if pooled is None else pooled
-    judged = scores.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("limit", F.coalesce("limit", F.lit(pooled)))
+    share = F.col("unwanted") / (F.col("bytes") + s.prior_bytes)
+    both = [F.percentile_approx(loss, s.quantile, 10_000).alias("limit"), F.percentile_approx(share, s.quantile, 10_000).alias("most")]
+    pooled = [float("inf") if x is None else x for x in sample.agg(*both).first()]
+    limits = sample.groupBy(F.col("lang").alias("of")).agg(*both, F.count("*").alias("n")).where(F.col("n") >= s.least_texts).drop("n")
+    judged = scores.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumns(
+        {"limit": F.coalesce("limit", F.lit(pooled[0])), "most": F.coalesce("most", F.lit(pooled[1]))})
     return judged.select(F.col("id").alias("doc_id"), F.when(F.col("bytes") > 0, F.exp(F.col("loss") / F.col("bytes"))).alias("perplexity"),
-                         F.exp("limit").alias("threshold"), ((F.col("bytes") > 0) & (loss <= F.col("limit"))).alias("kept"))
+                         F.exp("limit").alias("threshold"), ((F.col("bytes") > 0) & (loss <= F.col("limit")) & (share <= F.col("most"))).alias("kept"))
 
 
 def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,6 +253,11 @@ def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def toxic_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that the ``labels`` table marks as toxic."""
+    return read_table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")
+
+
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every document of the ``documents`` table by a model of its trusted documents."""
-    return perplexity_filter(read_table(spark, tables_dir, "documents"), trusted_ids(spark, tables_dir))
+    """Judge every document of the ``documents`` table by models of its trusted and its toxic documents."""
+    return perplexity_filter(read_table(spark, tables_dir, "documents"), trusted_ids(spark, tables_dir), unwanted=toxic_ids(spark, tables_dir))

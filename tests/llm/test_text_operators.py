@@ -142,6 +142,16 @@ def test_perplexity_keeps_clean_text_and_drops_noise(spark):
     assert all(abs(many[i].perplexity - one[i].perplexity) < 1e-9 for i in range(300))
 
 
+def test_fluent_text_with_unwanted_words_is_dropped(spark):
+    def spiced(i):  # made-up insults in otherwise good text
+        return prose(i, 200).replace(" ", " grobnik ", 3)
+
+    rows = [(i, prose(i, 200), "en", None, None) for i in range(500)] + [(1000 + i, spiced(500 + i), "en", None, None) for i in range(60)]
+    found = {r.doc_id: r.kept for r in perplexity_filter(spark.createDataFrame(rows, DOCS), spark.range(400), unwanted=spark.range(1000, 1030)).collect()}
+    assert sum(found[i] for i in range(400, 500)) >= 90
+    assert sum(found[i] for i in range(1030, 1060)) == 0
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>" + "x" * 200 + "é</p>"
     rows = [(5, "http://a/ b\r\n", page), (3, None, page), (9, "http://c", page), (1, "http://d", "short"), (2, "http://e", "short"), (7, "http://f", None), (8, "http://g", "y" * 3_000_000)]
