@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop file system of a path, the JVM gateway and the path as Hadoop's Path."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm, root
@@ -20,7 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 def completed(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers N of the ``<prefix>N`` subfolders of ``path`` holding a ``_SUCCESS`` marker."""
-    fs, jvm, root = _fs(spark, path)
+    fs, jvm, root = file_system(spark, path)
     if not fs.exists(root):
         return []
     found = []
@@ -34,7 +35,7 @@ def completed(spark: SparkSession, path: str, prefix: str) -> list[int]:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, _, root = _fs(spark, path)
+    fs, _, root = file_system(spark, path)
     return fs.exists(root) and fs.getFileStatus(root).isFile()
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotally.sources.snapshots import is_file
+from geotally.sources.snapshots import file_system, is_file
+
+#: Tables that saved() has written in this process.
+_SAVED: set[str] = set()
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,10 +30,22 @@ def saved(rows: DataFrame, path: str) -> DataFrame:
     many steps from filling the executors' disks.
     """
     rows.write.parquet(path)
+    _SAVED.add(path)
     rows.sparkSession.sparkContext._jvm.System.gc()
     return rows.sparkSession.read.parquet(path)
 
 
+def discard(rows_path: str, spark: SparkSession) -> None:
+    """Delete a table that :func:`saved` wrote in this process and that nothing reads any more.
+
+    Any other path is left alone.
+    """
+    if rows_path in _SAVED:
+        _SAVED.remove(rows_path)
+        fs, _, folder = file_system(spark, rows_path)
+        fs.delete(folder, True)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file as
     a glob matching only that file (a stream's base path must be a folder)."""
