@@ -12,13 +12,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm.bpe import ENCODE_BYTES, SPLIT_PATTERN, Encoder, _merges, read_ranks
+from geotally.llm.bpe import ENCODE_BYTES, SPLIT_PATTERN, Encoder, parse_ranks, read_ranks
 from geotally.llm.order import running_totals
 from geotally.llm.text import grouped
 from geotally.session import job_folder
@@ -36,6 +38,25 @@ class PackingSettings:
     bits: int = 15
 
 
+class Pieces:
+    """Encodes pieces of text one by one; the caller remembers them, so each is met once a task."""
+
+    def __init__(self, ranks: bytes, pattern: str):
+        ids = parse_ranks(ranks)
+        self.width = max(ids.values()) + 1
+        self.encode = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ids, special_tokens={}).encode_ordinary
+
+    def replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces in one row, and the offsets of each piece."""
+        found = [self.encode(p.decode()) for p in pieces]
+        return np.array([i for ids in found for i in ids], np.int64), np.cumsum([0, *map(len, found)])
+
+
+@lru_cache(maxsize=2)
+def _pieces(ranks: bytes, pattern: str) -> Pieces:
+    return Pieces(ranks, pattern)
+
+
 def directions(tokens: int, dimensions: int) -> np.ndarray:
     """A fixed random direction for each token id."""
     return np.random.Generator(np.random.PCG64(40_127)).standard_normal((tokens, dimensions), dtype=np.float32)
@@ -82,8 +103,8 @@ def _encoded(docs: DataFrame, ranks: bytes, s: PackingSettings, pattern: str) ->
     """Token ids of ``(id, text)`` rows, two or four bytes each, with their number and mean direction."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = _merges(ranks)
-        encoder, table = Encoder(merges, pattern), directions(max(merges.width, s.end + 1), s.dimensions)
+        pieces = _pieces(ranks, pattern)
+        encoder, table = Encoder(pieces, pattern), directions(max(pieces.width, s.end + 1), s.dimensions)
         kind = np.dtype("<u2" if len(table) <= 1 << 16 else "<u4")
         for group in grouped(batches, 1, ENCODE_BYTES):
             found, at = encoder.encode([t or "" for t in group.column(1).to_pylist()])
