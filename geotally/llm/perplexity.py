@@ -209,6 +209,12 @@ def score(docs: DataFrame, model: DataFrame, settings: PerplexitySettings = Perp
     return out.groupBy("id", "lang").agg(F.sum("bytes").alias("bytes"), F.sum("loss").alias("loss"), F.sum("unwanted").alias("unwanted"))
 
 
+def _listed(listed: DataFrame, s: PerplexitySettings) -> DataFrame:
+    """The different ids of a one-column table, sent to every executor if they are few enough, so that joining moves no text."""
+    ids = listed.select(F.col(listed.columns[0]).alias("id")).where("id is not null").distinct()
+    return F.broadcast(ids) if ids.count() <= s.broadcast_ids else ids
+
+
 def perplexity_filter(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                       settings: PerplexitySettings = PerplexitySettings(), unwanted: DataFrame | None = None) -> DataFrame:
     """Perplexity and verdict ``(doc_id, perplexity, threshold, kept)`` of every document.
@@ -216,7 +222,9 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id
     ``trusted`` is a one-column table of ids of documents known to be good; the
     model learns from all of their text but what is held out to set thresholds.
     Null and empty texts have no perplexity and are rejected. Rows that share id
-    and language are judged as one. Without any trusted text the job fails.
+    and language are judged as one. No documents give no rows; documents without any
+    trusted text among them fail. Texts of any length are scored whole, and columns
+    other than the three named ones are ignored.
     ``threshold`` applies to the perplexity with the prior text added.
     ``unwanted`` is a one-column table of ids of documents whose kind of text is
     to go even where it is fluent; without it, perplexity alone decides.
@@ -224,13 +232,13 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id
     spark, s = docs.sparkSession, settings
     folder = job_folder(spark, "perplexity")
     own = docs.select(docs[doc_id].alias("id"), docs[lang].cast("string").alias("lang"), docs[text].alias("text"))
-    ids = trusted.select(F.col(trusted.columns[0]).alias("id")).where("id is not null").distinct()
-    near = F.broadcast(ids) if ids.count() <= s.broadcast_ids else ids
+    if own.isEmpty():
+        return own.selectExpr("id as doc_id", "0D as perplexity", "0D as threshold", "false as kept")
+    near = _listed(trusted, s)
     aside = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(s.held_out)) == 0
     model = train(own.join(near.where(~aside), "id", "left_semi").select("text"), folder)
     if unwanted is not None:
-        bad = unwanted.select(F.col(unwanted.columns[0]).alias("id")).distinct()
-        model = model.union(train(own.join(bad, "id", "left_semi").select("text"), f"{folder}/unwanted").withColumn("kind", F.col("kind") + 2))
+        model = model.union(train(own.join(_listed(unwanted, s), "id", "left_semi").select("text"), f"{folder}/unwanted").withColumn("kind", F.col("kind") + 2))
     score(own, model, s).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
 

@@ -142,6 +142,11 @@ def test_perplexity_keeps_clean_text_and_drops_noise(spark):
     assert all(abs(many[i].perplexity - one[i].perplexity) < 1e-9 for i in range(300))
 
 
+def test_perplexity_of_no_documents(spark):
+    docs = spark.createDataFrame([], DOCS)
+    assert perplexity_filter(docs, spark.range(3), unwanted=spark.range(3)).collect() == []
+
+
 def test_fluent_text_with_unwanted_words_is_dropped(spark):
     def spiced(i):  # made-up insults in otherwise good text
         return prose(i, 200).replace(" ", " grobnik ", 3)
