@@ -5,7 +5,7 @@ centroid id to the mean of its points:
 
 * up to ``max_centroids`` centroids are broadcast; each task labels its own
   points (no shuffle of points) and emits one partial row per centroid it used;
-* a larger set stays a distributed DataFrame and is searched by joins (see
+* a larger set stays a distributed DataFrame and is searched strip by strip (see
   :mod:`geotally.operators.partitioned`), with the same result;
 * an aggregation on (group, id) merges the partials into the new centroids.
 
@@ -60,7 +60,7 @@ def within_budget(centroids: DataFrame, max_centroids: int = DEFAULT_MAX_CENTROI
     typed = rows.withColumns({"g": F.col("g").cast("long"), "id": F.col("id").cast("long"),
                               "x": F.col("x").cast("double"), "y": F.col("y").cast("double")})
     known = at_most is not None and at_most <= max_centroids
-    if not known and typed.limit(max_centroids + 1).count() > max_centroids:
+    if not known and typed.count() > max_centroids:
         return typed
     return typed.toPandas()
 
@@ -118,7 +118,7 @@ def round_sums(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "
     total = [F.sum(c).alias(c) for c in ["sum_x", "sum_y", "n", "sse"]]
     total.append(F.sum(F.col("mark").cast("decimal(38,0)")).alias("mark"))
     if isinstance(centroids, DataFrame):
-        near = PT.CellTree(centroids).nearest(PT.positions_of(points, x, y, group))
+        near = PT.nearest(PT.positions_of(points, x, y, group), centroids)
         w = F.col("w")
         parts = near.select("g", "id", (F.col("x") * w).alias("sum_x"), (F.col("y") * w).alias("sum_y"), w.alias("n"),
                             (F.col("distance") * F.col("distance") * w).alias("sse"), (_mark("x", "y") * w).alias("mark"))

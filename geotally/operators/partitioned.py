@@ -1,123 +1,163 @@
 """Exact nearest-centroid search for centroid sets too large to broadcast.
 
-The centroids stay a distributed DataFrame, summarised as a tree of square
-cells: level 0 cells have side ``s0`` and level j cells side ``s0 * 2**j``.
-Every non-empty cell keeps one representative, the smallest (id, x, y) in it.
-
-A point starts at the few top cells of its group and walks down as joins. In
-each (point, cell) pair the cell's square gives a lower bound of the distance
-and its representative an upper bound; a pair whose lower bound exceeds the
-point's smallest upper bound is dropped. The nearest centroid and all tied with
-it survive, so the result equals a brute-force search, ties going to the lowest
-id. Equal positions are searched once, with their number as a weight.
-
-Each level is written to the shared folder and read back. That keeps plans and
-Spark's size estimates small, lets Spark split a skewed join (nothing later in
-the same plan relies on its partitioning), and limits the work lost with an
-executor to one level. Upper levels have only a few cells, so their rows are
-copied under several salts and the positions are dealt over them.
+The plane is cut into strips that hold about as many positions each, and points
+and centroids are dealt to tasks by strip. A task searches its own strip. A point
+whose nearest centroid there is closer than both borders is settled, which holds
+for nearly all. Each of the others goes once more, to the strips that the circle
+around it up to its best centroid so far reaches into.
+
+Equal positions are searched once, with their number as a weight, and of several
+centroids at one position only the lowest id counts. So no position, however
+crowded, makes a strip too large. The result equals a brute-force search, ties
+going to the lowest id.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.functions.geometry import is_finite
+from geotally.operators.nearest import CentroidTable
 from geotally.session import job_folder
 from geotally.sources.tables import saved
 
-_SLACK = 1e-12
-#: A level's join has at least this many keys; levels with fewer cells are copied under salts.
-_JOIN_KEYS = 1024
+#: Different positions of points and centroids that one task searches at once.
+STRIP_POSITIONS = 500_000
+
+_FOUND = "g long, x double, y double, w long, id long, distance double"
+
+
+class Strips:
+    """Where each group's plane is cut along x, and the outermost centroids of every strip."""
+
+    def __init__(self, positions: DataFrame, centroids: DataFrame, size: int):
+        places = positions.select("g", "x").union(centroids.select("g", "x"))
+        counts = places.groupBy("g").agg(F.count("*").alias("n")).where(F.col("n") > size)
+        most = counts.agg(F.max("n")).first()[0] or 0
+        parts = -(-most // size)
+        self.cuts: dict[int, np.ndarray] = {}
+        if parts > 1:
+            shares = [k / parts for k in range(1, parts)]
+            cuts = (places.join(F.broadcast(counts), "g").groupBy("g")
+                    .agg(F.percentile_approx("x", shares, max(10_000, 10 * parts)).alias("cuts"), F.max("n").alias("n")))
+            for row in cuts.collect():  # a few numbers for every strip
+                step = max(1, most // row["n"])
+                self.cuts[row["g"]] = np.unique(row["cuts"][step - 1:: step])
+        self.edges: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def of(self, g: np.ndarray, x: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(x), np.int64)
+        for group in np.unique(g).tolist():
+            if group in self.cuts:
+                own = g == group
+                out[own] = np.searchsorted(self.cuts[group], x[own], side="right")
+        return out
+
+    def room(self, g: int, strip: int, x: np.ndarray) -> np.ndarray:
+        """Distance to the nearer border of the strip."""
+        cuts = np.concatenate(([-np.inf], self.cuts.get(g, np.empty(0)), [np.inf]))
+        return np.minimum(x - cuts[strip], cuts[strip + 1] - x)
+
+    def set_edges(self, dealt: DataFrame) -> None:
+        """Keep the first and last centroid of every strip, so that any point knows one that is not far."""
+        at = F.struct("x", "y")
+        rows = dealt.groupBy("g", "strip").agg(F.array(F.min(at), F.max(at)).alias("ends")).select("g", F.explode("ends").alias("p")).orderBy("g", "p").collect()
+        found: dict[int, list] = {}
+        for row in rows:
+            found.setdefault(row["g"], []).append((row["p"]["x"], row["p"]["y"]))
+        self.edges = {g: tuple(np.array(p).T) for g, p in found.items()}
+
+    def reach(self, g: np.ndarray, x: np.ndarray, y: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """A distance within which every point has a centroid, or NaN if its group has none."""
+        out = best.copy()
+        for group in np.unique(g).tolist():
+            if group not in self.edges:
+                continue
+            own = np.flatnonzero(g == group)
+            ex, ey = self.edges[group]
+            after = np.searchsorted(ex, x[own])
+            for k in (after - 1, after):
+                k = np.clip(k, 0, len(ex) - 1)
+                out[own] = np.fmin(out[own], np.hypot(ex[k] - x[own], ey[k] - y[own]))
+        return out
+
+
+def _deal(rows: DataFrame, strips: Strips) -> DataFrame:
+    g, x = rows.columns.index("g"), rows.columns.index("x")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(strips.of(batch.column(g).to_numpy(), batch.column(x).to_numpy()))], [*batch.schema.names, "strip"])
+
+    return rows.mapInArrow(run, rows.withColumn("strip", F.lit(0).cast("long")).schema)
+
+
+def _search(points: DataFrame, centroids: DataFrame, strips: Strips) -> DataFrame:
+    """The nearest centroid inside the strip each point was dealt to, and whether none elsewhere can be nearer."""
+
+    def run(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        g, strip = (k.as_py() for k in key)
+        x, y = (left.column(c).to_numpy() for c in "xy")
+        table = CentroidTable(np.zeros(len(right)), *(right.column(c).to_numpy() for c in ("id", "x", "y")))
+        row, distance = table.nearest(np.zeros(len(x), np.int64), x, y)
+        hit = row >= 0
+        found = table.id[np.maximum(row, 0)] if table.size else row
+        settled = hit & (distance < strips.room(g, strip, x) * (1 - 1e-9))
+        return pa.table({"g": left.column("g"), "x": left.column("x"), "y": left.column("y"), "w": left.column("w"),
+                         "id": pa.array(found, pa.int64(), mask=~hit), "distance": pa.array(distance, pa.float64(), mask=~hit), "settled": pa.array(settled)})
+
+    return points.groupBy("g", "strip").cogroup(centroids.groupBy("g", "strip")).applyInArrow(run, f"{_FOUND}, settled boolean")
+
+
+def _other_strips(left_over: DataFrame, strips: Strips) -> DataFrame:
+    """Each point once for every further strip that may hold its nearest centroid."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            g, x, y = (batch.column(c).to_numpy() for c in range(3))
+            reach = strips.reach(g, x, y, batch.column(5).fill_null(np.nan).to_numpy()) * (1 + 1e-9)
+            known = ~np.isnan(reach)
+            own, reach = strips.of(g, x), np.where(known, reach, 0.0)
+            first, last = strips.of(g, x - reach), strips.of(g, x + reach)
+            each = np.repeat(np.arange(len(x)), last - first + 1)
+            strip = first[each] + np.arange(len(each)) - np.searchsorted(each, each)
+            keep = strip != own[each]
+            yield pa.RecordBatch.from_arrays([*batch.select([0, 1, 2, 3]).take(pa.array(each[keep])).columns, pa.array(strip[keep])], ["g", "x", "y", "w", "strip"])
+
+    return left_over.mapInArrow(run, "g long, x double, y double, w long, strip long")
+
+
+def nearest(positions: DataFrame, centroids: DataFrame, size: int = STRIP_POSITIONS) -> DataFrame:
+    """For distinct finite positions (g, x, y, w): g, x, y, w, id, distance.
+
+    ``centroids`` has g, id, x, y. Positions without any centroid in their group are left out.
+    """
+    folder = job_folder(positions.sparkSession, "strips")
+    typed = centroids.select(F.col("g").cast("long").alias("g"), F.col("id").cast("long").alias("id"), F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    sites = saved(_finite_xy(typed).groupBy("g", "x", "y").agg(F.min("id").alias("id")), f"{folder}/centroids")
+    points = saved(positions.select("g", "x", "y", "w"), f"{folder}/points")
+    strips = Strips(points, sites, size)
+    dealt = _deal(sites, strips)
+    if strips.cuts:
+        strips.set_edges(dealt)
+    own = saved(_search(_deal(points, strips), dealt, strips), f"{folder}/own")
+    if not strips.cuts:
+        return own.where("id is not null").drop("settled")
+    left_over = own.where("not settled")
+    more = _search(_other_strips(left_over, strips), dealt, strips)
+    best = left_over.union(more).where("id is not null").groupBy("g", "x", "y", "w").agg(F.min(F.struct("distance", "id")).alias("b"))
+    return own.where("settled").drop("settled").union(best.select("g", "x", "y", "w", "b.id", "b.distance"))
 
 
 def _finite_xy(df: DataFrame) -> DataFrame:
     return df.filter(is_finite(F.col("x")) & is_finite(F.col("y")))
 
 
-class CellTree:
-    """The cell summary of one centroid set (columns g, id, x, y), kept under ``folder``."""
-
-    def __init__(self, centroids: DataFrame, folder: str | None = None):
-        self.folder = folder or job_folder(centroids.sparkSession, "cell-tree")
-        cents = _finite_xy(centroids.select(
-            F.col("g").cast("long").alias("g"), F.col("id").cast("long").alias("id"),
-            F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")))
-        stats = cents.agg(F.count(F.lit(1)).alias("k"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-                          F.min("y").alias("y0"), F.max("y").alias("y1"),
-                          F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("m")).first()
-        self.size = int(stats.k)
-        if self.size == 0:
-            return
-        extent = max(stats.x1 - stats.x0, stats.y1 - stats.y0)
-        extent = extent if extent > 0 else max(float(stats.m), 1.0)
-        self.side = extent / max(math.sqrt(self.size), 1.0) / 2.0
-        self.levels = max(1, int(math.ceil(math.log2(extent / self.side))) + 1)
-        self.margin = _SLACK * (1.0 + float(stats.m))
-        s0 = F.lit(self.side)
-        self.base = cents.select("g", "id", "x", "y", F.floor(F.col("x") / s0).cast("long").alias("cx"),
-                                 F.floor(F.col("y") / s0).cast("long").alias("cy"))
-        level = F.explode(F.sequence(F.lit(0), F.lit(self.levels))).alias("level")
-        cells = (self.base.select("g", level, "cx", "cy", F.struct("id", "x", "y").alias("c"))
-                 .select("g", "level", F.call_function("shiftright", F.col("cx"), F.col("level")).alias("cx"),
-                         F.call_function("shiftright", F.col("cy"), F.col("level")).alias("cy"), "c")
-                 .groupBy("g", "level", "cx", "cy").agg(F.min("c").alias("rep")))
-        self.cells = saved(cells, f"{self.folder}/cells")
-        counts = self.cells.groupBy("level").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("g").alias("groups")).collect()
-        self.salts = {r.level: math.ceil(_JOIN_KEYS / r.n) for r in counts}
-        self.salts[self.levels + 1] = math.ceil(_JOIN_KEYS / max(r.groups for r in counts))
-
-    def _salted(self, cells: DataFrame, level: int) -> DataFrame:
-        return cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts[level] - 1))))
-
-    def _salt(self, level: int) -> Column:
-        return F.pmod(F.xxhash64("x", "y"), F.lit(self.salts[level])).cast("int")
-
-    def _within_bounds(self, pairs: DataFrame, level: int) -> DataFrame:
-        """The (point, cell) pairs of one level that may hold the point's nearest centroid."""
-        side = self.side * 2.0 ** level
-        lo_x = F.col("cx").cast("double") * F.lit(side) - F.lit(self.margin)
-        hi_x = (F.col("cx") + 1).cast("double") * F.lit(side) + F.lit(self.margin)
-        lo_y = F.col("cy").cast("double") * F.lit(side) - F.lit(self.margin)
-        hi_y = (F.col("cy") + 1).cast("double") * F.lit(side) + F.lit(self.margin)
-        gap_x = F.greatest(lo_x - F.col("x"), F.col("x") - hi_x, F.lit(0.0))
-        gap_y = F.greatest(lo_y - F.col("y"), F.col("y") - hi_y, F.lit(0.0))
-        rx, ry = F.col("rep.x") - F.col("x"), F.col("rep.y") - F.col("y")
-        bound = F.min(F.sqrt(rx * rx + ry * ry)).over(Window.partitionBy("g", "x", "y"))
-        return (pairs.withColumn("bound", bound)
-                .filter(F.sqrt(gap_x * gap_x + gap_y * gap_y) <= F.col("bound") * F.lit(1.0 + _SLACK))
-                .select("g", "x", "y", "w", "cx", "cy"))
-
-    def nearest(self, positions: DataFrame) -> DataFrame:
-        """For distinct finite positions (g, x, y, w): g, x, y, w, id, distance.
-
-        Positions without any centroid in their group are left out.
-        """
-        if self.size == 0:
-            return positions.select("g", "x", "y", "w", F.lit(None).cast("long").alias("id"),
-                                    F.lit(None).cast("double").alias("distance")).limit(0)
-        walk = job_folder(positions.sparkSession, "cell-walk")
-        top = self.cells.filter(F.col("level") == self.levels).select("g", "cx", "cy", "rep")
-        pairs = saved(positions.withColumn("salt", self._salt(self.levels + 1))
-                      .join(self._salted(top, self.levels + 1), ["g", "salt"]).drop("salt"), f"{walk}/{self.levels}")
-        for level in range(self.levels, 0, -1):
-            children = self.cells.filter(F.col("level") == level - 1).select(
-                "g", F.shiftright("cx", 1).alias("px"), F.shiftright("cy", 1).alias("py"), "cx", "cy", "rep")
-            kept = self._within_bounds(pairs, level).withColumnsRenamed({"cx": "px", "cy": "py"})
-            pairs = saved(kept.withColumn("salt", self._salt(level))
-                          .join(self._salted(children, level), ["g", "px", "py", "salt"])
-                          .select("g", "x", "y", "w", "cx", "cy", "rep"), f"{walk}/{level - 1}")
-        cents = self.base.select("g", "cx", "cy", F.col("id").alias("cid"), F.col("x").alias("c_x"),
-                                 F.col("y").alias("c_y"))
-        dx, dy = F.col("c_x") - F.col("x"), F.col("c_y") - F.col("y")
-        near = self._within_bounds(pairs, 0).join(cents, ["g", "cx", "cy"]).withColumn("d", F.sqrt(dx * dx + dy * dy))
-        best = near.filter(is_finite(F.col("d"))).groupBy("g", "x", "y", "w").agg(F.min(F.struct("d", "cid")).alias("b"))
-        return best.select("g", "x", "y", "w", F.col("b.cid").alias("id"), F.col("b.d").alias("distance"))
-
-
 def _group(group: str | None) -> Column:
     return F.col(group).cast("long") if group else F.lit(0).cast("long")
 
@@ -131,7 +171,7 @@ def positions_of(points: DataFrame, x: str, y: str, group: str | None) -> DataFr
 def label(points: DataFrame, centroids: DataFrame, x: str = "x", y: str = "y",
           group: str | None = None, with_distance: bool = False) -> DataFrame:
     """Every point row with ``centroid`` (nearest id, or -1) and optionally ``distance``."""
-    near = CellTree(centroids).nearest(positions_of(points, x, y, group))
+    near = nearest(positions_of(points, x, y, group), centroids)
     keyed = points.withColumn("_g", _group(group)).withColumn("_x", F.col(x).cast("double")) \
         .withColumn("_y", F.col(y).cast("double"))
     found = near.select(F.col("g").alias("_g"), F.col("x").alias("_x"), F.col("y").alias("_y"),

@@ -81,6 +81,31 @@ def top_words_per_group(counts: DataFrame, group: str, n: int = 10) -> DataFrame
     return ranked.filter(F.col("rank") <= n).select(group, "rank", "word", "occurences")
 
 
+def word_index(lines: DataFrame, book: str = "book", line_no: str = "line_no", text: str = "text") -> DataFrame:
+    """Where each word occurs: word, book, and the ascending numbers of the book's lines with it.
+
+    Line numbers are gathered inside each task first, so a word that stands in
+    most lines reaches the shuffle as one row for each book and task.
+    """
+    words = lines.select(F.explode(F.array_distinct(T.line_words(text))).alias("word"), F.col(book).alias("book"), F.col(line_no).alias("line"))
+    return words.groupBy("word", "book").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+
+
+def keywords(lines: DataFrame, book: str = "book", text: str = "text", n: int = 10) -> DataFrame:
+    """The ``n`` words that set each book apart: book, rank, word, occurences, score.
+
+    The score is the word's count times ln(books / books with the word), so a
+    word found in every book scores 0; ties, up to rounding, go to the lower word.
+    """
+    counts = saved(word_counts(lines.withColumnRenamed(book, "book"), text, ["book"]), job_folder(lines.sparkSession, "book-words"))
+    books = counts.agg(F.count_distinct("book")).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("books"))
+    score = F.col("occurences") * F.log(F.lit(float(books)) / F.col("books"))
+    order = Window.partitionBy("book").orderBy(F.round("score", 9).desc(), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order).cast("long"))
+    return ranked.where(F.col("rank") <= n).select("book", "rank", "word", "occurences", "score")
+
+
 def vocabulary_stats(lines: DataFrame, text: str = "text") -> DataFrame:
     """One row: lines, tokens, words (non-empty), distinct_words."""
     words = F.explode(F.concat(F.array(F.lit("")), F.coalesce(T.line_words(text), F.array().cast("array<string>"))))  # one empty word for each line

@@ -29,7 +29,7 @@ from geotally.operators import kmeans as KM
 from geotally.operators import towers as TW
 from geotally.session import job_folder
 from geotally.sources.assignments import scan_assignments, write_assignments
-from geotally.sources.tables import read_table, saved
+from geotally.sources.tables import discard, read_table, saved
 
 # The five benchmark settings (k, rounds) used for timing.
 BENCHMARK_SETTINGS = [(500, 10), (500, 50), (500, 250), (50, 10), (250, 10)]
@@ -218,6 +218,34 @@ def kmeans_round_trace(spark: SparkSession, tables_dir: str, iterations: int = 1
     return state.history().select("round", "id", F.col("n").cast("long").alias("n"), "x", "y")
 
 
+def cluster_towers_large_k(spark: SparkSession, tables_dir: str,
+                           max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
+    """Tower clustering of the export in which LTE towers outnumber all others: centroid, lon, lat."""
+    return cluster_tower_rows(read_table(spark, tables_dir, "dense_towers"), max_centroids=max_centroids).assignments
+
+
+def kmeans_cluster_moves(spark: SparkSession, tables_dir: str, iterations: int = 10,
+                         max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
+    """How many points changed cluster in each assignment: round, moved.
+
+    Every point carries its last label, -1 before the first round, from one
+    assignment to the next. The last row is the final assignment.
+    """
+    towers = _towers(spark, tables_dir)
+    folder = job_folder(spark, "cluster-moves")
+    state = KM.KMeansState(spark, f"{folder}/fit")
+    seeds = tower_seeds(towers, max_centroids=max_centroids)
+    KM.fit(tower_points(towers), seeds, iterations, x="lon", y="lat", stop_when_stable=False, state=state, max_centroids=max_centroids)
+    labelled, moved = tower_points(towers).withColumn("last", F.lit(-1).cast("long")), []
+    for r in range(iterations + 1):
+        centroids = seeds if r == 0 else KM.within_budget(state.read(r), max_centroids)
+        now = saved(KM.label(labelled, centroids, x="lon", y="lat"), f"{folder}/labels={r + 1}")
+        moved.append((r + 1, now.where("centroid != last").count()))
+        discard(f"{folder}/labels={r}", spark)
+        labelled = now.drop("last").withColumnRenamed("centroid", "last")
+    return spark.createDataFrame(moved, "round long, moved long")
+
+
 def kmeans_until_stable(spark: SparkSession, tables_dir: str, max_rounds: int = 250,
                         max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Run rounds until no point changes cluster (at most ``max_rounds``): id, x, y, rounds."""
@@ -434,3 +462,10 @@ CLUSTER_GRID_PARTITIONED_SQL = kmeans_sql(
     _GRID_POINTS_SQL, _GRID_SEEDS_SQL, 10,
     "SELECT q.gx, q.gy, CAST(coalesce(f.id, -1) AS BIGINT) AS centroid, q.x AS lon, q.y AS lat "
     "FROM q LEFT JOIN f USING (pid)", grouped=True)
+
+CLUSTER_TOWERS_LARGE_K_SQL = CLUSTER_TOWERS_SQL.replace("FROM cell_towers", "FROM dense_towers")
+
+_LABELS = [f"SELECT pid, id FROM a{r}" for r in range(1, 11)] + ["SELECT pid, id FROM f"]
+KMEANS_CLUSTER_MOVES_SQL = kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, "\nUNION ALL\n".join(
+    f"""SELECT {r + 1} AS round, count(*) AS moved FROM p LEFT JOIN ({now}) n USING (pid) LEFT JOIN ({before}) b USING (pid)
+WHERE coalesce(n.id, -1) <> coalesce(b.id, -1)""" for r, (before, now) in enumerate(zip(["SELECT -1 AS pid, -1 AS id", *_LABELS], _LABELS))))

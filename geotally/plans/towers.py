@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from geotally.functions.formatting import two_decimals
+from geotally.operators import coverage, history, islands
 from geotally.operators import towers as TW
 from geotally.operators.merge import TowerTable
-from geotally.schemas import TOWER, TOWER_COLUMNS
+from geotally.schemas import TOWER_COLUMNS, TOWER_KEY
 from geotally.session import job_folder
 from geotally.sources.tables import read_table
-from geotally.sources.towers import scan_towers, write_towers
+from geotally.sources.towers import scan_damaged_towers, scan_towers, write_towers
 
 # A network parameter naming three networks of one country.
 EXAMPLE_NETWORKS = "1,6,78"
@@ -127,27 +127,49 @@ def approx_tower_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 
 
 def quarantine_towers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Split towers into a clean table and a quarantine table with a reason.
+    """Write usable towers to the table ``<output>/clean`` and the others, with a reason, to ``<output>/quarantine``.
 
-    One pass writes both, as partitions ``status=clean`` and ``status=quarantine``
-    of one Parquet table. Returns the quarantined rows (14 columns and reason).
+    Returns the quarantined rows (14 columns and reason).
     """
     output = output or job_folder(spark, "quarantine")
     towers = _towers(spark, tables_dir).withColumn("reason", TW.quarantine_reason())
-    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    towers.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(output)
-    return _with_status(spark, output, "quarantine").select(*TOWER_COLUMNS, "reason")
-
-
-def _with_status(spark: SparkSession, output: str, status: str) -> DataFrame:
-    """One side of the split; the schema is given, as a side without rows has no files."""
-    schema = StructType([*TOWER.fields, StructField("reason", StringType()), StructField("status", StringType())])
-    return spark.read.schema(schema).parquet(output).where(F.col("status") == status)
+    towers.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{output}/clean")
+    towers.where("reason is not null").write.mode("overwrite").parquet(f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/quarantine").select(*TOWER_COLUMNS, "reason")
 
 
 def clean_towers(spark: SparkSession, quarantine_output: str) -> DataFrame:
     """The clean table written by :func:`quarantine_towers`."""
-    return _with_status(spark, quarantine_output, "clean").select(*TOWER_COLUMNS)
+    return spark.read.parquet(f"{quarantine_output}/clean").select(*TOWER_COLUMNS)
+
+
+def load_damaged_export(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load tower CSV files with damaged lines into the tables ``<output>/sound`` and ``<output>/damaged``.
+
+    Returns both read back as one table: the 14 columns, reason and line.
+    """
+    output = output or job_folder(spark, "export")
+    rows = scan_damaged_towers(spark, path)
+    rows.where("reason is null").select(*TOWER_COLUMNS).write.mode("overwrite").parquet(f"{output}/sound")
+    rows.where("reason is not null").select("line", "reason").write.mode("overwrite").parquet(f"{output}/damaged")
+    both = spark.read.parquet(f"{output}/sound").unionByName(spark.read.parquet(f"{output}/damaged"), allowMissingColumns=True)
+    return both.select(*TOWER_COLUMNS, "reason", "line")
+
+
+def tower_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of every tower over the export and the later reports."""
+    both = (t.select(*TOWER_KEY, "updated", "lon", "lat", "range") for t in (_towers(spark, tables_dir), read_table(spark, tables_dir, "tower_diffs")))
+    return history.tower_history(next(both).union(next(both)))
+
+
+def coverage_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each network's groups of towers connected by hops of at most 0.01 degrees."""
+    return islands.coverage_islands(_towers(spark, tables_dir))
+
+
+def lte_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older towers that no LTE tower of their network covers."""
+    return coverage.lte_coverage_gaps(_towers(spark, tables_dir))
 
 
 def dedup_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,6 +254,34 @@ QUARANTINE_TOWERS_SQL = f"""SELECT * FROM (
               WHEN lon IS NULL OR lat IS NULL OR isnan(lon) OR isnan(lat) THEN 'position' END AS reason
   FROM cell_towers) WHERE reason IS NOT NULL"""
 
+TOWER_HISTORY_SQL = """WITH r AS (
+  SELECT * FROM cell_towers UNION ALL BY NAME SELECT * FROM tower_diffs),
+one AS (
+  SELECT radio, mcc, net, area, cell, updated, lon, lat, "range" FROM r
+  QUALIFY row_number() OVER (PARTITION BY radio, mcc, net, area, cell, updated
+    ORDER BY lon DESC NULLS LAST, lat DESC NULLS LAST, "range" DESC NULLS LAST) = 1),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lon IS DISTINCT FROM lag(lon) OVER w OR lat IS DISTINCT FROM lag(lat) OVER w
+              OR "range" IS DISTINCT FROM lag("range") OVER w THEN 1 ELSE 0 END AS fresh
+  FROM one WINDOW w AS (PARTITION BY radio, mcc, net, area, cell ORDER BY updated)),
+numbered AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY radio, mcc, net, area, cell ORDER BY updated) AS version FROM marked),
+versions AS (
+  SELECT radio, mcc, net, area, cell, version, min(updated) AS valid_from, arg_min(struct_pack(a := lon, b := lat, c := "range"), updated) AS spot,
+         count(*) AS reports FROM numbered GROUP BY ALL)
+SELECT radio, mcc, net, area, cell, valid_from,
+       lead(valid_from) OVER (PARTITION BY radio, mcc, net, area, cell ORDER BY version) AS valid_to,
+       spot.a AS lon, spot.b AS lat, spot.c AS "range", reports
+FROM versions"""
+
+LTE_COVERAGE_GAPS_SQL = """WITH t AS (
+  SELECT *, radians(CAST(lon AS DOUBLE)) AS l, radians(CAST(lat AS DOUBLE)) AS b
+  FROM cell_towers WHERE net IS NOT NULL AND isfinite(lon) AND isfinite(lat))
+SELECT radio, mcc, net, area, cell, lon, lat FROM t c
+WHERE radio <> 'LTE' AND NOT EXISTS (
+  SELECT 1 FROM t s WHERE s.radio = 'LTE' AND s.mcc = c.mcc AND s.net = c.net
+    AND 2 * 6371000 * asin(sqrt(least(1, power(sin((s.b - c.b) / 2), 2) + cos(s.b) * cos(c.b) * power(sin((s.l - c.l) / 2), 2)))) <= s."range")"""
+
 EXTRACT_AREA_TOWERS_SQL = f"""SELECT {_ALL} FROM cell_towers
 WHERE lon BETWEEN 10.0 AND 16.0 AND lat BETWEEN 48.0 AND 54.0 AND NOT isnan(lon) AND NOT isnan(lat)"""
 

@@ -98,6 +98,16 @@ def approx_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.
     return W.heavy_hitters(_lines(spark, tables_dir).select("text"), share=share)
 
 
+def book_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word and book, the numbers of the lines where the word stands."""
+    return W.word_index(_lines(spark, tables_dir))
+
+
+def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 words of each book that are most particular to it."""
+    return W.keywords(_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the tables registered as views.
 # DuckDB's \s leaves out the vertical tab, so the six characters are spelled out.
@@ -172,3 +182,15 @@ SELECT word, CAST(occurences AS DOUBLE) AS occurences
 FROM ({WORD_COUNT_SQL})
 WHERE occurences >= 0.001 * (SELECT sum(occurences) FROM ({WORD_COUNT_SQL}))
 """
+
+BOOK_INDEX_SQL = _TOKENS_CTE + """
+SELECT word, book, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT regexp_replace(lower(token), '[^a-z]', '', 'g') AS word, book, line_no FROM tok)
+WHERE word <> '' GROUP BY word, book"""
+
+BOOK_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_PER_BOOK_SQL}),
+s AS (
+  SELECT book, word, occurences, occurences * ln((SELECT count(DISTINCT book) FROM c) / count(*) OVER (PARTITION BY word)) AS score FROM c)
+SELECT book, row_number() OVER (PARTITION BY book ORDER BY round(score, 9) DESC, word) AS rank, word, occurences, score
+FROM s QUALIFY rank <= 10"""

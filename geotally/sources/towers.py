@@ -13,7 +13,13 @@ _CSV_TEXT = {
     "ignoreTrailingWhiteSpace": False,
     "nullValue": "",
     "nanValue": "NaN",
+    # Quotation marks are text like any other.
+    "quote": "",
 }
+#: Never part of a line, so a reader that splits at it returns whole lines.
+_NO_SEPARATOR = "\x01"
+_WHOLE = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^(NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 
 
 def scan_towers(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -32,6 +38,32 @@ def scan_towers(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .csv(path).where(every))
 
 
+def scan_damaged_towers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read tower CSV files that may hold damaged lines, without losing or failing on any.
+
+    A line is sound if it has exactly 14 fields and each field but radio is empty
+    or a number of its column's type. Sound lines give the 14 typed columns, with
+    ``reason`` and ``line`` null. Damaged ones give the unchanged ``line`` and the
+    ``reason``: 'fields' for a wrong number of fields, else 'number'. Every line is
+    judged whole, whichever columns a query reads. Empty lines hold no row.
+    """
+    lines = (spark.read.schema("line string").option("header", True).option("enforceSchema", True)
+             .options(**{**_CSV_TEXT, "sep": _NO_SEPARATOR}).csv(path))
+    fields = F.split("line", ",", -1)
+    values = {f.name: F.nullif(F.get("fields", F.lit(i)), F.lit("")) for i, f in enumerate(TOWER.fields)}
+    typed, sound = {}, F.lit(True)
+    for field in TOWER.fields:
+        value, kind = values[field.name], field.dataType.simpleString()
+        typed[field.name] = value.try_cast(kind)
+        if kind != "string":
+            number = value.rlike(_WHOLE if kind == "bigint" else _DECIMAL) & typed[field.name].isNotNull()
+            sound = sound & (value.isNull() | number)
+    reason = F.when(F.size("fields") != len(TOWER_COLUMNS), "fields").when(~sound, "number")
+    judged = lines.withColumn("fields", fields).withColumn("reason", reason)
+    return judged.select(*(F.when(F.col("reason").isNull(), typed[c]).alias(c) for c in TOWER_COLUMNS), "reason",
+                         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
+
+
 def write_towers(towers: DataFrame, path: str) -> None:
     """Write towers as CSV in the export layout: header line, columns in
     export order, null as an empty field, text unchanged. Replaces the target.

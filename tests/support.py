@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["cell_towers", "tower_diffs", "text_lines", "points", "centers"]
+TABLES = ["cell_towers", "tower_diffs", "dense_towers", "text_lines", "points", "centers"]
 
 
 def data_root() -> str:

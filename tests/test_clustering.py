@@ -351,13 +351,33 @@ def test_jobs_give_the_same_result_beyond_the_broadcast_budget(spark, scratch, j
     assert_same_rows(job(spark, scratch, max_centroids=3, **options), job(spark, scratch, **options))
 
 
-def test_positions_at_one_place_are_dealt_over_many_keys_at_every_level(spark):
+@pytest.mark.parametrize("size", [300, 1_000_000])
+def test_search_by_strips_equals_the_search_of_all_centroids(spark, size):
     from geotally.operators import partitioned as PT
-    cents = spark.range(200).selectExpr("0L g", "id", "double(id % 14) x", "double(id div 14) y")
-    tree = PT.CellTree(cents)
-    cells = {r.level: r["count"] for r in tree.cells.groupBy("level").count().collect()}
-    assert all(tree.salts[level] * n >= 1024 for level, n in cells.items())
-    assert tree.salts[tree.levels + 1] == 1024
+    from geotally.operators.nearest import CentroidTable
+    draw = np.random.default_rng(1)
+    points = pd.DataFrame({"g": draw.integers(0, 4, 5000), "x": np.round(draw.normal(0, 5, 5000), 1), "y": np.round(draw.normal(0, 5, 5000), 1)})
+    points = points.drop_duplicates().assign(w=1)
+    cents = pd.DataFrame({"g": draw.integers(0, 3, 1500), "id": draw.integers(0, 900, 1500), "x": np.round(draw.normal(3, 2, 1500), 1), "y": np.round(draw.normal(0, 3, 1500), 1)})
+    table = CentroidTable(cents.g, cents.id, cents.x, cents.y)
+    rows, distance = table.nearest(points.g.to_numpy(), points.x.to_numpy(), points.y.to_numpy())
+    want = {(g, x, y): (int(table.id[k]), d) for g, x, y, k, d in zip(points.g, points.x, points.y, rows, distance) if k >= 0}
+    found = PT.nearest(spark.createDataFrame(points), spark.createDataFrame(cents), size).collect()
+    assert {(r.g, r.x, r.y): (r.id, r.distance) for r in found} == want and len(found) == len(want)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_clustering_with_more_seeds_than_points(spark, sf):
+    d = tables_dir(sf)
+    found = C.cluster_towers_large_k(spark, d)
+    assert_same_rows(found, sql_frame(d, C.CLUSTER_TOWERS_LARGE_K_SQL))
+
+
+def test_cluster_moves_match_sql(spark):
+    d = tables_dir("sf0.001")
+    rows = C.kmeans_cluster_moves(spark, d)
+    assert_same_rows(rows, sql_frame(d, C.KMEANS_CLUSTER_MOVES_SQL))
+    assert [r.round for r in rows.collect()] == list(range(1, 12))
 
 
 def test_mini_batches_depend_only_on_the_rows(spark):

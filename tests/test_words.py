@@ -62,7 +62,7 @@ def test_top_words_ties_break_by_word(spark):
 
 ORACLES = [
     ("word_count", P.WORD_COUNT_SQL), ("split_whitespace", P.SPLIT_WHITESPACE_SQL),
-    ("strip_non_letters", P.STRIP_NON_LETTERS_SQL), ("tokenize", P.TOKENIZE_SQL),
+    ("strip_non_letters", P.STRIP_NON_LETTERS_SQL), ("book_index", P.BOOK_INDEX_SQL), ("book_keywords", P.BOOK_KEYWORDS_SQL), ("tokenize", P.TOKENIZE_SQL),
     ("drop_empty_words", P.DROP_EMPTY_WORDS_SQL), ("count_by_word", P.COUNT_BY_WORD_SQL),
     ("word_count_per_book", P.WORD_COUNT_PER_BOOK_SQL), ("top_words", P.TOP_WORDS_SQL),
     ("top_words_per_book", P.TOP_WORDS_PER_BOOK_SQL), ("vocabulary_stats", P.VOCABULARY_STATS_SQL),
