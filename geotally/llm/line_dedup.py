@@ -4,8 +4,8 @@ A line's tokens are its five-word shingles. Two lines match at a Jaccard
 similarity of 75 % or more. Tokens are ordered by rarity in the whole corpus;
 then two matching lines must share a token among the first quarter of each, at
 positions and with lengths that still allow the similarity. Only such pairs are
-compared in full. Tasks cut and hash the lines in Arrow batches; grouping and
-joining are Spark's.
+compared in full. Words and shingles are compared by 64-bit hashes. Everything
+is built from DataFrame functions.
 
 A line goes as soon as one earlier line matches it, so a first pass compares each
 line only with the earliest line it shares most tokens with. That settles nearly
@@ -16,113 +16,73 @@ no group is expanded into all of its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.llm.text import Words, grouped, mix, shingles, utf8, words
 from geotally.session import job_folder
-from geotally.sources.tables import read_table, saved
+from geotally.sources.tables import discard, read_table, saved
 
 PERCENT = 75
 SHINGLE_WORDS = 5
 #: Token counts are kept in this many slots by hash, so the order needs a table of fixed size.
-RARITY_SLOTS = 1 << 16
+RARITY_SLOTS = 1 << 14
 #: A line's place in the corpus is its document id times this number plus its line number.
 SPAN = 1 << 31
+#: Up to this many line hashes are sent to every executor in place of shuffling the texts.
+BROADCAST_KEYS = 2_000_000
 
-_FACTOR = 0xD6E8FEB86659FD93
+#: Tokens are hashes of this many bits; the bits above them hold how frequent a token is.
+_TOKEN_BITS = 58
 
 
-class Lines:
-    """Lines with a word of a group of texts: ``doc`` and ``number`` say where, two 64-bit hashes what."""
+def _words(docs: DataFrame) -> DataFrame:
+    """Every line with a word of ``(id, text)`` rows: ``id, line_no``, the hashes of its words ``w``, and two hashes of all of them."""
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    found = F.array_remove(F.split("line", "[ \t\x0b\f\r]+"), "")
+    hashed = lines.select("id", "line_no", F.transform(found, lambda word: F.xxhash64(word)).alias("w")).where(F.size("w") > 0)
+    return hashed.select("id", "line_no", "w", F.xxhash64("w").alias("key"), F.xxhash64(F.lit(1), "w").alias("check"))
 
-    def __init__(self, column: pa.Array):
-        raw, offsets = utf8(column)
-        breaks = np.flatnonzero(raw == 10) + 1
-        edges = np.sort(np.concatenate((offsets, breaks)), kind="stable")
-        w = words(raw, edges)
-        full = np.flatnonzero(w.counts)
-        self.words = Words(w.start, w.end, np.append(w.at[full], len(w.start)), w.hashes)
-        self.doc = np.searchsorted(offsets, w.start[w.at[full]], side="right") - 1
-        before = np.searchsorted(breaks, offsets[self.doc], side="right")
-        self.number = np.searchsorted(breaks, w.start[w.at[full]], side="right") - before
-        self.key, self.check = self._hashes(w.hashes), self._hashes(mix(w.hashes + np.uint64(1)))
 
-    def _hashes(self, of: np.ndarray) -> np.ndarray:
-        """Hash of each line's word sequence."""
-        steps = []
-        for factor in (_FACTOR, pow(_FACTOR, -1, 1 << 64)):
-            p = np.full(len(of) + 1, factor, np.uint64)
-            p[0] = 1
-            steps.append(np.cumprod(p))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(of * steps[0][:-1])))
-        at = self.words.at
-        return mix((sums[at[1:]] - sums[at[:-1]]) * steps[1][at[:-1]]).view(np.int64)
+def _shingles(w: Column) -> Column:
+    """Hashes of all runs of ``SHINGLE_WORDS`` words of a line that has so many."""
+    rest = range(1, SHINGLE_WORDS)
+    low = F.lit((1 << _TOKEN_BITS) - 1)
+    return F.transform(F.slice(w, 1, F.size(w) - (SHINGLE_WORDS - 1)), lambda first, i: F.xxhash64(first, *(F.get(w, i + k) for k in rest)).bitwiseAND(low))
 
 
-def _distinct(runs: np.ndarray) -> np.ndarray:
-    runs = np.sort(runs)
-    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
+def _slot(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(RARITY_SLOTS - 1)).cast("int")
 
 
-def _keys(docs: DataFrame) -> DataFrame:
-    """Place and hashes of every line of ``(id, text)`` rows."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped(batches, 1):
-            own = Lines(group.column(1))
-            yield pa.RecordBatch.from_arrays([group.column(0).take(pa.array(own.doc)), pa.array(own.number.astype(np.int32)), pa.array(own.key), pa.array(own.check)],
-                                             ["doc_id", "line_no", "key", "check"])
-
-    return docs.mapInArrow(run, "doc_id long, line_no int, key long, check long")
-
-
-def _rarity(docs: DataFrame) -> np.ndarray:
-    """Size class of the number of tokens in each slot, over all lines."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_SLOTS, np.int64)
-        for group in grouped(batches, 1):
-            runs, _ = shingles(Lines(group.column(1)).words, SHINGLE_WORDS)
-            total += np.bincount(runs & np.uint64(RARITY_SLOTS - 1), minlength=RARITY_SLOTS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
-
-    counts = docs.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()  # one row a slot
-    out = np.zeros(RARITY_SLOTS, np.uint64)
-    out[counts["slot"].to_numpy(np.int64)] = np.log2(counts["n"].to_numpy(np.float64)).astype(np.uint64)
+def _frequency(lines: DataFrame) -> list[int]:
+    """For each slot how much more frequent its tokens are than usual, as a power of two; 0 for all but frequent ones."""
+    counts = lines.select(F.explode(_shingles(F.col("w"))).alias("t")).groupBy(_slot(F.col("t")).alias("slot")).agg(F.count("*").alias("n")).collect()  # one row a slot
+    usual = sum(r["n"] for r in counts) / RARITY_SLOTS
+    out = [0] * RARITY_SLOTS
+    for r in counts:
+        out[r["slot"]] = min(15, max(0, int(math.log2(r["n"] / usual)))) if usual else 0
     return out
 
 
 def _first_tokens(docs: DataFrame) -> DataFrame:
-    """The tokens by which lines can meet: ``(t, key, n, at, id)`` with the number of tokens, the token's place in
-    their order and the smallest document id among copies of the line, for each task's part of the rows."""
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped(batches, 1):
-            own = Lines(group.column(1))
-            runs, at = shingles(own.words, SHINGLE_WORDS)
-            ranked = (rarity.value[runs & np.uint64(RARITY_SLOTS - 1)] << np.uint64(56)) | (runs & np.uint64((1 << 56) - 1))
-            order = np.lexsort((group.column(0).to_numpy()[own.doc], own.key))  # rows come in any order of ids
-            fresh = order[np.unique(own.key[order], return_index=True)[1]]
-            found, sizes = [], []
-            for i in fresh.tolist():
-                t = _distinct(ranked[at[i]: at[i + 1]])
-                sizes.append(len(t))
-                found.append(t[: len(t) + 1 + (-PERCENT * len(t) // 100)])
-            taken = np.array([len(t) for t in found], np.int64)
-            place = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)), pa.array(np.repeat(own.key[fresh], taken)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), taken)), pa.array(place.astype(np.int32)),
-                 group.column(0).take(pa.array(np.repeat(own.doc[fresh], taken)))], ["t", "key", "n", "at", "id"])
-
-    return docs.mapInArrow(run, "t long, key long, n int, at int, id long")
+    """The tokens by which lines can meet: ``(t, key, n, at, id)`` with the number of tokens and the token's place in their order."""
+    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS)
+    frequency = _frequency(lines)
+    sets = lines.select("id", "key", F.sort_array(F.array_distinct(_shingles(F.col("w")))).alias("tokens"))
+    n = F.size("tokens")
+    needed = (n + 1 - F.ceil(n * PERCENT / 100)).cast("int")
+    if any(frequency):
+        levels = F.from_json(F.lit(str(frequency)), "array<int>")
+
+        def ranked(t: Column) -> Column:
+            return t.bitwiseOR(F.shiftleft(F.get(levels, _slot(t)).cast("long"), _TOKEN_BITS))
+
+        # Most lines have no frequent token among their first ones, and then the order stays as it is.
+        moved = F.exists(F.slice("tokens", 1, needed), lambda t: F.get(levels, _slot(t)) > 0)
+        sets = sets.withColumn("tokens", F.when(moved, F.sort_array(F.transform("tokens", ranked))).otherwise(F.col("tokens")))
+    return sets.select("id", "key", n.alias("n"), F.posexplode(F.slice("tokens", 1, needed)).alias("at", "t")).select("t", "key", "n", "at", "id")
 
 
 def _span() -> Column:
@@ -130,43 +90,30 @@ def _span() -> Column:
 
 
 def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """All tokens ``(key, tokens)`` of the lines at the given places."""
-    listed = places.select(F.floor(F.col("place") / _span()).cast("long").alias("id"), F.pmod("place", _span()).cast("int").alias("line"))
-    texts = docs.join(listed.groupBy("id").agg(F.collect_list("line").alias("lines")), "id").select("lines", "text")
+    """All tokens ``(key, place, tokens)`` of the lines ``(key, place)``."""
+    near = F.broadcast(places) if places.count() <= BROADCAST_KEYS else places
+    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS).join(near, "key").where(_place("id", "line_no") == F.col("place"))
+    return lines.select("key", "place", F.array_distinct(_shingles(F.col("w"))).alias("tokens")).dropDuplicates(["key"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped(batches, 1):
-            own, lines = Lines(group.column(1)), group.column(0)
-            wanted = np.repeat(np.arange(len(lines)), lines.value_lengths().to_numpy()) * SPAN + lines.flatten().to_numpy()
-            runs, at = shingles(own.words, SHINGLE_WORDS)
-            chosen = np.flatnonzero(np.isin(own.doc * SPAN + own.number, wanted))
-            sets = [_distinct(runs[at[i]: at[i + 1]]).tobytes() for i in chosen.tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(own.key[chosen]), pa.array(sets, pa.binary())], ["key", "tokens"])
 
-    return texts.mapInArrow(run, "key long, tokens binary").dropDuplicates(["key"])
+def _place(doc_id: str, line_no: str) -> Column:
+    return (F.col(doc_id).cast("decimal(20,0)") * _span() + F.col(line_no)).cast("decimal(38,0)")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, at: DataFrame, folder: str) -> DataFrame:
     """The later line of each pair ``(a, b)`` that matches, with the place of the earlier: ``(key, match)``."""
     pairs = saved(pairs, f"{folder}/pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(at, "key")
-    sets = saved(_token_sets(docs, named).join(named, "key"), f"{folder}/tokens")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ok = np.zeros(batch.num_rows, bool)
-            for i, both in enumerate(zip(batch.column(4), batch.column(5))):
-                s, u = (np.frombuffer(v.as_buffer(), np.uint64) for v in both)
-                every = np.sort(np.concatenate((s, u)))
-                shared = np.count_nonzero(every[1:] == every[:-1])
-                ok[i] = 100 * shared >= PERCENT * (len(every) - shared)
-            yield batch.select([0, 1, 2, 3]).filter(pa.array(ok))
-
+    named = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(at, "key"), f"{folder}/named")
+    sets = saved(_token_sets(docs, named), f"{folder}/tokens")
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("place").alias("p"), F.col("tokens").alias("s")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("place").alias("q"), F.col("tokens").alias("u")), "b"))
-    matches = both.select("a", "b", "p", "q", "s", "u").mapInArrow(compare, "a long, b long, p decimal(38,0), q decimal(38,0)")
+    shared = F.size(F.array_intersect("s", "u"))
+    matches = both.where(100 * shared >= PERCENT * (F.size("s") + F.size("u") - shared))
     later = matches.select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("p", "q").alias("match"))
-    return saved(later.groupBy("key").agg(F.min("match").alias("match")), f"{folder}/matches")
+    found = saved(later.groupBy("key").agg(F.min("match").alias("match")), f"{folder}/matches")
+    for name in ("pairs", "named", "tokens"):
+        discard(f"{folder}/{name}", docs.sparkSession)
+    return found
 
 
 def _may_match(n: Column, at: Column, m: Column, place: Column) -> Column:
@@ -181,9 +128,9 @@ def matching_lines(docs: DataFrame, at: DataFrame, folder: str) -> DataFrame:
     ``at`` holds the first place of each line as ``(key, place)``.
     """
     own = Window.partitionBy("t")
-    rows = _first_tokens(docs).repartition("t").groupBy("t", "key", "n", "at").agg(F.min("id").alias("id"))  # copies of a line count once
     hub = F.min(F.struct("id", "key", "n", "at")).over(own)
-    shared = saved(rows.withColumns({"lines": F.count("*").over(own), "hub": hub}).where("lines > 1").drop("lines"), f"{folder}/shared")
+    rows = _first_tokens(docs).withColumns({"low": F.min("key").over(own), "high": F.max("key").over(own), "hub": hub}).where("low != high")
+    shared = saved(rows.groupBy("t", "key", "n", "at").agg(F.min("id").alias("id"), F.first("hub").alias("hub")), f"{folder}/shared")  # copies of a line count once
 
     near = shared.where((F.col("key") != F.col("hub.key")) & _may_match(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
     common = near.groupBy(F.col("key").alias("a"), F.col("hub.key").alias("b")).agg(F.count("*").alias("common"))
@@ -203,14 +150,14 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     when it has the same words as an earlier one or matches it. A line of fewer
     than five words only matches its equals; blank lines match nothing. Null
     texts and rows without an id have no lines. Repeated rows of a document
-    count as the same lines and stay. Other columns are ignored. ``doc_id`` must
+    count as the same lines and stay. Texts and lines of any length count whole. No rows
+    give no lines. Other columns are ignored. ``doc_id`` must
     be an integer column.
     """
     folder = job_folder(docs.sparkSession, "repeated-lines")
     own = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
-    lines = saved(_keys(own), f"{folder}/lines")
-    span = _span()
-    place = (F.col("doc_id").cast("decimal(20,0)") * span + F.col("line_no")).cast("decimal(38,0)")
+    lines = saved(_words(own).select(F.col("id").alias("doc_id"), "line_no", "key", "check"), f"{folder}/lines")
+    span, place = _span(), _place("doc_id", "line_no")
     firsts = saved(lines.groupBy("key", "check").agg(F.min(place).alias("place")), f"{folder}/firsts")
     earlier = matching_lines(own, firsts.groupBy("key").agg(F.min("place").alias("place")), folder)
     known = firsts.join(earlier, "key", "left").select("key", "check", F.least("place", "match").alias("first"))
