@@ -66,9 +66,12 @@ def _frequency(lines: DataFrame) -> list[int]:
     return out
 
 
-def _first_tokens(docs: DataFrame) -> DataFrame:
-    """The tokens by which lines can meet: ``(t, key, n, at, id)`` with the number of tokens and the token's place in their order."""
-    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS)
+def _first_tokens(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """The tokens by which lines can meet: ``(t, key, n, at, id)`` with the number of tokens and the token's place in their order.
+
+    ``copied`` has the first ``place`` of every line that has copies; the copies themselves are left out.
+    """
+    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS).join(_near(copied), "key", "left").where(F.col("place").isNull() | (F.col("place") == _place("id", "line_no")))
     frequency = _frequency(lines)
     sets = lines.select("id", "key", F.sort_array(F.array_distinct(_shingles(F.col("w")))).alias("tokens"))
     n = F.size("tokens")
@@ -89,11 +92,21 @@ def _span() -> Column:
     return F.lit(SPAN).cast("decimal(11,0)")
 
 
+def _near(lines: DataFrame) -> DataFrame:
+    """A table of line hashes, sent to every executor if it is small enough."""
+    return F.broadcast(lines) if lines.count() <= BROADCAST_KEYS else lines
+
+
 def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """All tokens ``(key, place, tokens)`` of the lines ``(key, place)``."""
-    near = F.broadcast(places) if places.count() <= BROADCAST_KEYS else places
-    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS).join(near, "key").where(_place("id", "line_no") == F.col("place"))
-    return lines.select("key", "place", F.array_distinct(_shingles(F.col("w"))).alias("tokens")).dropDuplicates(["key"])
+    """All tokens of the lines ``(key, place)``: ``key, place, tokens, n, parity``.
+
+    Bit b of ``parity`` says whether an odd number of tokens falls on b. Two
+    lines differ in at least as many tokens as their parities do in bits.
+    """
+    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS).join(_near(places), "key").where(_place("id", "line_no") == F.col("place"))
+    sets = lines.select("key", "place", F.array_distinct(_shingles(F.col("w"))).alias("tokens"))
+    bit = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))))
+    return sets.withColumns({"n": F.size("tokens"), "parity": bit})
 
 
 def _place(doc_id: str, line_no: str) -> Column:
@@ -105,13 +118,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, at: DataFrame, folder: str) ->
     pairs = saved(pairs, f"{folder}/pairs")
     named = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(at, "key"), f"{folder}/named")
     sets = saved(_token_sets(docs, named), f"{folder}/tokens")
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("place").alias("p"), F.col("tokens").alias("s")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("place").alias("q"), F.col("tokens").alias("u")), "b"))
+    unlike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    likely = (pairs.join(sets.select(F.col("key").alias("a"), F.col("place").alias("p"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a")), "a")
+              .join(sets.select(F.col("key").alias("b"), F.col("place").alias("q"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b")), "b")
+              .where((100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "p", "q"))
+    both = (saved(likely, f"{folder}/likely").join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("s")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("u")), "b"))
     shared = F.size(F.array_intersect("s", "u"))
     matches = both.where(100 * shared >= PERCENT * (F.size("s") + F.size("u") - shared))
     later = matches.select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("p", "q").alias("match"))
     found = saved(later.groupBy("key").agg(F.min("match").alias("match")), f"{folder}/matches")
-    for name in ("pairs", "named", "tokens"):
+    for name in ("pairs", "named", "tokens", "likely"):
         discard(f"{folder}/{name}", docs.sparkSession)
     return found
 
@@ -122,15 +139,15 @@ def _may_match(n: Column, at: Column, m: Column, place: Column) -> Column:
     return (100 * m >= PERCENT * n) & (100 * n >= PERCENT * m) & ((100 + PERCENT) * reach >= PERCENT * (n + m))
 
 
-def matching_lines(docs: DataFrame, at: DataFrame, folder: str) -> DataFrame:
+def matching_lines(docs: DataFrame, at: DataFrame, copied: DataFrame, folder: str) -> DataFrame:
     """Lines ``(key, match)`` of ``(id, text)`` rows that match an earlier line, and its place.
 
-    ``at`` holds the first place of each line as ``(key, place)``.
+    ``at`` holds the first place of each line as ``(key, place)``, ``copied`` those of lines with copies.
     """
     own = Window.partitionBy("t")
     hub = F.min(F.struct("id", "key", "n", "at")).over(own)
-    rows = _first_tokens(docs).withColumns({"low": F.min("key").over(own), "high": F.max("key").over(own), "hub": hub}).where("low != high")
-    shared = saved(rows.groupBy("t", "key", "n", "at").agg(F.min("id").alias("id"), F.first("hub").alias("hub")), f"{folder}/shared")  # copies of a line count once
+    rows = _first_tokens(docs, copied).withColumns({"low": F.min("key").over(own), "high": F.max("key").over(own), "hub": hub}).where("low != high")
+    shared = saved(rows.drop("low", "high"), f"{folder}/shared")
 
     near = shared.where((F.col("key") != F.col("hub.key")) & _may_match(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
     common = near.groupBy(F.col("key").alias("a"), F.col("hub.key").alias("b")).agg(F.count("*").alias("common"))
@@ -158,8 +175,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
     lines = saved(_words(own).select(F.col("id").alias("doc_id"), "line_no", "key", "check"), f"{folder}/lines")
     span, place = _span(), _place("doc_id", "line_no")
-    firsts = saved(lines.groupBy("key", "check").agg(F.min(place).alias("place")), f"{folder}/firsts")
-    earlier = matching_lines(own, firsts.groupBy("key").agg(F.min("place").alias("place")), folder)
+    firsts = saved(lines.groupBy("key", "check").agg(F.min(place).alias("place"), F.count("*").alias("n")), f"{folder}/firsts")
+    copied = firsts.where("n > 1").groupBy("key").agg(F.min("place").alias("place"))
+    earlier = matching_lines(own, firsts.groupBy("key").agg(F.min("place").alias("place")), copied, folder)
+    discard(f"{folder}/shared", docs.sparkSession)
     known = firsts.join(earlier, "key", "left").select("key", "check", F.least("place", "match").alias("first"))
     return (lines.withColumn("place", place).join(known, ["key", "check"]).where("first < place")
             .select("doc_id", "line_no", F.floor(F.col("first") / span).cast("long").alias("first_doc_id"), F.pmod("first", span).cast("int").alias("first_line_no")))
