@@ -3,8 +3,9 @@
 Documents with equal shingle sets form one class, and only its smallest id goes
 on. Classes that share a band of their signatures are candidates. A candidate's
 signatures are compared a few values at a time, and the pair is dropped once the
-posterior probability that it is similar enough falls below ``miss``. Survivors
-are confirmed on their full shingle sets.
+posterior probability that it is similar enough falls below ``miss``, or once a
+sketch shows that the sets differ in too many shingles. Survivors are confirmed
+on their full shingle sets.
 
 Three searches keep the pairs few. The first tries each class with the most
 similar of the smallest ids of its buckets, which joins most groups of copies.
@@ -55,6 +56,9 @@ class MinHashSettings:
         return self.bands * self.band_rows
 
 
+#: Bits of the parity sketch: bit b says whether an odd number of a set's shingles falls on b.
+PARITY_BITS = 2048
+
 _DRAW = np.random.Generator(np.random.PCG64(71_993))
 _MASKS = _DRAW.integers(0, 1 << 32, 1024, dtype=np.uint64).astype(np.uint32)
 _FACTORS = _DRAW.integers(0, 1 << 32, 1024, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -92,18 +96,26 @@ def similar_signatures(x: np.ndarray, y: np.ndarray, s: MinHashSettings) -> tupl
     return alive, matches[alive]
 
 
+def close_enough(sizes: np.ndarray, parities: np.ndarray, other_sizes: np.ndarray, other_parities: np.ndarray, s: MinHashSettings) -> np.ndarray:
+    """Whether two sets may differ in few enough shingles. They differ in at least as many as their parities do in bits,
+    so no pair that is similar enough is ruled out."""
+    unlike = np.bitwise_count(parities ^ other_parities).sum(axis=1, dtype=np.int64)
+    return (100 + s.percent) * unlike <= (100 - s.percent) * (sizes + other_sizes)
+
+
 def _signatures(column: pa.Array, s: MinHashSettings) -> list[pa.Array]:
-    """Set size, set fingerprint, signature and band keys of each text."""
+    """Set size, set fingerprint, signature, parity sketch and band keys of each text."""
     raw, offsets = utf8(column)
     runs, at = shingles(words(raw, offsets, lower=True), s.shingle_words)
     n = len(column)
-    size, mark = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
+    size, mark, parity = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64), [bytes(PARITY_BITS // 8)] * n
     for i, (a, b) in enumerate(zip(at, at[1:])):
         if b > a:
             own = np.sort(runs[a:b])
             own = own[np.concatenate(([True], own[1:] != own[:-1]))]
             size[i] = len(own)
             mark[i] = own.sum(), mix(own + np.uint64(1)).sum()
+            parity[i] = np.packbits(np.bincount((own & np.uint64(PARITY_BITS - 1)).view(np.int64), minlength=PARITY_BITS) & 1).tobytes()
     full = np.flatnonzero(size)
     low = np.zeros((n, s.values), np.uint32)
     if len(full):
@@ -119,7 +131,7 @@ def _signatures(column: pa.Array, s: MinHashSettings) -> list[pa.Array]:
     keys = mix(keys + np.arange(s.bands, dtype=np.uint64))
     sketch = low.astype(np.uint16)  # 16 bits a value tell values apart but for one chance in 65,536
     return [pa.array(size), pa.array(mark[:, 0].view(np.int64)), pa.array(mark[:, 1].view(np.int64)),
-            pa.array([x.tobytes() for x in sketch], pa.binary()),
+            pa.array([x.tobytes() for x in sketch], pa.binary()), pa.array(parity, pa.binary()),
             pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * s.bands), pa.array(keys.ravel().view(np.int64)))]
 
 
@@ -184,12 +196,13 @@ def _split_pairs(bands: DataFrame, classes: DataFrame, joined: DataFrame, s: Min
     dealt = own.join(mixed, "band").withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(7)), "chunks").cast("int"))
     blocks = dealt.select("band", "id", "part", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
     blocks = blocks.select(F.xxhash64("band", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block"), "id", "part")
-    rows = blocks.join(classes.select("id", "sketch"), "id").select("block", "id", "part", "sketch")
+    rows = blocks.join(classes.select("id", "sketch", "size", "parity"), "id").select("block", "id", "part", "sketch", "size", "parity")
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, 0):
             block, ids, part = (batch.column(k).to_numpy() for k in range(3))
-            sketch = _sketches(batch.column(3), s)
+            sketch, size = _sketches(batch.column(3), s), batch.column(4).to_numpy()
+            parity = utf8(batch.column(5))[0].view(np.uint64).reshape(-1, PARITY_BITS // 64)
             cuts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
             stop = np.repeat(cuts[1:], np.diff(cuts))
             found = []
@@ -199,6 +212,9 @@ def _split_pairs(bands: DataFrame, classes: DataFrame, joined: DataFrame, s: Min
                 for cut in range(0, len(x), 8192):
                     p = x[cut: cut + 8192]
                     ok, equal = similar_signatures(sketch[p], sketch[p + step], s)
+                    x_ok, y_ok = p[ok], p[ok] + step
+                    near = close_enough(size[x_ok], parity[x_ok], size[y_ok], parity[y_ok], s)
+                    ok, equal = ok[near], equal[near]
                     found.append(np.stack((ids[p[ok]], ids[p[ok] + step], equal)))
             if found:
                 pairs = np.concatenate(found, axis=1)
@@ -245,9 +261,9 @@ def minhash_dedup(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, 1):
             yield pa.RecordBatch.from_arrays([group.column(0), *_signatures(group.column(1), s)],
-                                             ["id", "size", "mark", "mark2", "sketch", "bands"])
+                                             ["id", "size", "mark", "mark2", "sketch", "parity", "bands"])
 
-    signed = saved(own.mapInArrow(sign, "id long, size long, mark long, mark2 long, sketch binary, bands array<long>"), f"{folder}/signed")
+    signed = saved(own.mapInArrow(sign, "id long, size long, mark long, mark2 long, sketch binary, parity binary, bands array<long>"), f"{folder}/signed")
     linkable = signed.where("size > 0 and id is not null")
     firsts = linkable.groupBy("size", "mark", "mark2").agg(F.min("id").alias("first"))
     members = saved(linkable.select("id", "size", "mark", "mark2").join(firsts, ["size", "mark", "mark2"]).select("id", "first").distinct(),

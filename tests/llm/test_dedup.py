@@ -6,7 +6,7 @@ import pytest
 from geotally.llm.components import components
 from geotally.llm.embedding_dedup import PolytopeSettings, embedding_dedup
 from geotally.llm.line_dedup import repeated_lines, without_repeated_lines
-from geotally.llm.minhash_dedup import MinHashSettings, least_matches, minhash_dedup
+from geotally.llm.minhash_dedup import PARITY_BITS, MinHashSettings, close_enough, least_matches, minhash_dedup
 from tests.llm.support import DOCS, groups, odd_documents, shingle_set
 
 
@@ -38,6 +38,17 @@ def test_signature_bounds_keep_similar_pairs():
     assert list(least) == sorted(least) and least[0] < 12 and 60 < least[-1] < 96
 
 
+def test_parity_sketches_keep_similar_pairs():
+    draw = np.random.default_rng(2)
+    for shared, own in ((300, 50), (300, 49), (300, 90), (3, 1)):
+        sets = [draw.integers(0, 1 << 60, shared)] * 2
+        sets = [np.concatenate((x, draw.integers(0, 1 << 60, own))) for x in sets]
+        bits = [np.packbits(np.bincount(x % PARITY_BITS, minlength=PARITY_BITS) & 1).view(np.uint64)[None, :] for x in sets]
+        size = np.array([shared + own])
+        assert close_enough(size, bits[0], size, bits[1], MinHashSettings())[0] or 100 * shared < 75 * (shared + 2 * own)
+    assert not close_enough(np.array([390]), bits[0] ^ bits[0], np.array([390]), ~(bits[0] ^ bits[0]), MinHashSettings())[0]
+
+
 def test_near_duplicate_documents_of_no_rows(spark):
     assert minhash_dedup(spark.createDataFrame([], DOCS)).collect() == []
 
