@@ -9,12 +9,12 @@ same reports twice gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators.towers import latest_per_tower
-from geotally.schemas import TOWER_COLUMNS
-from geotally.sources.snapshots import SnapshotTable
+from geotally.schemas import TOWER_COLUMNS, TOWER_KEY
+from geotally.sources.snapshots import BucketedTable
 
 
 def merge_reports(table: DataFrame, reports: DataFrame) -> DataFrame:
@@ -24,21 +24,20 @@ def merge_reports(table: DataFrame, reports: DataFrame) -> DataFrame:
     return latest_per_tower(both, prefer="source")
 
 
-class TowerTable(SnapshotTable):
-    """A tower table kept as numbered Parquet snapshots ``<path>/v=NNNNNN``.
+class TowerTable(BucketedTable):
+    """A tower table with one row per tower, kept in buckets of towers.
 
-    A merge reads the current snapshot and writes the next one, so a reader
+    A merge rewrites only the buckets of the towers it has reports of. A reader
     never sees a half-written table and a failed merge leaves the previous
-    snapshot current; rerunning it is safe because merging is idempotent.
-    Older snapshots are kept as history.
+    version current; rerunning it is safe because merging is idempotent.
     """
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return super().read(version).select(*TOWER_COLUMNS)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        super().__init__(spark, path, TOWER_KEY, buckets)
 
-    def replace(self, towers: DataFrame) -> int:
-        return super().replace(towers.select(*TOWER_COLUMNS))
+    def merge(self, current: DataFrame, rows: DataFrame) -> DataFrame:
+        return merge_reports(current, rows)
 
-    def upsert(self, reports: DataFrame) -> int:
-        """Merge ``reports`` into the current snapshot as a new snapshot."""
-        return self.replace(merge_reports(self.read(), reports))
+    def replace(self, towers: DataFrame) -> int:
+        """Write the most recent report of every tower as the whole table."""
+        return super().replace(latest_per_tower(towers))

@@ -46,7 +46,7 @@ def streaming_assign_points(spark: SparkSession, tables_dir: str, work: str | No
     centres = KM.within_budget(read_table(spark, tables_dir, "centers"))
     points = read_table_stream(spark, tables_dir, "points", files_per_batch)
     run_to_end(J.start_assign_points(points, centres, f"{work}/labels", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/labels")
+    return spark.read.parquet(f"{work}/labels").select("x", "y", "centroid", "distance")
 
 
 def streaming_upsert_towers(spark: SparkSession, tables_dir: str, work: str | None = None,

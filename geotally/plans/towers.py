@@ -180,11 +180,11 @@ def dedup_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_towers(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge tower_diffs into a tower table that starts as cell_towers.
 
-    The merged table is written as a new version in place of the old one;
+    Only the parts of the table that hold reported towers are written anew;
     merging the same reports again leaves it unchanged.
     """
     table = TowerTable(spark, table_path or job_folder(spark, "towers"))
-    if table.current_version() is None:
+    if not table.exists():
         table.replace(_towers(spark, tables_dir))
     table.upsert(read_table(spark, tables_dir, "tower_diffs"))
     return table.read()

@@ -4,7 +4,7 @@ Every job keeps its progress and state in a checkpoint folder on shared
 storage, so a stopped job restarted with the same folder neither loses nor
 double-counts input. Running aggregates live in Spark's state store (no
 watermark: late rows still count); after every micro-batch the changed rows
-are merged into a snapshot table that readers can query. By default a job
+are merged into the parts of a result table that hold their keys. By default a job
 processes what is available and stops (``availableNow``); pass
 ``trigger={"processingTime": "1 minute"}`` to keep it running.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geotally.functions.text import line_words
 from geotally.operators import kmeans as KM
 from geotally.operators.merge import TowerTable
-from geotally.sources.snapshots import SnapshotTable
+from geotally.sources.snapshots import SnapshotTable, completed
 from geotally.streaming.tables import KeyedTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -70,10 +70,23 @@ def start_assign_points(points: DataFrame, centroids: KM.Centroids, output: str,
                         trigger: dict | None = None):
     """Label every arriving point with its nearest fixed centroid and append
     (x, y, centroid, distance) to Parquet files at ``output``. The file sink
-    commits each batch once, so a restart adds no duplicates."""
-    labelled = KM.label(points, centroids, with_distance=True).select("x", "y", "centroid", "distance")
-    return (_writer(labelled, checkpoint, trigger).format("parquet").option("path", output)
-            .outputMode("append").start())
+    commits each batch once, so a restart adds no duplicates.
+
+    Centroids too many to broadcast are searched by joins with intermediate
+    tables, which only a finished micro-batch allows. Its labels are written to
+    a folder ``batch=N`` of their own, which a replayed batch leaves as it is.
+    """
+    wanted = ["x", "y", "centroid", "distance"]
+    if not isinstance(centroids, DataFrame):
+        labelled = KM.label(points, centroids, with_distance=True).select(*wanted)
+        return _writer(labelled, checkpoint, trigger).format("parquet").option("path", output).outputMode("append").start()
+    spark = points.sparkSession
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        if epoch not in completed(spark, output, "batch="):
+            KM.label(batch, centroids, with_distance=True).select(*wanted).write.mode("overwrite").parquet(f"{output}/batch={epoch}")
+
+    return _writer(points, checkpoint, trigger).foreachBatch(append).start()
 
 
 def start_upsert_towers(reports: DataFrame, table: TowerTable, checkpoint: str, trigger: dict | None = None):

@@ -4,30 +4,25 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from geotally.sources.snapshots import SnapshotTable
+from geotally.sources.snapshots import BucketedTable
 
 
-class KeyedTable(SnapshotTable):
-    """A snapshot table with one row per key; an upsert replaces the rows of
-    the keys it carries (null keys match null keys) and keeps all others.
+class KeyedTable(BucketedTable):
+    """A table with one row per key; an upsert replaces the rows of the keys it
+    carries (null keys match null keys) and keeps all others.
 
     Upserting the same rows twice gives the same table, so a micro-batch
     replayed after a restart changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        super().__init__(spark, path)
-        self.keys = keys
+    def merge(self, current: DataFrame, rows: DataFrame) -> DataFrame:
+        same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(rows[k]) for k in self.keys])
+        return current.join(rows, same_key, "left_anti").unionByName(rows)
 
     def upsert(self, rows: DataFrame) -> int:
-        if not self.exists():
-            return self.replace(rows)
-        current = self.read()
-        same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(rows[k]) for k in self.keys])
-        kept = current.join(rows, same_key, "left_anti")
-        return self.replace(kept.unionByName(rows.select(*current.columns)))
+        return super().upsert(rows) if self.exists() else self.replace(rows)
 
 
 def run_to_end(query) -> None:

@@ -98,3 +98,52 @@ def test_streaming_kmeans_one_batch_is_a_weighted_mean(spark):
 def test_streaming_assign_points_matches_batch(spark):
     d = tables_dir("odd")
     assert_same_rows(S.streaming_assign_points(spark, d), sql_frame(d, PP.NEAREST_CENTROID_SQL))
+
+
+def test_assign_points_to_centroids_too_many_to_broadcast(spark, scratch):
+    d = tables_dir("odd")
+    points = spark.read.parquet(f"{d}/points.parquet")
+    centres = KM.within_budget(spark.read.parquet(f"{d}/centers.parquet"), max_centroids=3)
+    landing(spark, points, f"{scratch}/in", 2)
+    for _ in range(2):
+        stream = spark.readStream.schema(points.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        run_to_end(J.start_assign_points(stream, centres, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert_same_rows(spark.read.parquet(f"{scratch}/out").drop("batch"), sql_frame(d, PP.NEAREST_CENTROID_SQL))
+
+
+def _files(table):
+    return {f for f in table.read().inputFiles()}
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k", "day"], buckets=16)
+    rows = [(f"w{i}", None if i % 7 == 0 else i, i) for i in range(200)] + [(None, None, -1)]
+    table.upsert(spark.createDataFrame(rows, "k string, day int, n int"))
+    before, first = _files(table), table.read()
+    change = spark.createDataFrame([(500, None, None), (501, "w7", None)], "n int, k string, day int")
+    table.upsert(change)
+    after = _files(table)
+    assert 0 < len(after - before) <= 2 and len(before - after) <= 2
+    want = {(k, d): n for k, d, n in rows} | {(None, None): 500, ("w7", None): 501}
+    assert {(r.k, r.day): r.n for r in table.read().collect()} == want and table.read().count() == len(want)
+    assert first.count() == len(rows)  # the version before stays readable
+    assert table.upsert(change.limit(0)) == 2
+    again = KeyedTable(spark, f"{scratch}/t", ["k", "day"], buckets=5)  # the table keeps its own number of buckets
+    again.upsert(change)
+    assert {(r.k, r.day): r.n for r in again.read().collect()} == want
+
+
+def test_replaced_buckets_are_deleted_once_no_kept_version_has_them(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], buckets=1)
+    for n in range(5):
+        table.upsert(spark.createDataFrame([(1, n)], "k int, n int"))
+    assert [r.n for r in table.read().collect()] == [4] and [r.n for r in table.read(4).collect()] == [3]
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/t/rows").count() == 2
+
+
+def test_a_table_of_no_rows(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"])
+    table.upsert(spark.createDataFrame([], "k int, n int"))
+    assert table.read().collect() == [] and table.read().columns == ["k", "n"]
+    table.upsert(spark.createDataFrame([(1, 2)], "k int, n int"))
+    assert [tuple(r) for r in table.read().collect()] == [(1, 2)]
