@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from geotally.functions.geometry import is_finite
 from geotally.operators import kmeans as KM
 from geotally.operators import towers as TW
+from geotally.schemas import TOWER_KEY
 from geotally.session import job_folder
 from geotally.sources.assignments import scan_assignments, write_assignments
 from geotally.sources.tables import discard, read_table, saved
@@ -209,6 +210,33 @@ def cluster_summary(spark: SparkSession, tables_dir: str,
                       F.coalesce("sse", F.lit(0.0)).alias("sse"))
 
 
+def recluster_after_update(spark: SparkSession, tables_dir: str,
+                           max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
+    """Clusters of the tower export before and after later reports are merged into it.
+
+    Both runs take the most recent report of every tower and start anew. One row
+    per cluster of either run: id, then x, y and n (its towers) before and after,
+    null in the run that lacks the cluster.
+    """
+    folder = job_folder(spark, "recluster")
+    base, later = _towers(spark, tables_dir), read_table(spark, tables_dir, "tower_diffs")
+    found = []
+    for name, sources in (("before", [base]), ("after", [base, later])):
+        towers = saved(_latest_positions(sources), f"{folder}/{name}")
+        run = cluster_tower_rows(towers, max_centroids=max_centroids)
+        sizes = run.assignments.groupBy(F.col("centroid").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+        found.append(run.centroids.join(sizes, "id", "left").select("id", F.col("x").alias(f"x_{name}"), F.col("y").alias(f"y_{name}"),
+                                                                    F.coalesce("n", F.lit(0)).alias(f"n_{name}")))
+    return found[0].join(found[1], "id", "full")
+
+
+def _latest_positions(sources: list[DataFrame]) -> DataFrame:
+    """Key and position of every tower by its latest report; on a tie the later source wins, then the greater position."""
+    rows = [s.select(*TOWER_KEY, F.struct("updated", F.lit(i).alias("source"), "lon", "lat").alias("report")) for i, s in enumerate(sources)]
+    latest = reduce(DataFrame.union, rows).groupBy(*TOWER_KEY).agg(F.max("report").alias("report"))
+    return latest.select(*TOWER_KEY, "report.lon", "report.lat")
+
+
 def kmeans_round_trace(spark: SparkSession, tables_dir: str, iterations: int = 10,
                        max_centroids: int = KM.DEFAULT_MAX_CENTROIDS) -> DataFrame:
     """Every round's centroids: round, id, n (points that produced it), x, y."""
@@ -434,6 +462,23 @@ FROM c10 c LEFT JOIN (
          max(q.y) AS max_lat, sum(f.d * f.d) AS sse
   FROM f JOIN q USING (pid) GROUP BY f.id) s ON s.id = c.id""")
 
+
+
+def _latest_clusters_sql(sources: str) -> str:
+    """Clusters (id, x, y, n) of the latest report of every tower in ``sources``."""
+    latest = f"""(SELECT * FROM ({sources}) QUALIFY row_number() OVER (PARTITION BY radio, mcc, net, area, cell
+  ORDER BY updated DESC NULLS LAST, source DESC, lon DESC NULLS LAST, lat DESC NULLS LAST) = 1) cell_towers"""
+    points, seeds = (sql.replace("cell_towers", latest) for sql in (TOWER_POINTS_SQL, TOWER_SEEDS_SQL))
+    return kmeans_sql(points, seeds, 10, """SELECT c.id, c.x, c.y, coalesce(s.n, 0) AS n
+FROM c10 c LEFT JOIN (SELECT id, count(*) AS n FROM f GROUP BY id) s USING (id)""")
+
+
+_BASE_SQL = "SELECT *, 0 AS source FROM cell_towers"
+RECLUSTER_AFTER_UPDATE_SQL = f"""SELECT id, b.x AS x_before, b.y AS y_before, b.n AS n_before,
+  a.x AS x_after, a.y AS y_after, a.n AS n_after
+FROM ({_latest_clusters_sql(_BASE_SQL)}) b
+FULL JOIN ({_latest_clusters_sql(_BASE_SQL + " UNION ALL BY NAME SELECT *, 1 AS source FROM tower_diffs")}) a USING (id)"""
+
 CLUSTER_MEMBERS_SQL = kmeans_sql(TOWER_POINTS_SQL, TOWER_SEEDS_SQL, 10, """SELECT centroid, count(*) AS n,
   list({'lon': lon, 'lat': lat} ORDER BY lon NULLS FIRST, lat NULLS FIRST) AS members
 FROM (""" + labels_select() + ") GROUP BY centroid")

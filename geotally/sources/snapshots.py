@@ -100,7 +100,7 @@ class BucketedTable:
     Subclasses say in :meth:`merge` what the rows of a bucket become.
     """
 
-    _VERSION = "buckets int, columns string, folders map<int,string>"
+    _VERSION = "buckets int, columns string, folders map<int,string>, changes array<string>"
     _BUCKET = "key_bucket"
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64, keep: int = 2):
@@ -127,20 +127,28 @@ class BucketedTable:
     def replace(self, rows: DataFrame) -> int:
         """Write ``rows``, one for each key, as the whole table."""
         old = self._log.read().first().folders if self.exists() else {}
-        return self._commit(Row(buckets=self._buckets, columns=rows.schema.json(), folders=self._write(rows, self._buckets)), old)
+        return self._commit(self._buckets, rows.schema.json(), self._write(rows, self._buckets), [], old)
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Merge ``rows`` into the table; without rows the table stays at its version. ``rows`` is read twice."""
+    def upsert(self, rows: DataFrame, change: str | None = None) -> int:
+        """Merge ``rows`` into the table; without rows the table keeps its content. ``rows`` is read twice.
+
+        A named ``change`` is recorded in the same step. If the table already has
+        it, nothing is read or written, so merges that add up can be repeated.
+        """
         version = self._log.current_version()
         entry = self._log.read(version).first()
+        if change in entry.changes:
+            return version
         touched = [r[0] for r in rows.select(self._bucket(entry.buckets)).distinct().collect()]  # at most one row a bucket
-        if not touched:
+        if not touched and change is None:
             return version
-        columns = T.StructType.fromJson(json.loads(entry.columns)).names
-        merged = self.merge(self._rows(entry, touched), rows.select(*columns)).select(*columns)
-        new = self._write(merged, entry.buckets)
         old = {b: folder for b, folder in entry.folders.items() if b in touched}
-        return self._commit(Row(buckets=entry.buckets, columns=entry.columns, folders=entry.folders | new), old)
+        new = {}
+        if touched:
+            columns = T.StructType.fromJson(json.loads(entry.columns)).names
+            new = self._write(self.merge(self._rows(entry, touched), rows.select(*columns)).select(*columns), entry.buckets)
+        folders = {b: folder for b, folder in entry.folders.items() if b not in old} | new
+        return self._commit(entry.buckets, entry.columns, folders, entry.changes + [change] * (change is not None), old)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
@@ -160,8 +168,9 @@ class BucketedTable:
         self._written.update(found.values())
         return found
 
-    def _commit(self, entry: Row, old: dict[int, str]) -> int:
-        version = self._log.replace(self.spark.createDataFrame([entry], self._VERSION).coalesce(1))
+    def _commit(self, buckets: int, columns: str, folders: dict[int, str], changes: list[str], old: dict[int, str]) -> int:
+        entry = self.spark.createDataFrame([(buckets, columns, folders, changes)], self._VERSION)
+        version = self._log.replace(entry.coalesce(1))
         self._replaced += [(version, folder) for folder in old.values() if folder in self._written]
         for _, folder in [r for r in self._replaced if r[0] <= version + 1 - self.keep]:
             fs, _, path = file_system(self.spark, folder)

@@ -190,6 +190,7 @@ CLUSTER_ORACLES = [
     ("plot_cluster_members", C.CLUSTER_MEMBERS_SQL), ("kmeans_round_trace", C.KMEANS_ROUND_TRACE_SQL),
     ("cluster_towers_per_network", C.CLUSTER_TOWERS_PER_NETWORK_SQL),
     ("cluster_grid_partitioned", C.CLUSTER_GRID_PARTITIONED_SQL), ("kmeans_resume", C.KMEANS_RESUME_SQL),
+    ("recluster_after_update", C.RECLUSTER_AFTER_UPDATE_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotally.operators import words as W
+from geotally.operators.word_table import WordCountTable
 from geotally.plans import words as P
 from tests.support import assert_same_rows, sql_frame, tables_dir
 
@@ -113,3 +114,21 @@ def test_word_count_plan_has_one_exchange_and_no_python(spark):
     assert plan.count("Exchange") == 1, plan
     assert "Python" not in plan and "ArrowEval" not in plan, plan
     assert "ReadSchema: struct<text:string>" in plan, plan
+
+
+def test_word_table_follows_its_books(spark, scratch):
+    table = WordCountTable(spark, f"{scratch}/t", buckets=8)
+    table.start(lines(spark, "one two two", "three four", None, ""))
+    before = set(table.read().inputFiles())
+    table.revise("a", lines(spark, "three four"), lines(spark, "Three five!"))
+    want = {"one": 1, "two": 2, "three": 1, "five": 1}
+    assert {r.word: r.occurences for r in table.read().collect()} == want
+    changed = len(before - set(table.read().inputFiles()))
+    assert changed <= 2  # the buckets of "four" and "five"
+    version = table.revise("a", lines(spark, "three four"), lines(spark, "Three five!"))  # the same change again
+    assert {r.word: r.occurences for r in table.read().collect()} == want
+    assert table.revise("b", lines(spark, "one"), lines(spark, "one")) == version + 1  # no count differs, but the change is known
+    table.revise("c", lines(spark, "one two two", "three five"), lines(spark))
+    assert table.read().collect() == []
+    table.revise("d", lines(spark), lines(spark, "six"))
+    assert [tuple(r) for r in table.read().collect()] == [("six", 1)]
