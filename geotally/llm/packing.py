@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm.bpe import ENCODE_BYTES, SPLIT_PATTERN, Encoder, parse_ranks, read_ranks
+from geotally.llm.bpe import ENCODE_BYTES, SPLIT_PATTERN, parse_ranks, read_ranks
 from geotally.llm.order import running_totals
 from geotally.llm.text import grouped
 from geotally.session import job_folder
@@ -38,23 +38,9 @@ class PackingSettings:
     bits: int = 15
 
 
-class Pieces:
-    """Encodes pieces of text one by one; the caller remembers them, so each is met once a task."""
-
-    def __init__(self, ranks: bytes, pattern: str):
-        ids = parse_ranks(ranks)
-        self.width = max(ids.values()) + 1
-        self.encode = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ids, special_tokens={}).encode_ordinary
-
-    def replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all pieces in one row, and the offsets of each piece."""
-        found = [self.encode(p.decode()) for p in pieces]
-        return np.array([i for ids in found for i in ids], np.int64), np.cumsum([0, *map(len, found)])
-
-
 @lru_cache(maxsize=2)
-def _pieces(ranks: bytes, pattern: str) -> Pieces:
-    return Pieces(ranks, pattern)
+def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=parse_ranks(ranks), special_tokens={})
 
 
 def directions(tokens: int, dimensions: int) -> np.ndarray:
@@ -103,13 +89,15 @@ def _encoded(docs: DataFrame, ranks: bytes, s: PackingSettings, pattern: str) ->
     """Token ids of ``(id, text)`` rows, two or four bytes each, with their number and mean direction."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(ranks, pattern)
-        encoder, table = Encoder(pieces, pattern), directions(max(pieces.width, s.end + 1), s.dimensions)
+        encoding = _encoding(ranks, pattern)
+        table = directions(max(encoding.n_vocab, s.end + 1), s.dimensions)
         kind = np.dtype("<u2" if len(table) <= 1 << 16 else "<u4")
         for group in grouped(batches, 1, ENCODE_BYTES):
-            found, at = encoder.encode([t or "" for t in group.column(1).to_pylist()])
-            ids = np.insert(found, at[1:], s.end).astype(kind)
-            at = at + np.arange(len(at))
+            found = [encoding.encode_to_numpy(t or "", disallowed_special=()) for t in group.column(1).to_pylist()]
+            at = np.cumsum([0, *(len(x) + 1 for x in found)])
+            ids = np.full(at[-1], s.end, kind)
+            for x, start in zip(found, at):
+                ids[start: start + len(x)] = x
             sums = np.stack([np.add.reduceat(table[:, k][ids], at[:-1], dtype=np.float64) for k in range(s.dimensions)], axis=1)
             counts = np.diff(at)
             data = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer((at * kind.itemsize).astype(np.int32)), pa.py_buffer(ids)])
