@@ -4,7 +4,7 @@ A line's tokens are its five-word shingles. Two lines match at a Jaccard
 similarity of 75 % or more. Tokens are ordered by rarity in the whole corpus;
 then two matching lines must share a token among the first quarter of each, at
 positions and with lengths that still allow the similarity. Only such pairs are
-compared in full. Words and shingles are compared by 64-bit hashes. Everything
+compared in full. Lines and shingles are compared by 64-bit hashes. Everything
 is built from DataFrame functions.
 
 A line goes as soon as one earlier line matches it, so a first pass compares each
@@ -12,6 +12,9 @@ line only with the earliest line it shares most tokens with. That settles nearly
 all members of a group of near copies. The second pass compares the lines left
 over with every earlier line they share a token with, so no match is missed and
 no group is expanded into all of its pairs.
+
+Texts are cut and tokenized where they are read. What is shuffled are tokens
+among the first quarter, and token sets of lines that share one of those.
 """
 
 from __future__ import annotations
@@ -28,37 +31,68 @@ PERCENT = 75
 SHINGLE_WORDS = 5
 #: Token counts are kept in this many slots by hash, so the order needs a table of fixed size.
 RARITY_SLOTS = 1 << 14
-#: A line's place in the corpus is its document id times this number plus its line number.
-SPAN = 1 << 31
 #: Up to this many line hashes are sent to every executor in place of shuffling the texts.
 BROADCAST_KEYS = 2_000_000
 
 #: Tokens are hashes of this many bits; the bits above them hold how frequent a token is.
 _TOKEN_BITS = 58
+#: A line is named by its document id and a number: its place in the document above this many bits of its hash.
+_HASH_BITS = 32
 
 
-def _words(docs: DataFrame) -> DataFrame:
-    """Every line with a word of ``(id, text)`` rows: ``id, line_no``, the hashes of its words ``w``, and two hashes of all of them."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    found = F.array_remove(F.split("line", "[ \t\x0b\f\r]+"), "")
-    hashed = lines.select("id", "line_no", F.transform(found, lambda word: F.xxhash64(word)).alias("w")).where(F.size("w") > 0)
-    return hashed.select("id", "line_no", "w", F.xxhash64("w").alias("key"), F.xxhash64(F.lit(1), "w").alias("check"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word of ``(id, text)`` rows: ``id, at, words``, the words one space apart, and two hashes of them."""
+    cut = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    line = F.col("line")
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for gap in ("  ", "\t", "\x0b", "\f", "\r"):
+        uneven = uneven | line.contains(gap)
+    even = F.when(uneven, F.btrim(F.regexp_replace(line, "[ \t\x0b\f\r]+", " "))).otherwise(line)
+    hashed = (cut.where(F.length(F.btrim(line, F.lit(" \t\x0b\f\r"))) > 0).select("id", "line_no", even.alias("words"))
+              .select("id", "line_no", "words", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("check")))
+    at = F.shiftleft(F.col("line_no").cast("long"), _HASH_BITS).bitwiseOR(F.col("key").bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
+    return hashed.select("id", at.alias("at"), "words", "key", "check")
 
 
-def _shingles(w: Column) -> Column:
-    """Hashes of all runs of ``SHINGLE_WORDS`` words of a line that has so many."""
-    rest = range(1, SHINGLE_WORDS)
-    low = F.lit((1 << _TOKEN_BITS) - 1)
-    return F.transform(F.slice(w, 1, F.size(w) - (SHINGLE_WORDS - 1)), lambda first, i: F.xxhash64(first, *(F.get(w, i + k) for k in rest)).bitwiseAND(low))
+def _once(lines: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """``lines`` without repeats of a row, which only documents with a repeated id can have."""
+    repeated = saved(docs.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), f"{folder}/repeated")
+    if repeated.isEmpty():
+        return lines
+    repeated = _near(repeated)
+    return lines.join(repeated, "id", "left_anti").union(lines.join(repeated, "id", "left_semi").dropDuplicates(["id", "at"]))
 
 
-def _slot(token: Column) -> Column:
-    return token.bitwiseAND(F.lit(RARITY_SLOTS - 1)).cast("int")
+def _line_no(at: str) -> Column:
+    return F.shiftright(at, _HASH_BITS).cast("int")
+
+
+def _earlier(a_id: str, a: str, b_id: str, b: str) -> Column:
+    """Whether line a stands before line b."""
+    return (F.col(a_id) < F.col(b_id)) | ((F.col(a_id) == F.col(b_id)) & (_line_no(a) < _line_no(b)))
+
+
+def _near(lines: DataFrame) -> DataFrame:
+    """A saved table of line hashes, sent to every executor if it is small enough."""
+    return F.broadcast(lines) if lines.count() <= BROADCAST_KEYS else lines
+
+
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """The distinct tokens of lines that have any: ``id, at, tokens``."""
+    w = F.col("w")
+    rest = range(1, SHINGLE_WORDS)
+    low = F.lit((1 << _TOKEN_BITS) - 1)
+    tokens = F.transform(F.slice(w, 1, F.size(w) - (SHINGLE_WORDS - 1)), lambda first, i: F.xxhash64(first, *(F.get(w, i + k) for k in rest)).bitwiseAND(low))
+    return (lines.select("id", "at", F.split("words", " ").alias("w")).where(F.size("w") >= SHINGLE_WORDS)
+            .select("id", "at", F.array_distinct(tokens).alias("tokens")))
 
 
 def _frequency(lines: DataFrame) -> list[int]:
     """For each slot how much more frequent its tokens are than usual, as a power of two; 0 for all but frequent ones."""
-    counts = lines.select(F.explode(_shingles(F.col("w"))).alias("t")).groupBy(_slot(F.col("t")).alias("slot")).agg(F.count("*").alias("n")).collect()  # one row a slot
+    w = lines.select(F.split("words", " ").alias("w")).where(F.size("w") >= SHINGLE_WORDS)
+    runs = w.select("w", F.posexplode(F.slice("w", 1, F.size("w") - (SHINGLE_WORDS - 1))).alias("i", "first"))
+    token = F.xxhash64("first", *(F.get("w", F.col("i") + k) for k in range(1, SHINGLE_WORDS)))
+    counts = runs.groupBy(_slot(token).alias("slot")).agg(F.count("*").alias("n")).collect()  # one row a slot
     usual = sum(r["n"] for r in counts) / RARITY_SLOTS
     out = [0] * RARITY_SLOTS
     for r in counts:
@@ -66,16 +100,16 @@ def _frequency(lines: DataFrame) -> list[int]:
     return out
 
 
-def _first_tokens(docs: DataFrame, copied: DataFrame) -> DataFrame:
-    """The tokens by which lines can meet: ``(t, key, n, at, id)`` with the number of tokens and the token's place in their order.
+def _slot(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(RARITY_SLOTS - 1)).cast("int")
 
-    ``copied`` has the first ``place`` of every line that has copies; the copies themselves are left out.
-    """
-    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS).join(_near(copied), "key", "left").where(F.col("place").isNull() | (F.col("place") == _place("id", "line_no")))
+
+def _first_tokens(lines: DataFrame) -> DataFrame:
+    """The tokens by which lines can meet: ``(t, id, at, n, rank)`` with the number of tokens and the token's rank among them."""
     frequency = _frequency(lines)
-    sets = lines.select("id", "key", F.sort_array(F.array_distinct(_shingles(F.col("w")))).alias("tokens"))
     n = F.size("tokens")
     needed = (n + 1 - F.ceil(n * PERCENT / 100)).cast("int")
+    sets = _with_tokens(lines).withColumn("tokens", F.sort_array("tokens"))
     if any(frequency):
         levels = F.from_json(F.lit(str(frequency)), "array<int>")
 
@@ -85,79 +119,63 @@ def _first_tokens(docs: DataFrame, copied: DataFrame) -> DataFrame:
         # Most lines have no frequent token among their first ones, and then the order stays as it is.
         moved = F.exists(F.slice("tokens", 1, needed), lambda t: F.get(levels, _slot(t)) > 0)
         sets = sets.withColumn("tokens", F.when(moved, F.sort_array(F.transform("tokens", ranked))).otherwise(F.col("tokens")))
-    return sets.select("id", "key", n.alias("n"), F.posexplode(F.slice("tokens", 1, needed)).alias("at", "t")).select("t", "key", "n", "at", "id")
-
-
-def _span() -> Column:
-    return F.lit(SPAN).cast("decimal(11,0)")
+    return sets.select("id", "at", n.alias("n"), F.posexplode(F.slice("tokens", 1, needed)).alias("rank", "t")).select("t", "id", "at", "n", "rank")
 
 
-def _near(lines: DataFrame) -> DataFrame:
-    """A table of line hashes, sent to every executor if it is small enough."""
-    return F.broadcast(lines) if lines.count() <= BROADCAST_KEYS else lines
+def _may_match(n: Column, rank: Column, m: Column, place: Column) -> Column:
+    """Whether lines of n and m tokens that share the tokens of these ranks can be similar enough."""
+    reach = F.least(rank, place) + F.least(n - rank, m - place)
+    return (100 * m >= PERCENT * n) & (100 * n >= PERCENT * m) & ((100 + PERCENT) * reach >= PERCENT * (n + m))
 
 
-def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """All tokens of the lines ``(key, place)``: ``key, place, tokens, n, parity``.
+def _confirmed(pairs: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """The later line of each pair ``(id, at, to_id, to_at)`` that matches, with its earliest partner.
 
-    Bit b of ``parity`` says whether an odd number of tokens falls on b. Two
-    lines differ in at least as many tokens as their parities do in bits.
+    ``parity`` says of each of 64 bits whether an odd number of tokens falls on
+    it. Two lines differ in at least as many tokens as their parities do in
+    bits, which rules out pairs before their token sets meet.
     """
-    lines = _words(docs).where(F.size("w") >= SHINGLE_WORDS).join(_near(places), "key").where(_place("id", "line_no") == F.col("place"))
-    sets = lines.select("key", "place", F.array_distinct(_shingles(F.col("w"))).alias("tokens"))
-    bit = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))))
-    return sets.withColumns({"n": F.size("tokens"), "parity": bit})
-
-
-def _place(doc_id: str, line_no: str) -> Column:
-    return (F.col(doc_id).cast("decimal(20,0)") * _span() + F.col(line_no)).cast("decimal(38,0)")
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, at: DataFrame, folder: str) -> DataFrame:
-    """The later line of each pair ``(a, b)`` that matches, with the place of the earlier: ``(key, match)``."""
+    spark = lines.sparkSession
     pairs = saved(pairs, f"{folder}/pairs")
-    named = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(at, "key"), f"{folder}/named")
-    sets = saved(_token_sets(docs, named), f"{folder}/tokens")
-    unlike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
-    likely = (pairs.join(sets.select(F.col("key").alias("a"), F.col("place").alias("p"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a")), "a")
-              .join(sets.select(F.col("key").alias("b"), F.col("place").alias("q"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b")), "b")
-              .where((100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "p", "q"))
-    both = (saved(likely, f"{folder}/likely").join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("s")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("u")), "b"))
-    shared = F.size(F.array_intersect("s", "u"))
-    matches = both.where(100 * shared >= PERCENT * (F.size("s") + F.size("u") - shared))
-    later = matches.select(F.when(F.col("p") < F.col("q"), F.col("b")).otherwise(F.col("a")).alias("key"), F.least("p", "q").alias("match"))
-    found = saved(later.groupBy("key").agg(F.min("match").alias("match")), f"{folder}/matches")
+    named = saved(pairs.select("id", "at").union(pairs.select("to_id", "to_at")).distinct(), f"{folder}/named")
+    bit = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))))
+    sets = saved(_with_tokens(lines.join(_near(named), ["id", "at"], "left_semi")).withColumns({"n": F.size("tokens"), "parity": bit}), f"{folder}/tokens")
+    partners = sets.select(*(F.col(c).alias(f"to_{c}") for c in sets.columns))
+    unlike = F.bit_count(F.col("parity").bitwiseXOR(F.col("to_parity")))
+    likely = saved(pairs.join(sets.drop("tokens"), ["id", "at"]).join(partners.drop("to_tokens"), ["to_id", "to_at"])
+                   .where((100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col("n") + F.col("to_n"))).select("id", "at", "to_id", "to_at"), f"{folder}/likely")
+    both = likely.join(sets.select("id", "at", "tokens"), ["id", "at"]).join(partners.select("to_id", "to_at", "to_tokens"), ["to_id", "to_at"])
+    shared = F.size(F.array_intersect("tokens", "to_tokens"))
+    matches = both.where(100 * shared >= PERCENT * (F.size("tokens") + F.size("to_tokens") - shared)).select("id", "at", "to_id", "to_at")
+    one, other = F.struct("id", "at"), F.struct(F.col("to_id").alias("id"), F.col("to_at").alias("at"))
+    back = _earlier("to_id", "to_at", "id", "at")
+    later = matches.where(back | _earlier("id", "at", "to_id", "to_at")).select(F.when(back, one).otherwise(other).alias("x"), F.when(back, other).otherwise(one).alias("match"))
+    found = saved(later.groupBy("x").agg(F.min("match").alias("match")).select("x.id", "x.at", "match"), f"{folder}/matches")
     for name in ("pairs", "named", "tokens", "likely"):
-        discard(f"{folder}/{name}", docs.sparkSession)
+        discard(f"{folder}/{name}", spark)
     return found
 
 
-def _may_match(n: Column, at: Column, m: Column, place: Column) -> Column:
-    """Whether lines of n and m tokens that share the tokens at these places can be similar enough."""
-    reach = F.least(at, place) + F.least(n - at, m - place)
-    return (100 * m >= PERCENT * n) & (100 * n >= PERCENT * m) & ((100 + PERCENT) * reach >= PERCENT * (n + m))
-
-
-def matching_lines(docs: DataFrame, at: DataFrame, copied: DataFrame, folder: str) -> DataFrame:
-    """Lines ``(key, match)`` of ``(id, text)`` rows that match an earlier line, and its place.
+def matching_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Lines ``(id, at, match)`` that match an earlier line, and that line.
 
-    ``at`` holds the first place of each line as ``(key, place)``, ``copied`` those of lines with copies.
+    ``lines`` holds every different line once.
     """
     own = Window.partitionBy("t")
-    hub = F.min(F.struct("id", "key", "n", "at")).over(own)
-    rows = _first_tokens(docs, copied).withColumns({"low": F.min("key").over(own), "high": F.max("key").over(own), "hub": hub}).where("low != high")
-    shared = saved(rows.drop("low", "high"), f"{folder}/shared")
+    rows = _first_tokens(lines).withColumns({"hub": F.min(F.struct("id", "at", "n", "rank")).over(own), "lines": F.count("*").over(own)})
+    shared = saved(rows.where("lines > 1").drop("lines"), f"{folder}/shared")
 
-    near = shared.where((F.col("key") != F.col("hub.key")) & _may_match(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
-    common = near.groupBy(F.col("key").alias("a"), F.col("hub.key").alias("b")).agg(F.count("*").alias("common"))
-    first = _confirmed(common.groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")), docs, at, f"{folder}/pass=1")
+    near = shared.where(((F.col("id") != F.col("hub.id")) | (F.col("at") != F.col("hub.at"))) & _may_match(F.col("n"), F.col("rank"), F.col("hub.n"), F.col("hub.rank")))
+    common = near.groupBy("id", "at", F.col("hub.id").alias("to_id"), F.col("hub.at").alias("to_at")).agg(F.count("*").alias("common"))
+    best = common.groupBy("id", "at").agg(F.max_by(F.struct("to_id", "to_at"), F.struct("common", "to_id", "to_at")).alias("to"))
+    first = _confirmed(best.select("id", "at", "to.to_id", "to.to_at"), lines, f"{folder}/pass=1")
 
-    x, y = shared.drop("hub").join(first, "key", "left_anti").alias("x"), shared.drop("hub").alias("y")
-    left = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.key") != F.col("y.key")) & (F.col("y.id") <= F.col("x.id"))
-                  & _may_match(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
-    second = _confirmed(left.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), docs, at, f"{folder}/pass=2")
-    return first.union(second).groupBy("key").agg(F.min("match").alias("match"))
+    rest = shared.drop("hub")
+    x, y = rest.join(first, ["id", "at"], "left_anti").alias("x"), rest.select(*(F.col(c).alias(c if c == "t" else f"to_{c}") for c in rest.columns))
+    left = x.join(y, "t").where(_earlier("to_id", "to_at", "id", "at") & _may_match(F.col("n"), F.col("rank"), F.col("to_n"), F.col("to_rank")))
+    second = _confirmed(left.select("id", "at", "to_id", "to_at").distinct(), lines, f"{folder}/pass=2")
+    discard(f"{folder}/shared", lines.sparkSession)
+    return first.union(second)
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,15 +191,15 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     folder = job_folder(docs.sparkSession, "repeated-lines")
     own = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
-    lines = saved(_words(own).select(F.col("id").alias("doc_id"), "line_no", "key", "check"), f"{folder}/lines")
-    span, place = _span(), _place("doc_id", "line_no")
-    firsts = saved(lines.groupBy("key", "check").agg(F.min(place).alias("place"), F.count("*").alias("n")), f"{folder}/firsts")
-    copied = firsts.where("n > 1").groupBy("key").agg(F.min("place").alias("place"))
-    earlier = matching_lines(own, firsts.groupBy("key").agg(F.min("place").alias("place")), copied, folder)
-    discard(f"{folder}/shared", docs.sparkSession)
-    known = firsts.join(earlier, "key", "left").select("key", "check", F.least("place", "match").alias("first"))
-    return (lines.withColumn("place", place).join(known, ["key", "check"]).where("first < place")
-            .select("doc_id", "line_no", F.floor(F.col("first") / span).cast("long").alias("first_doc_id"), F.pmod("first", span).cast("int").alias("first_line_no")))
+    lines = _lines(own)
+    copied = saved(lines.groupBy("key", "check").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), f"{folder}/copied")
+    placed = lines.join(_near(copied), ["key", "check"], "left").withColumn("first", F.coalesce("first", F.struct("id", "at")))
+    different = placed.where((F.col("first.id") == F.col("id")) & (F.col("first.at") == F.col("at"))).select("id", "at", "words")
+    matches = matching_lines(_once(different, own, folder), folder)
+    matches = saved(matches.select(F.struct("id", "at").alias("first"), "match"), f"{folder}/matches")
+    found = (placed.select("id", "at", "first").join(_near(matches), "first", "left").withColumn("first", F.coalesce("match", "first"))
+             .select("id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at")).where(_earlier("first_id", "first_at", "id", "at")))
+    return found.select(F.col("id").alias("doc_id"), _line_no("at").alias("line_no"), F.col("first_id").alias("first_doc_id"), _line_no("first_at").alias("first_line_no"))
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
