@@ -3,8 +3,8 @@
 A line's tokens are its five-word shingles. Two lines match at a Jaccard
 similarity of 75 % or more. Tokens are ordered by rarity in the whole corpus;
 then two matching lines must share a token among the first quarter of each, at
-positions and with lengths that still allow the similarity. Only such pairs are
-compared in full. Lines and shingles are compared by 64-bit hashes. Everything
+positions and with lengths that still allow the similarity, and share enough of
+those tokens. Only such pairs are compared in full. Lines and shingles are compared by 64-bit hashes. Everything
 is built from DataFrame functions.
 
 A line goes as soon as one earlier line matches it, so a first pass compares each
@@ -30,7 +30,7 @@ from geotally.sources.tables import discard, read_table, saved
 PERCENT = 75
 SHINGLE_WORDS = 5
 #: Token counts are kept in this many slots by hash, so the order needs a table of fixed size.
-RARITY_SLOTS = 1 << 14
+RARITY_SLOTS = 1 << 18
 #: Up to this many line hashes are sent to every executor in place of shuffling the texts.
 BROADCAST_KEYS = 2_000_000
 
@@ -104,11 +104,16 @@ def _slot(token: Column) -> Column:
     return token.bitwiseAND(F.lit(RARITY_SLOTS - 1)).cast("int")
 
 
+def _later_tokens(n: Column) -> Column:
+    """How many of a line's n tokens, the most frequent ones, can be left out of the search."""
+    return F.floor((PERCENT * n + 99) / 100).cast("int") - 1
+
+
 def _first_tokens(lines: DataFrame) -> DataFrame:
     """The tokens by which lines can meet: ``(t, id, at, n, rank)`` with the number of tokens and the token's rank among them."""
     frequency = _frequency(lines)
     n = F.size("tokens")
-    needed = (n + 1 - F.ceil(n * PERCENT / 100)).cast("int")
+    needed = n - _later_tokens(n)
     sets = _with_tokens(lines).withColumn("tokens", F.sort_array("tokens"))
     if any(frequency):
         levels = F.from_json(F.lit(str(frequency)), "array<int>")
@@ -128,6 +133,14 @@ def _may_match(n: Column, rank: Column, m: Column, place: Column) -> Column:
     return (100 * m >= PERCENT * n) & (100 * n >= PERCENT * m) & ((100 + PERCENT) * reach >= PERCENT * (n + m))
 
 
+def _enough(common: Column, n: Column, m: Column) -> Column:
+    """Whether lines of n and m tokens can be similar enough with so many common ones among their first tokens.
+
+    Of the line whose first tokens end earlier in the order, only the later tokens can meet others.
+    """
+    return (100 + PERCENT) * (common + F.greatest(_later_tokens(n), _later_tokens(m))) >= PERCENT * (n + m)
+
+
 def _confirmed(pairs: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """The later line of each pair ``(id, at, to_id, to_at)`` that matches, with its earliest partner.
 
@@ -166,14 +179,16 @@ def matching_lines(lines: DataFrame, folder: str) -> DataFrame:
     shared = saved(rows.where("lines > 1").drop("lines"), f"{folder}/shared")
 
     near = shared.where(((F.col("id") != F.col("hub.id")) | (F.col("at") != F.col("hub.at"))) & _may_match(F.col("n"), F.col("rank"), F.col("hub.n"), F.col("hub.rank")))
-    common = near.groupBy("id", "at", F.col("hub.id").alias("to_id"), F.col("hub.at").alias("to_at")).agg(F.count("*").alias("common"))
+    common = (near.groupBy("id", "at", "n", F.col("hub.id").alias("to_id"), F.col("hub.at").alias("to_at"), F.col("hub.n").alias("to_n"))
+              .agg(F.count("*").alias("common")).where(_enough(F.col("common"), F.col("n"), F.col("to_n"))))
     best = common.groupBy("id", "at").agg(F.max_by(F.struct("to_id", "to_at"), F.struct("common", "to_id", "to_at")).alias("to"))
     first = _confirmed(best.select("id", "at", "to.to_id", "to.to_at"), lines, f"{folder}/pass=1")
 
     rest = shared.drop("hub")
     x, y = rest.join(first, ["id", "at"], "left_anti").alias("x"), rest.select(*(F.col(c).alias(c if c == "t" else f"to_{c}") for c in rest.columns))
     left = x.join(y, "t").where(_earlier("to_id", "to_at", "id", "at") & _may_match(F.col("n"), F.col("rank"), F.col("to_n"), F.col("to_rank")))
-    second = _confirmed(left.select("id", "at", "to_id", "to_at").distinct(), lines, f"{folder}/pass=2")
+    likely = left.groupBy("id", "at", "n", "to_id", "to_at", "to_n").agg(F.count("*").alias("common")).where(_enough(F.col("common"), F.col("n"), F.col("to_n")))
+    second = _confirmed(likely.select("id", "at", "to_id", "to_at"), lines, f"{folder}/pass=2")
     discard(f"{folder}/shared", lines.sparkSession)
     return first.union(second)
 

@@ -86,6 +86,18 @@ def test_repeated_lines_of_rows_in_any_order(spark):
     assert {(r.doc_id, r.line_no) for r in found} == _expected_lines(rows) == {(i, 0) for i in texts if i >= 100}
 
 
+def test_repeated_lines_near_the_threshold(spark):
+    """Lines of made-up words that keep more or less of one of five bases, so that similarities lie on both sides of 75 %."""
+    rows = []
+    for k in range(150):
+        size, cut = 8 + 9 * (k % 5), k // 5 % 15
+        words = [f"b{k % 5}x{i}" for i in range(cut, size)] + [f"own{k}x{i}" for i in range(k % 4)]
+        rows.append((k, " \t".join(words) + "\nshared passage of quite a few words that all of them hold " + " ".join(words[:3]), None, None, None))
+    rows += [(3, "another text of a repeated id\n" + rows[8][1], None, None, None), rows[7]]
+    found = repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.line_no) for r in found} == _expected_lines(rows)
+
+
 def test_embeddings_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(40, 24))
