@@ -107,16 +107,14 @@ def keywords(lines: DataFrame, book: str = "book", text: str = "text", n: int =
 
 
 def vocabulary_stats(lines: DataFrame, text: str = "text") -> DataFrame:
-    """One row: lines, tokens, words (non-empty), distinct_words."""
-    words = F.explode(F.concat(F.array(F.lit("")), F.coalesce(T.line_words(text), F.array().cast("array<string>"))))  # one empty word for each line
-    counts = lines.select(F.coalesce(T.token_count(text), F.lit(0)).alias("tokens"), words.alias("word")) \
-        .groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("word") == "", F.col("tokens"))).alias("tokens"))
-    line, of_word = F.col("word") == "", F.when(F.col("word") != "", F.col("n"))
-    return counts.agg(
-        F.coalesce(F.sum(F.when(line, F.col("n"))), F.lit(0)).alias("lines"),
-        F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
-        F.coalesce(F.sum(of_word), F.lit(0)).alias("words"),
-        F.count(of_word).alias("distinct_words"))
+    """One row: lines, tokens, words (non-empty), distinct_words.
+
+    Lines and words are totalled apart: a token count selected beside exploded
+    words would be taken anew for every word of its line.
+    """
+    of_lines = lines.agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(T.token_count(text)), F.lit(0)).alias("tokens"))
+    of_words = word_counts(lines, text).agg(F.coalesce(F.sum("occurences"), F.lit(0)).alias("words"), F.count(F.lit(1)).alias("distinct_words"))
+    return of_lines.crossJoin(of_words)
 
 
 def approx_distinct_words(lines: DataFrame, text: str = "text", rsd: float = 0.01) -> DataFrame:

@@ -132,3 +132,10 @@ def test_word_table_follows_its_books(spark, scratch):
     assert table.read().collect() == []
     table.revise("d", lines(spark), lines(spark, "six"))
     assert [tuple(r) for r in table.read().collect()] == [("six", 1)]
+
+
+def test_vocabulary_stats_read_each_line_once_for_its_tokens(spark):
+    """Exploded words don't carry the text of their line along, so nothing is counted again for every word."""
+    plan = W.vocabulary_stats(spark.read.parquet(f"{tables_dir('sf0.001')}/text_lines.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    generated = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert generated and all("[0], false" in line for line in generated), plan
