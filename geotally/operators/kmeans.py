@@ -39,8 +39,8 @@ from geotally.session import job_folder
 from geotally.sources.snapshots import completed
 from geotally.sources.tables import saved
 
-# Upper bound on broadcast centroids (about 40 bytes each on the wire).
-DEFAULT_MAX_CENTROIDS = 4_000_000
+# Upper bound on broadcast centroids. Each takes some 300 bytes of the driver's memory while a round ends.
+DEFAULT_MAX_CENTROIDS = 500_000
 
 SUMS = T.StructType([
     T.StructField("g", T.LongType()), T.StructField("id", T.LongType()),
@@ -91,11 +91,6 @@ def spread(points: DataFrame) -> DataFrame:
     return points
 
 
-def _mark(x: str, y: str) -> Column:
-    """24-bit hash of a point. Its sum over a cluster tells whether the cluster's points changed."""
-    return F.xxhash64(F.col(x).cast("double"), F.col(y).cast("double")).bitwiseAND(F.lit((1 << 24) - 1))
-
-
 def label(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y",
           group: str | None = None, with_distance: bool = False) -> DataFrame:
     """Append ``centroid`` (nearest id or -1) and optionally ``distance`` to every point row."""
@@ -108,24 +103,23 @@ def label(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y",
     return spread(points).mapInArrow(label_batches(bc, x, y, group, with_distance), T.StructType(fields))
 
 
-def round_sums(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y", group: str | None = None):
+def round_sums(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y", group: str | None = None,
+               placed: PT.PlacedPoints | None = None):
     """(g, id, sum_x, sum_y, n, sse, mark) over the points labelled with each centroid id.
 
     ``mark`` is a checksum of the cluster's points. Returns the DataFrame and
     the broadcast (None if there is none), which the caller destroys once the
-    result has been written or collected.
+    result has been written or collected. ``placed`` holds the same points, dealt
+    for a search among distributed centroids.
     """
     total = [F.sum(c).alias(c) for c in ["sum_x", "sum_y", "n", "sse"]]
     total.append(F.sum(F.col("mark").cast("decimal(38,0)")).alias("mark"))
     if isinstance(centroids, DataFrame):
-        near = PT.nearest(PT.positions_of(points, x, y, group), centroids)
-        w = F.col("w")
-        parts = near.select("g", "id", (F.col("x") * w).alias("sum_x"), (F.col("y") * w).alias("sum_y"), w.alias("n"),
-                            (F.col("distance") * F.col("distance") * w).alias("sse"), (_mark("x", "y") * w).alias("mark"))
+        parts = placed.sums(centroids) if placed else PT.position_sums(PT.nearest(PT.positions_of(points, x, y, group), centroids))
         return parts.groupBy("g", "id").agg(*total), None
     bc = points.sparkSession.sparkContext.broadcast(payload_of(centroids))
     if "mark" not in points.columns:
-        points = points.withColumn("mark", _mark(x, y))
+        points = points.withColumn("mark", PT.position_mark(x, y))
     cols = [x, y, "mark"] + ([group] if group else [])
     partial = points.select(*cols).mapInArrow(sum_batches(bc, x, y, group, "mark"), SUMS)
     return partial.groupBy("g", "id").agg(*total), bc
@@ -144,7 +138,8 @@ def same_labels(a: Centroids, b: Centroids) -> bool:
             b[cols].sort_values(cols).reset_index(drop=True))
     if isinstance(a, pd.DataFrame) or isinstance(b, pd.DataFrame):
         return False  # one set fits the budget and the other does not, so their sizes differ
-    return a.count() == b.count() and a.select(*cols).exceptAll(b.select(*cols)).isEmpty()
+    sums = [df.agg(F.count("*"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first() for df in (a, b)]
+    return sums[0] == sums[1]
 
 
 class KMeansState:
@@ -205,18 +200,23 @@ def fit(points: DataFrame, seeds: Centroids, iterations: int = 10, x: str = "x",
             start = done[-1] + 1
             current = within_budget(state.read(done[-1]), max_centroids)
     cols = [x, y] + ([group] if group else [])
-    cached = spread(points.select(*cols, _mark(x, y).alias("mark"))).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(*cols, PT.position_mark(x, y).alias("mark"))).persist(StorageLevel.MEMORY_AND_DISK)
     stable_round = None
     rounds = start - 1
+    placed = None
     try:
         for r in range(start, iterations + 1):
             if stop_after is not None and r > stop_after:
                 break
-            sums, bc = round_sums(cached, current, x, y, group)
+            if isinstance(current, DataFrame) and placed is None:
+                placed = PT.PlacedPoints(cached, current, x, y, group)
+            sums, bc = round_sums(cached, current, x, y, group, placed)
             means = _means(sums)
             new = within_budget(state.write(r, means), max_centroids) if state is not None else means.toPandas()
             if bc is not None:
                 bc.destroy()
+            if placed is not None:
+                placed.release()
             if on_round is not None:
                 on_round(r, new)
             previous, current = current, new
@@ -227,6 +227,8 @@ def fit(points: DataFrame, seeds: Centroids, iterations: int = 10, x: str = "x",
                     rounds = iterations
                     break
     finally:
+        if placed is not None:
+            placed.close()
         cached.unpersist()
     return FitResult(current, rounds, stable_round)
 

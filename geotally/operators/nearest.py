@@ -41,13 +41,12 @@ except Exception:  # pragma: no cover - older cloudpickle without by-value suppo
     pass
 
 NO_CENTROID = -1
-_MAX_PAIRS = 1 << 22          # candidate pairs held in memory at once
-_BRUTE_CHUNK = 1 << 22        # point x centroid distances per brute-force chunk
+_MAX_PAIRS = 1 << 20          # candidate pairs held in memory at once
+_BRUTE_CHUNK = 1 << 20        # point x centroid distances per brute-force chunk
 _TARGET_OCCUPANCY = 4.0       # mean centroids per cell, weighted by centroid
 _MAX_LEVELS = 64
 _NO_ID = np.iinfo(np.int64).max
-_DX = np.repeat(np.arange(-1, 2), 3)
-_DY = np.tile(np.arange(-1, 2), 3)
+_DX = np.arange(-1, 2)
 
 
 class GridIndex:
@@ -119,15 +118,15 @@ class GridIndex:
             side, x0, y0, nx, ny, keys, order = self._level(j)
             qx = np.floor(np.clip(px[active] / side, -2.0 ** 62, 2.0 ** 62)).astype(np.int64) - x0
             qy = np.floor(np.clip(py[active] / side, -2.0 ** 62, 2.0 ** 62)).astype(np.int64) - y0
-            # The 3 x 3 cells around every point, point-major, so that the
-            # candidate pairs come out grouped by point.
+            # The 3 x 3 cells around every point, as three runs of neighbouring
+            # keys, point-major, so that candidate pairs come out grouped by point.
             ax = qx[:, None] + _DX[None, :]
-            ay = qy[:, None] + _DY[None, :]
-            inside = ((ax >= 0) & (ax < nx) & (ay >= 0) & (ay < ny)).ravel()
-            cell = np.where(inside, (ax * ny + ay).ravel(), -1)
-            lo = np.searchsorted(keys, cell, "left")
-            hi = np.where(inside, np.searchsorted(keys, cell, "right"), lo)
-            self._scan(lo, hi, np.repeat(active, 9), order, px, py, best_d, best_row, best_id)
+            first, last = np.maximum(qy - 1, 0), np.minimum(qy + 1, ny - 1)
+            inside = ((ax >= 0) & (ax < nx) & (first <= last)[:, None]).ravel()
+            ax = np.where(inside, ax.ravel(), 0) * ny
+            lo = np.searchsorted(keys, ax + np.repeat(np.minimum(first, ny - 1), 3), "left")
+            hi = np.where(inside, np.searchsorted(keys, ax + np.repeat(np.maximum(last, 0), 3), "right"), lo)
+            self._scan(lo, hi, np.repeat(active, 3), order, px, py, best_d, best_row, best_id)
             guard = side * (1.0 - 1e-9) - 1e-13 * (1.0 + self.max_abs
                                                    + np.abs(px[active]) + np.abs(py[active]))
             active = active[~(best_d[active] <= guard)]

@@ -401,3 +401,17 @@ def test_partitioned_search_handles_ties_nan_and_empty_groups(spark):
     assert got == [(0, 1.0, 3), (0, 1.0, 3), (0, 2.0, 3), (1, -40.0, 5), (2, 0.0, -1)]
     odd = [r.centroid for r in PT.label(pts, cents, group="g").collect() if r.x is None or r.x != r.x]
     assert odd == [-1, -1]
+
+
+@pytest.mark.parametrize("size", [200, 1_000_000])
+def test_placed_points_serve_every_round_and_stay_where_they_are(spark, size):
+    from geotally.operators import partitioned as PT
+    draw = np.random.default_rng(2)
+    points = spark.createDataFrame(pd.DataFrame({"g": draw.integers(0, 4, 4000), "x": np.round(draw.normal(0, 5, 4000), 1), "y": np.round(draw.normal(0, 5, 4000), 1)}))
+    placed = PT.PlacedPoints(points, spark.createDataFrame([(0, 1, 0.0, 0.0)], "g long, id long, x double, y double"), "x", "y", "g", size)
+    for k in (900, 40):
+        cents = pd.DataFrame({"g": draw.integers(0, 3, k), "id": np.arange(k), "x": np.round(draw.normal(3, 2, k), 1), "y": np.round(draw.normal(0, 3, k), 1)})
+        sums, _ = KM.round_sums(points, spark.createDataFrame(cents), group="g", placed=placed)
+        assert_same_rows(sums, KM.round_sums(points, cents, group="g")[0])
+        placed.release()
+    placed.close()
