@@ -91,6 +91,24 @@ def spread(points: DataFrame) -> DataFrame:
     return points
 
 
+def curve_place(centroids: pd.DataFrame, x: str = "x", y: str = "y") -> Column:
+    """A point's place on a Z-shaped curve over the area of the centroids.
+
+    Points sorted by it lie close to the next ones and share their few nearest
+    centroids, which makes every later search faster.
+    """
+    curve = F.lit(0).cast("long")
+    for k, (column, own) in enumerate(((x, centroids["x"]), (y, centroids["y"]))):
+        own = own[np.isfinite(own)]
+        low, high = (float(own.min()), float(own.max())) if len(own) else (0.0, 0.0)
+        place = (F.col(column).cast("double") - low) / ((high - low) or 1.0)
+        bits = (F.greatest(F.least(place, F.lit(1.0)), F.lit(0.0)) * 0xFFFF).cast("long")
+        for step, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, step)).bitwiseAND(F.lit(mask))
+        curve = curve.bitwiseOR(F.shiftleft(bits, k))
+    return curve
+
+
 def label(points: DataFrame, centroids: Centroids, x: str = "x", y: str = "y",
           group: str | None = None, with_distance: bool = False) -> DataFrame:
     """Append ``centroid`` (nearest id or -1) and optionally ``distance`` to every point row."""
@@ -200,7 +218,8 @@ def fit(points: DataFrame, seeds: Centroids, iterations: int = 10, x: str = "x",
             start = done[-1] + 1
             current = within_budget(state.read(done[-1]), max_centroids)
     cols = [x, y] + ([group] if group else [])
-    cached = spread(points.select(*cols, PT.position_mark(x, y).alias("mark"))).persist(StorageLevel.MEMORY_AND_DISK)
+    marked = spread(points.select(*cols, PT.position_mark(x, y).alias("mark")))
+    cached = (marked if isinstance(current, DataFrame) else marked.sortWithinPartitions(curve_place(current, x, y))).persist(StorageLevel.MEMORY_AND_DISK)
     stable_round = None
     rounds = start - 1
     placed = None

@@ -180,14 +180,23 @@ def kmeans_sse(spark: SparkSession, tables_dir: str,
 def cluster_towers_sweep(spark: SparkSession, tables_dir: str,
                          settings: list[tuple[int, int]] | None = None,
                          stop_when_stable: bool = True) -> DataFrame:
-    """One row per (k, rounds) setting: k, iterations, clusters, assigned, unassigned, sse."""
+    """One row per (k, rounds) setting: k, iterations, clusters, assigned, unassigned, sse.
+
+    A setting goes on from the centroids of the one before if that has the same k and no more rounds.
+    """
     towers = _towers(spark, tables_dir)
-    points = tower_points(towers).persist()  # shared by all settings
+    settings = settings or BENCHMARK_SETTINGS
+    points = KM.spread(tower_points(towers))
+    place = KM.curve_place(tower_seeds(towers, max(k for k, _ in settings)), "lon", "lat")
+    points = points.repartitionByRange(3 * points.rdd.getNumPartitions(), place).sortWithinPartitions(place).persist()  # shared by all settings
     total = points.count()
-    rows = []
-    for k, rounds in settings or BENCHMARK_SETTINGS:
-        fit = KM.fit(points, tower_seeds(towers, k), rounds, x="lon", y="lat", stop_when_stable=stop_when_stable)
-        q = _quality(points, fit.centroids).first()
+    rows, last_k, done, centroids = [], None, 0, None
+    for k, rounds in settings:
+        if k != last_k or rounds < done:
+            last_k, done, centroids = k, 0, tower_seeds(towers, k)
+        centroids = KM.fit(points, centroids, rounds - done, x="lon", y="lat", stop_when_stable=stop_when_stable).centroids
+        done = rounds
+        q = _quality(points, centroids).first()
         rows.append((k, rounds, q.labels, q.assigned, total - q.assigned, q.sse))
     points.unpersist()
     return spark.createDataFrame(

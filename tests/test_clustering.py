@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators import kmeans as KM
 from geotally.operators import towers as TW
-from geotally.operators.nearest import CentroidTable
+from geotally.operators.nearest import CentroidTable, GridIndex
 from geotally.plans import clustering as C
 from geotally.plans import points as PP
 from geotally.sources.towers import scan_towers
@@ -58,6 +58,17 @@ def test_grid_search_equals_brute_force(centroids, points):
     assert got == brute_nearest(ids, xs, ys, px, py)
 
 
+def test_points_in_runs_of_neighbours_need_no_grid(monkeypatch):
+    monkeypatch.delattr(GridIndex, "_level")
+    rng = np.random.default_rng(3)
+    xs, ys = rng.uniform(0, 10, (2, 60)).round(1)
+    ids = rng.integers(0, 40, 60)  # some share an id
+    px, py = (np.repeat(np.arange(10), 300) + rng.uniform(0, 1, 3000)).round(1), rng.uniform(4, 5, 3000).round(1)
+    table = CentroidTable(np.zeros(60), ids, xs, ys)
+    row, distance = table.nearest(np.zeros(3000, np.int64), px, py)
+    assert list(zip(table.id[row].tolist(), distance.tolist())) == brute_nearest(ids, xs, ys, px, py)
+
+
 def test_groups_only_see_their_own_centroids():
     table = CentroidTable([0, 1], [5, 9], [0.0, 10.0], [0.0, 10.0])
     row, _ = table.nearest(np.array([1, 0, 2]), np.array([0.0, 9.0, 0.0]), np.array([0.0, 9.0, 0.0]))
@@ -212,6 +223,15 @@ def test_point_reports_match_sql(spark, tables, name, sql):
     assert_same_rows(getattr(PP, name)(spark, d), sql_frame(d, sql), rel=1e-9, abs_=1e-6)
 
 
+def test_sweep_goes_on_from_the_setting_before(spark, monkeypatch):
+    d, fit, rounds = tables_dir("sf0.001"), KM.fit, []
+    settings = [(20, 2), (20, 5), (20, 1), (10, 3)]
+    alone = [C.cluster_towers_sweep(spark, d, settings=[s]).first() for s in settings]
+    monkeypatch.setattr(KM, "fit", lambda points, seeds, n, **options: rounds.append(n) or fit(points, seeds, n, **options))
+    assert_same_rows(C.cluster_towers_sweep(spark, d, settings=settings), alone)
+    assert rounds == [2, 3, 1, 3]
+
+
 def test_sweep_rows_match_sql_for_small_settings(spark):
     d = tables_dir("sf0.001")
     got = {(r.k, r.iterations): r for r in C.cluster_towers_sweep(spark, d, settings=[(50, 10), (250, 3)]).collect()}
@@ -355,7 +375,7 @@ def test_jobs_give_the_same_result_beyond_the_broadcast_budget(spark, scratch, j
 @pytest.mark.parametrize("size", [300, 1_000_000])
 def test_search_by_strips_equals_the_search_of_all_centroids(spark, size):
     from geotally.operators import partitioned as PT
-    from geotally.operators.nearest import CentroidTable
+    from geotally.operators.nearest import CentroidTable, GridIndex
     draw = np.random.default_rng(1)
     points = pd.DataFrame({"g": draw.integers(0, 4, 5000), "x": np.round(draw.normal(0, 5, 5000), 1), "y": np.round(draw.normal(0, 5, 5000), 1)})
     points = points.drop_duplicates().assign(w=1)
