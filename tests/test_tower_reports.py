@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from geotally.operators.coverage import lte_coverage_gaps
+from geotally.operators.coverage import EARTH_RADIUS_M, covered_spots, lte_coverage_gaps
 from geotally.operators.history import tower_history
 from geotally.operators.islands import coverage_islands
 from geotally.plans import towers as P
@@ -64,6 +64,23 @@ def test_coverage_gaps_match_sql(spark, sf):
     assert_same_rows(P.lte_coverage_gaps(spark, d), sql_frame(d, P.LTE_COVERAGE_GAPS_SQL))
 
 
+def test_crowded_coverage_is_cut_until_few_pairs_are_left(spark, scratch):
+    draw = random.Random(8)
+    sites = {(1, 1, draw.uniform(0, 0.1), draw.uniform(0, 0.1)): draw.choice([0, 40, 900, 1500]) for _ in range(400)}
+    spots = [(1, 1, draw.uniform(-0.02, 0.12), draw.uniform(-0.02, 0.12)) for _ in range(800)] + [next(iter(sites)), (2, 1, 0.05, 0.05)]
+
+    def metres(a: tuple, b: tuple) -> float:
+        (x, y), (u, v) = (map(math.radians, p[2:]) for p in (a, b))
+        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2))
+
+    expected = {s for s in spots if any(s[:2] == t[:2] and metres(s, t) <= reach for t, reach in sites.items())}
+    kind = "mcc long, net long, lon double, lat double"
+    found = covered_spots(spark.createDataFrame(spots, kind), spark.createDataFrame([(*s, r) for s, r in sites.items()], f"{kind}, range long"), f"{scratch}/cubes", crowd=4)
+    assert {tuple(r) for r in found.collect()} == expected
+    crowded = spark.read.parquet(f"{scratch}/cubes/rest=*").where("not crowded").join(spark.read.parquet(f"{scratch}/cubes/places=*"), ["mcc", "net", "level", "cx", "cy", "cz"])
+    assert crowded.count() < len(sites) * len(spots) / 20
+
+
 def test_coverage_near_poles_and_date_line(spark):
     sites = [(179.99, 10.0, 5_000), (20.0, 89.99, 40_000), (5.0, 5.0, 0), (7.0, 7.0, None), (0.0, -60.0, 30_000_000)]
     others = {"date line": (-179.99, 10.0), "pole": (-160.0, 89.9), "same place": (5.0, 5.0), "no range": (7.0, 7.0)}
