@@ -50,16 +50,15 @@ def scan_damaged_towers(spark: SparkSession, path: str | list[str]) -> DataFrame
     lines = (spark.read.schema("line string").option("header", True).option("enforceSchema", True)
              .options(**{**_CSV_TEXT, "sep": _NO_SEPARATOR}).csv(path))
     fields = F.split("line", ",", -1)
-    values = {f.name: F.nullif(F.get("fields", F.lit(i)), F.lit("")) for i, f in enumerate(TOWER.fields)}
-    typed, sound = {}, F.lit(True)
-    for field in TOWER.fields:
-        value, kind = values[field.name], field.dataType.simpleString()
-        typed[field.name] = value.try_cast(kind)
-        if kind != "string":
-            number = value.rlike(_WHOLE if kind == "bigint" else _DECIMAL) & typed[field.name].isNotNull()
-            sound = sound & (value.isNull() | number)
-    reason = F.when(F.size("fields") != len(TOWER_COLUMNS), "fields").when(~sound, "number")
-    judged = lines.withColumn("fields", fields).withColumn("reason", reason)
+    typed, wrong = {}, F.lit(False)
+    for i, field in enumerate(TOWER.fields):
+        typed[field.name] = F.nullif(F.get("fields", F.lit(i)), F.lit("")).try_cast(field.dataType)
+    for kind, form in (("bigint", _WHOLE), ("float", _DECIMAL)):
+        own = F.array(*(F.get("fields", F.lit(i)) for i, f in enumerate(TOWER.fields) if f.dataType.simpleString() == kind))
+        wrong = wrong | F.exists(own, lambda v: (v != "") & ~(v.rlike(form) & v.try_cast(kind).isNotNull()))
+    reason = F.when(F.size("fields") != len(TOWER_COLUMNS), "fields").when(wrong, "number")
+    # As the rows of an explode, reasons are found once a line: a filter on them would otherwise repeat the split for every field.
+    judged = lines.withColumn("fields", fields).select("line", "fields", F.explode(F.array(reason)).alias("reason"))
     return judged.select(*(F.when(F.col("reason").isNull(), typed[c]).alias(c) for c in TOWER_COLUMNS), "reason",
                          F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
 

@@ -124,6 +124,13 @@ def test_damaged_lines_are_kept_with_a_reason(spark, scratch):
     assert spark.read.parquet(f"{scratch}/tables/damaged").count() == 7 and spark.read.parquet(f"{scratch}/tables/sound").count() == 3
 
 
+def test_each_line_of_an_export_is_split_once(spark, scratch):
+    with open(f"{scratch}/towers.csv", "w") as f:
+        f.write(",".join(TOWER_COLUMNS) + "\nLTE,1,2,3,4,5,1.5,2,9,1,0,7,8,0\n")
+    rows = scan_damaged_towers(spark, f"{scratch}/towers.csv").where("reason is null")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_quotation_marks_in_an_export_are_text(spark, scratch):
     with open(f"{scratch}/towers.csv", "w") as f:
         f.write(",".join(TOWER_COLUMNS) + '\n"LTE",1,2,3,4,5,1.5,2,9,1,0,7,8,0\nLTE,1,2,3,4,5,1.5,2,9,1,0,7,8,0\n')
