@@ -19,8 +19,7 @@ among the first quarter, and token sets of lines that share one of those.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,12 +91,11 @@ def _frequency(lines: DataFrame) -> list[int]:
     w = lines.select(F.split("words", " ").alias("w")).where(F.size("w") >= SHINGLE_WORDS)
     runs = w.select("w", F.posexplode(F.slice("w", 1, F.size("w") - (SHINGLE_WORDS - 1))).alias("i", "first"))
     token = F.xxhash64("first", *(F.get("w", F.col("i") + k) for k in range(1, SHINGLE_WORDS)))
-    counts = runs.groupBy(_slot(token).alias("slot")).agg(F.count("*").alias("n")).collect()  # one row a slot
-    usual = sum(r["n"] for r in counts) / RARITY_SLOTS
-    out = [0] * RARITY_SLOTS
-    for r in counts:
-        out[r["slot"]] = min(15, max(0, int(math.log2(r["n"] / usual)))) if usual else 0
-    return out
+    counts = runs.groupBy(_slot(token).alias("slot")).agg(F.count("*").alias("n")).toArrow()  # two numbers a slot
+    n = counts["n"].to_numpy()
+    out = np.zeros(RARITY_SLOTS, np.int64)
+    out[counts["slot"].to_numpy()] = np.clip(np.log2(n * (RARITY_SLOTS / max(1, n.sum()))), 0, 15)
+    return out.tolist()
 
 
 def _slot(token: Column) -> Column:

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geotally.llm.components import components
 from geotally.llm.embedding_dedup import PolytopeSettings, embedding_dedup
-from geotally.llm.line_dedup import repeated_lines, without_repeated_lines
+from geotally.llm.line_dedup import RARITY_SLOTS, _frequency, repeated_lines, without_repeated_lines
 from geotally.llm.minhash_dedup import PARITY_BITS, MinHashSettings, close_enough, least_matches, minhash_dedup
 from tests.llm.support import DOCS, groups, odd_documents, shingle_set
 
@@ -118,3 +121,16 @@ def test_embeddings_match_all_pairs(spark):
                 assert (r.n_links, r.component_id, r.kept) == (0, r.vec_id, True)
             else:
                 assert (r.n_links, r.component_id) == (near[r.vec_id].sum(), low[r.vec_id])
+
+
+def test_token_frequencies_take_little_memory_of_the_driver(spark):
+    word = F.xxhash64("id").cast("string")
+    lines = spark.range(400_000).groupBy(F.floor(F.col("id") / 20)).agg(F.concat_ws(" ", F.collect_list(word), F.lit("a b c d e f")).alias("words"))
+    tracemalloc.start()
+    try:
+        levels = _frequency(lines)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(levels) == RARITY_SLOTS and max(levels) == 13  # runs of the last six words come 20,000 times, a slot has 1.7 tokens otherwise
+    assert most < 30_000_000
