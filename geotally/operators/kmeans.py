@@ -39,7 +39,7 @@ from geotally.session import job_folder
 from geotally.sources.snapshots import completed
 from geotally.sources.tables import saved
 
-# Upper bound on broadcast centroids. Each takes some 300 bytes of the driver's memory while a round ends.
+# Upper bound on broadcast centroids, all of which the driver holds while a round ends.
 DEFAULT_MAX_CENTROIDS = 500_000
 
 SUMS = T.StructType([
@@ -62,7 +62,14 @@ def within_budget(centroids: DataFrame, max_centroids: int = DEFAULT_MAX_CENTROI
     known = at_most is not None and at_most <= max_centroids
     if not known and typed.count() > max_centroids:
         return typed
-    return typed.toPandas()
+    return gathered(typed)
+
+
+def gathered(centroids: DataFrame) -> pd.DataFrame:
+    """Centroids on the driver as plain numbers, which take 8 bytes each instead of an object."""
+    if "mark" in centroids.columns:
+        centroids = centroids.withColumn("mark", F.col("mark").cast("long"))
+    return centroids.toArrow().to_pandas()
 
 
 def centroid_count(centroids: Centroids) -> int:
@@ -231,7 +238,7 @@ def fit(points: DataFrame, seeds: Centroids, iterations: int = 10, x: str = "x",
                 placed = PT.PlacedPoints(cached, current, x, y, group)
             sums, bc = round_sums(cached, current, x, y, group, placed)
             means = _means(sums)
-            new = within_budget(state.write(r, means), max_centroids) if state is not None else means.toPandas()
+            new = within_budget(state.write(r, means), max_centroids) if state is not None else gathered(means)
             if bc is not None:
                 bc.destroy()
             if placed is not None:

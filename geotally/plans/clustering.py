@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,7 +87,7 @@ def centroid_frame(spark: SparkSession, centroids: KM.Centroids) -> DataFrame:
     if isinstance(centroids, DataFrame):
         return centroids.select("id", "x", "y")
     rows = centroids[["id", "x", "y"]].astype({"id": "int64", "x": "float64", "y": "float64"})
-    return spark.createDataFrame(rows, CENTROIDS)
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False), CENTROIDS)
 
 
 # --------------------------------------------------------------------- jobs

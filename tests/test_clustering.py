@@ -410,6 +410,14 @@ def test_mini_batches_depend_only_on_the_rows(spark):
     assert_same_rows(two, nine)
 
 
+def test_gathered_centroids_are_plain_numbers(spark):
+    points = spark.createDataFrame([(0.0, 1.0), (0.0, 2.0), (9.0, 9.0)], "x double, y double")
+    seeds = pd.DataFrame({"id": [1, 2], "x": [0.0, 9.0], "y": [0.0, 9.0]})
+    found = KM.fit(points, seeds, iterations=1).centroids.sort_values("id")
+    assert found[["id", "x", "y", "n"]].to_numpy().tolist() == [[1, 0, 1.5, 2], [2, 9, 9, 1]]
+    assert not [c for c, kind in found.dtypes.items() if kind == object]
+
+
 def test_partitioned_search_handles_ties_nan_and_empty_groups(spark):
     from geotally.operators import partitioned as PT
     cents = spark.createDataFrame([(0, 7, 0.0, 0.0), (0, 3, 2.0, 0.0), (0, 9, 2.0, 0.0), (1, 5, 50.0, 50.0),
