@@ -301,10 +301,14 @@ def fit_mini_batch(points: DataFrame, seeds: DataFrame, rounds: int = 10, fracti
     try:
         for r in range(1, rounds + 1):
             batch = cached.where(F.pmod(F.xxhash64("draw", F.lit(seed + r)), F.lit(1_000_000)) < int(fraction * 1_000_000))
-            sums, bc = round_sums(batch, within_budget(current, max_centroids), x, y)
+            near = within_budget(current, max_centroids)
+            placed = PT.PlacedPoints(batch, near, x, y, None) if isinstance(near, DataFrame) else None
+            sums, bc = round_sums(batch, near, x, y, placed=placed)
             current = saved(pulled(current, sums), f"{folder}/round={r}")
             if bc is not None:
                 bc.destroy()
+            if placed is not None:
+                placed.close()
     finally:
         cached.unpersist()
     return current

@@ -165,18 +165,17 @@ class PlacedPoints:
         self.strips = Strips(positions, _finite_xy(_typed(centroids)), size)
         cut = sum(len(cuts) for cuts in self.strips.cuts.values())
         self.parts = max(3 * spark.sparkContext.defaultParallelism, 3 * cut)
-        self.points = self._kept(_deal(positions.withColumn("mark", position_mark("x", "y")), self.strips))
+        dealt = _deal(positions.withColumn("mark", position_mark("x", "y")), self.strips).repartition(self.parts, "g", "strip")
+        self.points = dealt.sortWithinPartitions("g", "strip").persist(StorageLevel.MEMORY_AND_DISK)
         self._held: list[DataFrame] = []
 
-    def _kept(self, dealt: DataFrame) -> DataFrame:
-        return dealt.repartition(self.parts, "g", "strip").sortWithinPartitions("g", "strip").persist(StorageLevel.MEMORY_AND_DISK)
-
     def sums(self, centroids: DataFrame) -> DataFrame:
         """g, id, sum_x, sum_y, n, sse, mark: totals of the points nearest to each centroid, in several rows for some.
 
         Valid until :meth:`release`, so write or collect it first.
         """
-        sites = self._kept(_deal(_finite_xy(_typed(centroids)), self.strips))
+        dealt = _deal(_finite_xy(_typed(centroids)), self.strips).repartition(self.parts, "g", "strip")
+        sites = dealt.groupBy("g", "strip", "x", "y").agg(F.min("id").alias("id")).sortWithinPartitions("g", "strip").persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(sites)
         if self.strips.cuts:
             self.strips.set_edges(sites)

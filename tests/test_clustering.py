@@ -410,6 +410,16 @@ def test_mini_batches_depend_only_on_the_rows(spark):
     assert_same_rows(two, nine)
 
 
+def test_mini_batches_deal_distributed_centroids_to_placed_points(spark, monkeypatch):
+    # The search for loose points shuffles and writes every centroid several times.
+    monkeypatch.delattr(KM.PT, "nearest")
+    seeds = spark.createDataFrame([(i, float(i), 0.0) for i in range(20)] + [(30, 3.0, 0.0)], "id long, x double, y double")
+    points = spark.createDataFrame([(i + 0.25, 1.0) for i in range(20)] * 2, "x double, y double")
+    found = KM.fit_mini_batch(points, seeds, rounds=2, fraction=1.0, max_centroids=5).toPandas().set_index("id")
+    assert found.weight.to_dict() == {i: 4.0 if i < 20 else 0.0 for i in [*range(20), 30]}
+    assert np.allclose(found.x[range(20)], np.arange(20) + 0.25) and found.x[30] == 3.0
+
+
 def test_gathered_centroids_are_plain_numbers(spark):
     points = spark.createDataFrame([(0.0, 1.0), (0.0, 2.0), (9.0, 9.0)], "x double, y double")
     seeds = pd.DataFrame({"id": [1, 2], "x": [0.0, 9.0], "y": [0.0, 9.0]})
